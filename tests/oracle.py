@@ -1,0 +1,57 @@
+"""Compares a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    cols = list(rel.columns)
+    return cols, rel.fetchall()
+
+
+def _norm(v, digits):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True), digits)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+
+
+def assert_same(df, sql: str, base_dir: str, digits: int = 6, ordered: bool = False) -> int:
+    """Asserts equal column names and equal rows (order-insensitive unless ``ordered``)."""
+    cols, expected = duck_rows(sql, base_dir)
+    assert list(df.columns) == cols, (list(df.columns), cols)
+    got = [tuple(_norm(v, digits) for v in r) for r in df.collect()]
+    exp = [tuple(_norm(v, digits) for v in r) for r in expected]
+    if not ordered:
+        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+    assert len(got) == len(exp), (len(got), len(exp))
+    for g, e in zip(got, exp):
+        assert g == e, (g, e)
+    return len(got)
