@@ -61,3 +61,48 @@ def split_from_right(col: Column | str, sep: str = ",") -> tuple[Column, Column,
     ward = F.when(n >= 3, F.try_element_at(parts, F.lit(-3)))
     detail = F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), sep))
     return detail, ward, district, city
+
+
+def whole_number_id(col: Column | str) -> Column:
+    """Text holding a whole number, optionally written with a ``.0`` tail → bigint; anything else → NULL."""
+    c = _c(col)
+    return F.when(c.rlike(r"^[0-9]+(\.0+)?$"), F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint"))
+
+
+def parse_price_range(col: Column | str, currency: str = "đ") -> tuple[Column, Column]:
+    """``20.000đ - 55.000đ`` → (20000, 55000); one amount gives min = max; other text → NULLs.
+
+    Amounts use ``.`` as the thousands separator.
+    """
+    c = _c(col)
+    amount = rf"([0-9][0-9.]*){currency}"
+    both = rf"^\s*{amount}\s*-\s*{amount}\s*$"
+    single = rf"^\s*{amount}\s*$"
+
+    def num(s: Column) -> Column:
+        return F.regexp_replace(s, r"\.", "").try_cast("double")
+
+    lo = (F.when(c.rlike(both), num(F.regexp_extract(c, both, 1)))
+          .when(c.rlike(single), num(F.regexp_extract(c, single, 1))))
+    hi = (F.when(c.rlike(both), num(F.regexp_extract(c, both, 2)))
+          .when(c.rlike(single), num(F.regexp_extract(c, single, 1))))
+    return lo, hi
+
+
+def parse_amount(col: Column | str, symbol: str = "đ", thousands: str = ",") -> Column:
+    """``15,000đ`` → 15000.0: the text before the symbol, thousands separators removed."""
+    return F.replace(F.substring_index(_c(col), symbol, 1), F.lit(thousands), F.lit("")).try_cast("double")
+
+
+def packed_list(col: Column | str, sep: str = "*#*") -> Column:
+    """A JSON list, a Python list literal or ``sep``-joined text → array of trimmed, non-empty strings.
+
+    Numbers inside lists keep their decimal text. NULL or empty text gives an empty array.
+    """
+    import re
+    c = F.trim(_c(col))
+    as_list = F.from_json(c, "array<string>")
+    joined = F.split(c, re.escape(sep))
+    raw = F.when(c.startswith("["), as_list).otherwise(joined)
+    return F.coalesce(F.filter(F.transform(raw, lambda v: F.trim(v)), lambda v: v.isNotNull() & (v != "")),
+                      F.array().cast("array<string>"))
