@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.session import checkpoint_root
 
@@ -32,11 +33,14 @@ def prefix_sums(df: DataFrame, order: Sequence[Column], value: str, out: str = "
     for pid, total in totals:
         offsets.append((pid, running))
         running += total
-    off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
+    integral = isinstance(df.schema[value].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+    kind = "long" if integral else "double"
+    off = spark.createDataFrame([(p, int(o) if integral else float(o)) for p, o in offsets] or [(0, 0)],
+                                f"_pid int, _off {kind}")
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = F.coalesce(F.sum(value).over(w), F.lit(0))
     # the offsets table has one row per partition
-    return (parts.join(F.broadcast(off), "_pid").withColumn(out, (local + F.col("_off")).cast("long"))
+    return (parts.join(F.broadcast(off), "_pid").withColumn(out, (local + F.col("_off")).cast(kind))
             .drop("_pid", "_off"))
 
 
