@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.encoding import batch_score, encode_udf, learn_wordpiece_vocab, logistic_predict_fn
 from lodestar.operators.features import md5_bucket
 from lodestar.operators.metrics import classification_report
 from lodestar.operators.text import clean_reviews, dense_features, fit_vocabulary, term_frequencies, tfidf_weights
@@ -155,6 +156,49 @@ def review_sequence_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequence_matrix(docs, vectors, "review_id")
 
 
+def review_subword_encoding(spark: SparkSession, base_dir: str, max_len: int = 100) -> DataFrame:
+    """WordPiece ids with start and end marks, cut or padded to ``max_len``, and attention masks per review."""
+    docs = _documents(spark, base_dir).cache()
+    vocab_df = learn_wordpiece_vocab(docs, "review")
+    # the vocabulary is bounded by its word cap plus the character set
+    vocab = spark.sparkContext.broadcast({r.piece: int(r.id) for r in vocab_df.collect()})
+    enc = encode_udf(vocab, max_len)("review")
+    return docs.select("review_id", enc.alias("e")).select("review_id", "e.input_ids", "e.attention_mask")
+
+
+def review_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned review sentences scored in Arrow batches by the trained TF-IDF logistic model; arg-max class.
+
+    The classifier is fitted on the labelled training reviews and supplied to
+    the scorer as its weight vector, the way a saved model would be.
+    """
+    docs = _labelled(spark, base_dir).filter(F.col("split") == "train").cache()
+    n_train = docs.count()
+    tf = term_frequencies(docs, "review_id", "review")
+    vocab = fit_vocabulary(tf, "review_id", n_train).cache()
+    size = max(vocab.count(), 1)
+    feats = dense_features(tfidf_weights(tf, vocab, "review_id"), "review_id", size)
+    train = docs.select("review_id", F.col("label").cast("double").alias("label")).join(feats, "review_id")
+    model = LogisticRegression(regParam=1.0 / max(n_train, 1), maxIter=200).fit(train)
+    coef = model.coefficients.toArray()
+    import numpy as np
+    weights = np.vstack([np.zeros_like(coef), coef])
+    intercepts = np.array([0.0, model.intercept])
+
+    raw = read_table(spark, base_dir, "reviews")
+    sentences, _ = clean_reviews(raw, text="review", key="review_id", group="rating", spam=SPAM,
+                                 phrases=PROMO_PHRASES, rules=ABBREVIATIONS)
+    sentences = sentences.withColumn("doc", F.concat_ws(":", "review_id", "sentence_no"))
+    s_tf = term_frequencies(sentences, "doc", "review")
+    s_feats = dense_features(tfidf_weights(s_tf, vocab, "doc"), "doc", size).select(
+        "doc", vector_to_array("features").alias("x"))
+    zeros = F.array_repeat(F.lit(0.0), size)
+    scored_in = sentences.join(s_feats, "doc", "left").withColumn("x", F.coalesce("x", zeros))
+    label = batch_score(scored_in, logistic_predict_fn(weights, intercepts), ["x"], [size])
+    return scored_in.select("review_id", "sentence_no", F.col("review").alias("text"),
+                            label.cast("int").alias("predicted_label"))
+
+
 _DOCS_SQL = """
 docs AS (SELECT DISTINCT ON (review_id) review_id, review FROM reviews WHERE review IS NOT NULL ORDER BY review_id),
 tok AS (SELECT review_id, unnest(regexp_extract_all(lower(review), '[\\p{L}\\p{Nd}_]{2,}')) AS term FROM docs),

@@ -83,3 +83,27 @@ def test_sequence_matrix_is_cyclic(spark):
     assert [list(x) for x in got[1]] == [[1, 0], [0, 1], [1, 1], [0, 0], [0, 0]]  # i <= 5 - 3 only
     assert [list(x) for x in got[2]] == [[0, 0]] * 5  # unknown word
     assert [list(x) for x in got[3]] == [[0, 0]] * 5  # empty text
+
+
+def test_subword_encoding_marks_pads_and_masks(spark, sf001):
+    rows = R.review_subword_encoding(spark, sf001).collect()
+    docs = pd.read_parquet(f"{sf001}/reviews.parquet").dropna(subset=["review"]).drop_duplicates("review_id")
+    assert len(rows) == len(docs)
+    for r in rows:
+        ids, mask = list(r.input_ids), list(r.attention_mask)
+        assert len(ids) == len(mask) == 100
+        n = sum(mask)
+        assert mask == [1] * n + [0] * (100 - n)
+        assert ids[0] == 1 and ids[n - 1] == 2 and all(i == 0 for i in ids[n:])
+        assert 3 not in ids[1:n - 1]  # every character is in the vocabulary
+
+
+def test_batch_scoring_agrees_with_labels(spark, sf001):
+    out = R.review_batch_scoring(spark, sf001)
+    assert out.columns == ["review_id", "sentence_no", "text", "predicted_label"]
+    sents = R.review_cleaning(spark, sf001)
+    assert out.count() == sents.count()
+    labels = spark.read.parquet(f"{sf001}/reviews.parquet").select("review_id", "label").dropDuplicates(["review_id"])
+    agree = out.join(labels, "review_id").filter("label is not null").selectExpr(
+        "avg(cast(predicted_label = label as double))").first()[0]
+    assert agree > 0.7
