@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators.alignment import realign, zip_by_position
 from lodestar.operators.encoding import batch_score, encode_udf, learn_wordpiece_vocab, logistic_predict_fn
 from lodestar.operators.features import md5_bucket
 from lodestar.operators.metrics import classification_report
@@ -199,6 +200,21 @@ def review_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
                             label.cast("int").alias("predicted_label"))
 
 
+def align_corrected_reviews(spark: SparkSession, base_dir: str, corrected: DataFrame) -> DataFrame:
+    """Aligns reviews (in review_id order) with a corrected copy (in ``line_no`` order) and repairs shifts.
+
+    ``corrected`` has columns ``line_no`` and ``text``. One row per position:
+    the review, the corrected text found there, the realigned corrected text,
+    whether the position was misaligned and whether it matches after repair.
+    """
+    original = _documents(spark, base_dir).select("review_id", F.col("review").alias("original"))
+    zipped = zip_by_position(original, corrected.select("line_no", F.col("text").alias("corrected")),
+                             [F.col("review_id")], [F.col("line_no")])
+    out = realign(zipped, "original", "corrected")
+    return out.select(F.col("pos").alias("position"), "review_id", "original", "corrected", "aligned",
+                      F.col("mis").alias("misaligned"), "matched")
+
+
 _DOCS_SQL = """
 docs AS (SELECT DISTINCT ON (review_id) review_id, review FROM reviews WHERE review IS NOT NULL ORDER BY review_id),
 tok AS (SELECT review_id, unnest(regexp_extract_all(lower(review), '[\\p{L}\\p{Nd}_]{2,}')) AS term FROM docs),
