@@ -106,3 +106,39 @@ def packed_list(col: Column | str, sep: str = "*#*") -> Column:
     raw = F.when(c.startswith("["), as_list).otherwise(joined)
     return F.coalesce(F.filter(F.transform(raw, lambda v: F.trim(v)), lambda v: v.isNotNull() & (v != "")),
                       F.array().cast("array<string>"))
+
+
+def tokens_after_marker(col: Column | str, markers: list[str]) -> Column:
+    """The words after the first marker word (such as a ward prefix), joined by spaces; the input when none."""
+    words = F.split(F.trim(_c(col)), r"\s+")
+    pos = F.array_min(F.filter(F.transform(words, lambda w, i: F.when(w.isin(*markers), i + 1)),
+                               lambda x: x.isNotNull()))
+    after = F.array_join(F.slice(words, pos + 1, F.size(words)), " ")
+    return F.when(pos.isNull() | (pos >= F.size(words)), _c(col)).otherwise(after)
+
+
+def concat_fields(cols: list[Column | str], sep: str = "") -> Column:
+    """Concatenation that is NULL when any part is NULL (``concat_ws`` would skip them)."""
+    parts = []
+    for i, c in enumerate(cols):
+        if i and sep:
+            parts.append(F.lit(sep))
+        parts.append(_c(c))
+    return F.concat(*parts)
+
+
+def reporting_calendar(run_date: Column | str) -> Column:
+    """Struct of yesterday, whether the run date is a month's first day, the previous month's first day,
+    and ``yyyyMMdd`` / ``yyyyMM`` keys of yesterday."""
+    d = _c(run_date).cast("date")
+    y = F.date_sub(d, 1)
+    return F.struct(y.alias("yesterday"), (F.dayofmonth(d) == 1).alias("is_first_of_month"),
+                    F.add_months(F.trunc(d, "month"), -1).alias("previous_month_start"),
+                    F.date_format(y, "yyyyMMdd").alias("day_key"), F.date_format(y, "yyyyMM").alias("month_key"))
+
+
+def embedded_number(col: Column | str, key: str) -> Column:
+    """The integer in ``"key":123`` inside script or JSON text; NULL when absent."""
+    import re
+    pattern = rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+)'
+    return F.nullif(F.regexp_extract(_c(col), pattern, 1), F.lit("")).try_cast("bigint")

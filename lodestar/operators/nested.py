@@ -157,3 +157,56 @@ def drop_null_fields(df: DataFrame, col: str) -> DataFrame:
     rebuilt = _rebuild(F.col(col), dtype, keep, ())
     others = [F.col(c) for c in df.columns if c != col]
     return df.select(*others, (rebuilt if rebuilt is not None else F.lit(None)).alias(col))
+
+
+def flatten_structs(df: DataFrame, sep: str = "_", depth: int | None = None) -> DataFrame:
+    """Struct fields become prefixed top-level columns, down to ``depth`` levels (all when None)."""
+    def walk(dtype, path, name, level):
+        if isinstance(dtype, T.StructType) and (depth is None or level < depth):
+            out = []
+            for f in dtype.fields:
+                out += walk(f.dataType, path + [f.name], f"{name}{sep}{f.name}" if name else f.name, level + 1)
+            return out
+        col = F.col(path[0])
+        for p in path[1:]:
+            col = col[p]
+        return [col.alias(name)]
+
+    cols = []
+    for f in df.schema.fields:
+        cols += walk(f.dataType, [f.name], f.name, 0)
+    return df.select(*cols)
+
+
+def _retype(dtype: T.DataType, steps: Sequence[str], new: T.DataType) -> T.DataType:
+    if not steps:
+        return new
+    head, rest = steps[0], steps[1:]
+    if head == "[]":
+        return T.ArrayType(_retype(dtype.elementType, rest, new), dtype.containsNull)
+    return T.StructType([T.StructField(f.name, _retype(f.dataType, rest, new) if f.name == head else f.dataType,
+                                       f.nullable) for f in dtype.fields])
+
+
+def cast_nested(df: DataFrame, col: str, path: str, new_type: T.DataType | str) -> DataFrame:
+    """Casts one leaf inside nested structs and arrays, e.g. ``data.catalogs[].dishes[].price``."""
+    if isinstance(new_type, str):
+        new_type = T._parse_datatype_string(new_type)
+    steps = [s for part in path.split(".") for s in (["[]"] if part == "[]" else
+                                                      ([part[:-2], "[]"] if part.endswith("[]") else [part]))]
+    target = _retype(df.schema[col].dataType, steps, new_type)
+    return df.withColumn(col, F.col(col).cast(target))
+
+
+def pack_nested(df: DataFrame, sep: str = ",") -> DataFrame:
+    """Arrays become ``sep``-joined text and structs or maps JSON text, for flat sinks such as CSV."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType) and not isinstance(f.dataType.elementType,
+                                                                  (T.StructType, T.ArrayType, T.MapType)):
+            cols.append(F.array_join(F.col(f.name).cast("array<string>"), sep).alias(f.name))
+        elif isinstance(f.dataType, (T.StructType, T.MapType, T.ArrayType)):
+            cols.append(F.to_json(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
