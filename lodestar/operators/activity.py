@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 
 def distinct_events(events: DataFrame, event_id: str = "event_id") -> DataFrame:
-    """One row per event id. Re-delivered rows are whole copies, so any one of them stands for the event.
+    """One row per event. Re-delivered rows are whole copies, so a ``distinct`` over the columns a job
+    reads collapses them.
 
-    This is a shuffle on the event id, which spreads evenly whatever the skew of
-    entities is; de-duplicating by (day, entity, id) instead would send a hot
-    entity's whole day to one task.
+    ``distinct`` is a key-only hash aggregate with a map-side combine, and its
+    shuffle hashes the whole row (the event id included), so rows spread evenly
+    whatever the skew of entities; ``dropDuplicates`` would keep ``first()``
+    buffers of strings and fall back to sort-based aggregation.
     """
-    return events.dropDuplicates([event_id])
+    return events.distinct()
 
 
 def daily_activity(events: DataFrame, *, entity: str, name: str, ts: str, event_id: str,

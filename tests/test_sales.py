@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import split_street_address
-from lodestar.plans import property as prop
+from lodestar.plans import sales as prop
 from tests.oracle import assert_same
 
 CASES = [
