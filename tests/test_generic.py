@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.functions.text import (concat_fields, embedded_number, reporting_calendar, tokens_after_marker)
 from lodestar.operators.nested import cast_nested, flatten_structs, pack_nested
@@ -83,3 +84,35 @@ def test_nested_helpers(spark):
     assert cast.schema["arr"].dataType.elementType["p"].dataType.typeName() == "double"
     packed = pack_nested(df).first()
     assert packed.tags == "u,v" and packed.arr == '[{"p":1}]'
+
+
+def _xlsx(path, rows):
+    """Writes a minimal made-up workbook: the first row is the header, strings are shared."""
+    import zipfile
+    strings = []
+
+    def cell(ref, v):
+        if isinstance(v, (int, float)):
+            return f'<c r="{ref}"><v>{v}</v></c>'
+        strings.append(v)
+        return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+
+    sheet_rows = "".join(
+        f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r)) + "</row>"
+        for i, r in enumerate(rows))
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{sheet_rows}</sheetData></worksheet>")
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+
+
+def test_workbook_shards(spark):
+    from lodestar.sources.workbooks import ingest_workbooks
+    d = _tmp()
+    _xlsx(os.path.join(d, "a.xlsx"), [["id", "name", "price"], [1, "Phở", 45000], [2, "Bún", 30000.5]])
+    _xlsx(os.path.join(d, "b.xlsx"), [["name", "id"], ["Cơm", 3]])
+    df = ingest_workbooks(spark, os.path.join(d, "*.xlsx"), T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+        T.StructField("price", T.DoubleType())]))
+    got = sorted((r.id, r.name, r.price) for r in df.collect())
+    assert got == [(1, "Phở", 45000.0), (2, "Bún", 30000.5), (3, "Cơm", None)]
