@@ -142,3 +142,13 @@ def embedded_number(col: Column | str, key: str) -> Column:
     import re
     pattern = rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+)'
     return F.nullif(F.regexp_extract(_c(col), pattern, 1), F.lit("")).try_cast("bigint")
+
+
+def label_values(col: Column | str, label_pattern: str, value_pattern: str) -> Column:
+    """Repeated label / value blocks (``label_pattern`` and ``value_pattern`` each with one group)
+    → a map from label to numeric value, paired in order of appearance."""
+    labels = F.regexp_extract_all(_c(col), F.lit(label_pattern), 1)
+    values = F.regexp_extract_all(_c(col), F.lit(value_pattern), 1)
+    n = F.least(F.size(labels), F.size(values))
+    return F.map_from_arrays(F.slice(F.transform(labels, lambda x: F.trim(x)), 1, n),
+                             F.slice(F.transform(values, lambda x: x.try_cast("double")), 1, n))

@@ -210,3 +210,46 @@ def pack_nested(df: DataFrame, sep: str = ",") -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def split_entities(df: DataFrame, specs: dict[str, tuple[Sequence[str], str]]) -> dict[str, DataFrame]:
+    """One flattened payload table → several entity tables, each unique by its id column.
+
+    ``specs`` maps a table name to (columns, id column); a table keeps the
+    first row (smallest values) per id, as a grouped ``min`` of the row.
+    """
+    out = {}
+    for name, (cols, key) in specs.items():
+        row = F.struct(*[F.col(c) for c in cols if c != key])
+        out[name] = (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(row).alias("_r"))
+                     .select(key, "_r.*"))
+    return out
+
+
+def schema_drift_report(shapes: DataFrame, shape: str = "shape", weight: str = "payloads") -> DataFrame:
+    """For every ordered pair of distinct shapes (a, b): paths of b that a lacks, and shared paths whose kinds differ.
+
+    ``shapes`` holds one row per distinct shape (a sorted array of
+    ``path:kind``). Adds ``best``: true on the shape with the fewest missing
+    plus conflicting paths against all others, ties to the most frequent shape.
+    """
+    ids = shapes.select(F.col(shape), F.col(weight), F.xxhash64(F.col(shape)).alias("sid"))
+    pk = ids.select("sid", F.explode(shape).alias("pk")).select(
+        "sid", F.regexp_extract("pk", r"^(.*):([a-z_]+)$", 1).alias("path"),
+        F.regexp_extract("pk", r"^(.*):([a-z_]+)$", 2).alias("kind"))
+    per_path = pk.groupBy("sid", "path").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
+    a = per_path.select(F.col("sid").alias("a"), "path", F.col("kinds").alias("ka"))
+    b = per_path.select(F.col("sid").alias("b"), "path", F.col("kinds").alias("kb"))
+    sids = ids.select("sid")
+    pairs = sids.select(F.col("sid").alias("a")).join(sids.select(F.col("sid").alias("b")),
+                                                        F.col("a") != F.col("b"))
+    joined = (pairs.join(b, "b").join(a, ["a", "path"], "left")
+              .groupBy("a", "b").agg(F.count_if(F.col("ka").isNull()).alias("missing"),
+                                     F.count_if(F.col("ka").isNotNull() & (F.col("ka") != F.col("kb")))
+                                     .alias("conflicting")))
+    totals = joined.groupBy("a").agg(F.sum(F.col("missing") + F.col("conflicting")).alias("_t"))
+    best = (totals.join(ids.select(F.col("sid").alias("a"), F.col(weight).alias("_w")), "a")
+            .orderBy("_t", F.desc("_w"), "a").limit(1).select(F.col("a").alias("_best")))
+    return (joined.join(best, joined["a"] == best["_best"], "left")
+            .select(F.col("a").alias("shape_a"), F.col("b").alias("shape_b"), "missing", "conflicting",
+                    F.col("_best").isNotNull().alias("best")))

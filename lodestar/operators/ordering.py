@@ -48,3 +48,25 @@ def row_positions(df: DataFrame, order: Sequence[Column], out: str = "pos") -> D
     """Gap-free 1-based positions in ``order`` computed over range partitions."""
     return prefix_sums(df.withColumn("_one", F.lit(1)), order, "_one", "_before").withColumn(
         out, F.col("_before") + 1).drop("_one", "_before")
+
+
+def first_seen_batch(items: DataFrame, batches: DataFrame, *, pos: str = "pos", key: str = "id",
+                     batch: str = "batch", length: str = "length", bucket: int = 4096) -> DataFrame:
+    """(id, batch): the batch holding each id's first position, batches covering consecutive positions.
+
+    Batch start positions are prefix sums of their lengths (batches in
+    ``batch`` order, positions 0-based). The position lookup is a bucketed
+    range join: each batch is exploded over the ``bucket``-wide buckets it
+    spans and joined to the ids on the bucket, then filtered to the range.
+    """
+    firsts = items.groupBy(key).agg(F.min(pos).alias("_p"))
+    spans = prefix_sums(batches.select(batch, length), [F.col(batch)], length, "_start").withColumn(
+        "_end", F.col("_start") + F.col(length))
+    covered = spans.filter(F.col(length) > 0).select(
+        batch, "_start", "_end",
+        F.explode(F.sequence(F.floor(F.col("_start") / bucket), F.floor((F.col("_end") - 1) / bucket)))
+        .alias("_bk"))
+    probe = firsts.withColumn("_bk", F.floor(F.col("_p") / bucket))
+    return (probe.join(covered, "_bk")
+            .filter((F.col("_p") >= F.col("_start")) & (F.col("_p") < F.col("_end")))
+            .select(key, batch))

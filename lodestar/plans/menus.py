@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.payloads import with_json_text
-from lodestar.operators.nested import drop_null_fields, latest_per_key, path_kinds, shape_clusters
+from lodestar.operators.nested import (drop_null_fields, latest_per_key, path_kinds, schema_drift_report,
+                                       shape_clusters)
 from lodestar.session import run_folder
 from lodestar.sources.files import write_snapshot, write_table
 from lodestar.sources.tables import read_table
@@ -128,6 +129,11 @@ def menu_schema_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape_clusters(raw, "payload", "restaurant_id")
 
 
+def menu_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing and conflicting paths between every two menu payload shapes, flagging the best reference shape."""
+    return schema_drift_report(menu_schema_clusters(spark, base_dir))
+
+
 def menu_path_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every nested path of menu payloads with its kinds, flagging type conflicts."""
     return path_kinds(read_table(spark, base_dir, "menu_responses", ["payload"]), "payload")

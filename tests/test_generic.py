@@ -116,3 +116,38 @@ def test_workbook_shards(spark):
         T.StructField("price", T.DoubleType())]))
     got = sorted((r.id, r.name, r.price) for r in df.collect())
     assert got == [(1, "Phở", 45000.0), (2, "Bún", 30000.5), (3, "Cơm", None)]
+
+
+def test_label_values_and_split_entities(spark):
+    from lodestar.functions.text import label_values
+    from lodestar.operators.nested import split_entities
+    # made-up markup for the test
+    page = '<b class="l">Vị trí</b><i class="s">7.8</i><b class="l">Giá cả</b><i class="s">6.5</i>'
+    df = spark.createDataFrame([(page,)], "p string")
+    m = df.select(label_values("p", r'class="l">([^<]*)<', r'class="s">([^<]*)<').alias("m")).first().m
+    assert m == {"Vị trí": 7.8, "Giá cả": 6.5}
+    flat = spark.createDataFrame([(1, "R", 10, "C1", 100), (1, "R", 10, "C1", 101), (1, "R", 11, "C2", 100)],
+                                 "rid long, rname string, cid long, cname string, did long")
+    t = split_entities(flat, {"restaurants": (["rid", "rname"], "rid"), "catalogs": (["cid", "cname", "rid"], "cid"),
+                              "dishes": (["did", "cid"], "did")})
+    assert t["restaurants"].count() == 1 and t["catalogs"].count() == 2
+    assert {(r.did, r.cid) for r in t["dishes"].collect()} == {(100, 10), (101, 10)}
+
+
+def test_first_seen_batch_and_schema_drift(spark):
+    from lodestar.operators.nested import schema_drift_report
+    from lodestar.operators.ordering import first_seen_batch
+    items = spark.createDataFrame([(0, "a"), (1, "b"), (2, "a"), (3, "c"), (4, "d"), (5, "b"), (6, "e")],
+                                  "pos long, id string")
+    batches = spark.createDataFrame([(1, 2), (2, 0), (3, 3), (4, 2)], "batch int, length long")
+    got = {r.id: r.batch for r in first_seen_batch(items, batches, bucket=2).collect()}
+    assert got == {"a": 1, "b": 1, "c": 3, "d": 3, "e": 4}
+    shapes = spark.createDataFrame([(["a:integer", "b:string"], 5), (["a:float", "b:string"], 1),
+                                    (["b:string"], 1)], "shape array<string>, payloads long")
+    rows = schema_drift_report(shapes).collect()
+    assert len(rows) == 6
+    best = [r for r in rows if r.best]
+    # the complete integer shape wins: it lacks nothing and conflicts with the float shape on one path
+    assert sorted((r.missing, r.conflicting) for r in best) == [(0, 0), (0, 1)]
+    sid = spark.createDataFrame([(["a:integer", "b:string"],)], "s array<string>").selectExpr("xxhash64(s)").first()[0]
+    assert {r.shape_a for r in best} == {sid}
