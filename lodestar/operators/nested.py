@@ -227,29 +227,32 @@ def split_entities(df: DataFrame, specs: dict[str, tuple[Sequence[str], str]]) -
 
 
 def schema_drift_report(shapes: DataFrame, shape: str = "shape", weight: str = "payloads") -> DataFrame:
-    """For every ordered pair of distinct shapes (a, b): paths of b that a lacks, and shared paths whose kinds differ.
+    """Per distinct shape: paths it lacks and paths whose kinds conflict, summed over every other shape.
 
     ``shapes`` holds one row per distinct shape (a sorted array of
-    ``path:kind``). Adds ``best``: true on the shape with the fewest missing
-    plus conflicting paths against all others, ties to the most frequent shape.
+    ``path:kind``). For shape a, ``missing`` = Σ over other shapes b of the
+    paths of b that a lacks, and ``conflicting`` = Σ over b of the paths both
+    hold with different kinds. Both come from counts per path and per (path,
+    kinds), so no pairs of shapes are ever formed. ``best`` flags the shape
+    with the smallest sum (ties to the most frequent), the natural target for
+    unifying shards.
     """
     ids = shapes.select(F.col(shape), F.col(weight), F.xxhash64(F.col(shape)).alias("sid"))
     pk = ids.select("sid", F.explode(shape).alias("pk")).select(
         "sid", F.regexp_extract("pk", r"^(.*):([a-z_]+)$", 1).alias("path"),
         F.regexp_extract("pk", r"^(.*):([a-z_]+)$", 2).alias("kind"))
-    per_path = pk.groupBy("sid", "path").agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
-    a = per_path.select(F.col("sid").alias("a"), "path", F.col("kinds").alias("ka"))
-    b = per_path.select(F.col("sid").alias("b"), "path", F.col("kinds").alias("kb"))
-    sids = ids.select("sid")
-    pairs = sids.select(F.col("sid").alias("a")).join(sids.select(F.col("sid").alias("b")),
-                                                        F.col("a") != F.col("b"))
-    joined = (pairs.join(b, "b").join(a, ["a", "path"], "left")
-              .groupBy("a", "b").agg(F.count_if(F.col("ka").isNull()).alias("missing"),
-                                     F.count_if(F.col("ka").isNotNull() & (F.col("ka") != F.col("kb")))
-                                     .alias("conflicting")))
-    totals = joined.groupBy("a").agg(F.sum(F.col("missing") + F.col("conflicting")).alias("_t"))
-    best = (totals.join(ids.select(F.col("sid").alias("a"), F.col(weight).alias("_w")), "a")
-            .orderBy("_t", F.desc("_w"), "a").limit(1).select(F.col("a").alias("_best")))
-    return (joined.join(best, joined["a"] == best["_best"], "left")
-            .select(F.col("a").alias("shape_a"), F.col("b").alias("shape_b"), "missing", "conflicting",
-                    F.col("_best").isNotNull().alias("best")))
+    per_path = pk.groupBy("sid", "path").agg(F.array_sort(F.collect_set("kind")).alias("kinds")).cache()
+    holders = per_path.groupBy("path").agg(F.count(F.lit(1)).alias("with_path"))
+    same = per_path.groupBy("path", "kinds").agg(F.count(F.lit(1)).alias("with_kinds"))
+    total_holders = holders.agg(F.sum("with_path")).first()[0] or 0
+    own = (per_path.join(holders, "path").join(same, ["path", "kinds"])
+           .groupBy("sid").agg(F.sum("with_path").alias("_held"),
+                               F.sum(F.col("with_path") - F.col("with_kinds")).alias("conflicting")))
+    # paths of other shapes that this shape lacks: all (shape, path) holdings minus those on its own paths
+    report = ids.join(own, "sid", "left").select(
+        shape, weight, (F.lit(total_holders) - F.coalesce("_held", F.lit(0))).cast("long").alias("missing"),
+        F.coalesce("conflicting", F.lit(0)).cast("long").alias("conflicting"))
+    best = report.orderBy(F.col("missing") + F.col("conflicting"), F.desc(weight), shape).limit(1).select(
+        F.col(shape).alias("_best"))
+    return report.join(best, report[shape] == best["_best"], "left").select(
+        shape, weight, "missing", "conflicting", F.col("_best").isNotNull().alias("best"))

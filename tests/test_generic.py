@@ -144,10 +144,7 @@ def test_first_seen_batch_and_schema_drift(spark):
     assert got == {"a": 1, "b": 1, "c": 3, "d": 3, "e": 4}
     shapes = spark.createDataFrame([(["a:integer", "b:string"], 5), (["a:float", "b:string"], 1),
                                     (["b:string"], 1)], "shape array<string>, payloads long")
-    rows = schema_drift_report(shapes).collect()
-    assert len(rows) == 6
-    best = [r for r in rows if r.best]
-    # the complete integer shape wins: it lacks nothing and conflicts with the float shape on one path
-    assert sorted((r.missing, r.conflicting) for r in best) == [(0, 0), (0, 1)]
-    sid = spark.createDataFrame([(["a:integer", "b:string"],)], "s array<string>").selectExpr("xxhash64(s)").first()[0]
-    assert {r.shape_a for r in best} == {sid}
+    got = {tuple(r.shape): (r.missing, r.conflicting, r.best) for r in schema_drift_report(shapes).collect()}
+    # missing: paths of other shapes it lacks; conflicting: shared paths of other shapes with other kinds
+    assert got == {("a:integer", "b:string"): (0, 1, True), ("a:float", "b:string"): (0, 1, False),
+                   ("b:string",): (2, 0, False)}
