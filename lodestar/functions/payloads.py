@@ -47,3 +47,15 @@ def with_json_text(df: DataFrame, col: str, out: str = "json_text") -> DataFrame
     strict = df.filter(ok).withColumn(out, F.col(col))
     other = df.filter(~ok | ok.isNull()).withColumn(out, python_literal_to_json(F.col(col)))
     return strict.unionByName(other)
+
+
+def quarantine_bad_rows(df: DataFrame, col: str, schema: T.StructType | str,
+                        keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(parsed, quarantined): rows whose ``col`` parses (JSON or Python literal) with ``parsed`` added,
+    and the others with their keys, raw text and a reason, for a retry table."""
+    with_text = with_json_text(df, col).withColumn("parsed", F.from_json("json_text", schema))
+    bad = F.col("json_text").isNull() | F.col("parsed").isNull()
+    good = with_text.filter(~bad).drop("json_text")
+    quarantined = with_text.filter(bad).select(*keys, F.col(col).alias("raw_text"),
+                                                F.lit("unreadable").alias("reason"))
+    return good, quarantined

@@ -55,3 +55,10 @@ def replace_words(col: Column | str, rules: Sequence[tuple[str, str]]) -> Column
 def terms(col: Column | str, min_len: int = 2) -> Column:
     """Lower-cased maximal runs of at least ``min_len`` word characters."""
     return F.regexp_extract_all(F.lower(_c(col)), F.lit(f"{WORD_CHAR}{{{min_len},}}"), 0)
+
+
+def clean_text(col: Column | str, lower: bool = False) -> Column:
+    """Line breaks and non-breaking spaces become spaces, runs of spaces collapse, ends are trimmed."""
+    out = F.regexp_replace(_c(col), r"[\r\n\t ]+", " ")
+    out = trim_space(F.regexp_replace(out, " {2,}", " "))
+    return F.lower(out) if lower else out

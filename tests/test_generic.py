@@ -148,3 +148,15 @@ def test_first_seen_batch_and_schema_drift(spark):
     # missing: paths of other shapes it lacks; conflicting: shared paths of other shapes with other kinds
     assert got == {("a:integer", "b:string"): (0, 1, True), ("a:float", "b:string"): (0, 1, False),
                    ("b:string",): (2, 0, False)}
+
+
+def test_clean_text_and_quarantine(spark):
+    from lodestar.functions.payloads import quarantine_bad_rows
+    from lodestar.functions.reviews import clean_text
+    df = spark.createDataFrame([("  Ngon\nquá  nhé  ",)], "t string")
+    assert df.select(clean_text("t", lower=True)).first()[0] == "ngon quá nhé"
+    # made-up payloads for the test: JSON, a Python literal and a truncated one
+    raw = spark.createDataFrame([(1, '{"a": 1}'), (2, "{'a': 2, 'b': True}"), (3, '{"a": 3')], "k long, p string")
+    good, bad = quarantine_bad_rows(raw, "p", "a long, b boolean", ["k"])
+    assert sorted((r.k, r.parsed.a) for r in good.collect()) == [(1, 1), (2, 2)]
+    assert [(r.k, r.reason) for r in bad.collect()] == [(3, "unreadable")]
