@@ -154,8 +154,11 @@ def dish_membership_sync(spark: SparkSession, base_dir: str, old: str = OLD_SNAP
     """
     parsed = parse_menus(read_table(spark, base_dir, "menu_responses"))
     dishes = dish_rows(parsed)
-    pairs = lambda snap: (dishes.filter(F.col("snapshot_date") == F.lit(snap).cast("date"))
-                          .select("restaurant_id", "dish_id").distinct())
+
+    def pairs(snap: str) -> DataFrame:
+        return (dishes.filter(F.col("snapshot_date") == F.lit(snap).cast("date"))
+                .select("restaurant_id", "dish_id").distinct())
+
     existing = pairs(old).withColumn("_old", F.lit(True))
     incoming = pairs(new).withColumn("_new", F.lit(True))
     refreshed = (parsed.filter((F.col("snapshot_date") == F.lit(new).cast("date")) &

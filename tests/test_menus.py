@@ -21,6 +21,10 @@ def _load(text):
             return None
 
 
+def num(v):
+    return None if v is None else float(v)
+
+
 def _latest(df, keys):
     df = df.drop_duplicates()
     df = df.sort_values(keys + ["fetched_at", "payload"], ascending=[True] * len(keys) + [False, True])
@@ -41,7 +45,6 @@ def reference_dishes(base):
             for d in c.get("dishes") or []:
                 pics = d.get("pictures") or []
                 best = min(pics, key=lambda p: (-(p["width"] * p["height"]), p["url"])) if pics else None
-                num = lambda v: None if v is None else float(v)
                 rows.append((r.snapshot_date, r.restaurant_id, c.get("id"), c.get("name"), c.get("rank"), d.get("id"),
                              d.get("name"), d.get("restaurant_id"), num(d.get("price")),
                              num(d.get("discount_price")), d.get("total_order"), d.get("total_like"),
