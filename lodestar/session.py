@@ -18,11 +18,18 @@ OUTPUT_ROOT_KEY = "lodestar.output.dir"
 
 
 def build_session(app_name: str = "lodestar", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and Arrow transfer enabled."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and Arrow transfer enabled.
+
+    In local mode every task runs inside the driver JVM, so ``driver_memory``
+    (default 8g there) sizes the whole engine; on a cluster it is left to the
+    submit configuration unless given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory or (master or "").startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory or "8g")
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
