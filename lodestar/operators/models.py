@@ -3,6 +3,7 @@ loss, and permutation importance."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,6 +15,19 @@ from pyspark.sql import functions as F
 
 from lodestar.session import checkpoint_root
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartitions ``df`` to about ``rows_per_partition`` rows per partition.
+
+    Tree learners run several jobs per tree, and on a small training set the
+    task overhead of many near-empty partitions dominates; at scale this keeps
+    partitions large and the tasks many.
+    """
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+
 
 @dataclass
 class MatrixSpec:
@@ -64,7 +78,8 @@ def fit_matrix(train: DataFrame, spec: MatrixSpec) -> FittedMatrix:
 
 def fit_gbt(train: DataFrame, label: str, trees: int = 100, depth: int = 4, seed: int = 42, step: float = 0.1):
     """Squared-loss gradient boosted trees on an array ``features`` column."""
-    data = train.select(array_to_vector("features").alias("fv"), F.col(label).cast("double").alias("y"))
+    data = sized_partitions(train.select(array_to_vector("features").alias("fv"),
+                                         F.col(label).cast("double").alias("y"))).cache()
     return GBTRegressor(featuresCol="fv", labelCol="y", maxIter=trees, maxDepth=depth, stepSize=step, seed=seed,
                         lossType="squared").fit(data)
 
@@ -82,8 +97,8 @@ def fit_huber_boosting(train: DataFrame, label: str, alpha: float, trees: int =
     predict function. Lineage is cut with ``checkpoint()`` every ten rounds.
     """
     checkpoint_root(train.sparkSession)
-    data = (train.select(array_to_vector("features").alias("fv"), F.col(label).cast("double").alias("y"))
-            .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    data = sized_partitions(train.select(array_to_vector("features").alias("fv"),
+                                         F.col(label).cast("double").alias("y"))).checkpoint()
     f0 = data.agg(F.median("y")).first()[0]
     cur = data.withColumn("F", F.lit(f0))
     models = []

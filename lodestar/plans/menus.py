@@ -170,12 +170,17 @@ def dish_membership_sync(spark: SparkSession, base_dir: str, old: str = OLD_SNAP
     return both.select("restaurant_id", "dish_id", change.alias("change"))
 
 
-def menu_distinct_counts_approx(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Per snapshot: exact rows and HyperLogLog++ estimates of distinct dishes, restaurants, catalogs, names."""
+def menu_distinct_counts_approx(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
+    """Per snapshot: exact rows and HyperLogLog estimates of distinct dishes, restaurants, catalogs, names.
+
+    DataSketches HLL sketches (2^lg_k buckets, about 1.04 / 2^(lg_k/2) relative
+    standard error, exact while small) merge across tasks as compact binary
+    buffers; the sketches could also be stored and merged across snapshots.
+    """
     d = menu_dishes(spark, base_dir)
     return d.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.approx_count_distinct(c, rsd).alias(o) for c, o in
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(o) for c, o in
           [("dish_id", "dishes"), ("restaurant_id", "restaurants"), ("catalog_id", "catalogs"),
            ("dish_name", "dish_names")]])
 
