@@ -14,6 +14,9 @@ from pyspark.sql import Window
 from lodestar.session import checkpoint_root
 
 
+SALTS = 32
+
+
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
@@ -34,8 +37,15 @@ def cooccurrence_edges(df: DataFrame, node: str, item: str, min_count: int = 7,
     freq = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("f"))
     deg = pairs.groupBy("n").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= min_count)
     p = pairs.join(deg.select("n"), "n").join(freq, "i")
-    rank_desc = F.row_number().over(Window.partitionBy("n").orderBy(F.col("f").desc(), F.col("i").desc()))
-    prefix = p.withColumn("_r", rank_desc).filter(F.col("_r") >= min_count).select("n", "i")
+    # each node's (min_count - 1) most frequent items, found per (node, salt) first so that a very active
+    # node is spread over SALTS tasks, then per node over at most (min_count - 1) * SALTS candidates
+    order = [F.col("f").desc(), F.col("i").desc()]
+    salted = p.withColumn("_s", F.pmod(F.xxhash64("i"), F.lit(SALTS)))
+    local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("n", "_s").orderBy(*order)))
+             .filter(F.col("_r") < min_count).select("n", "i", "f"))
+    frequent = (local.withColumn("_r", F.row_number().over(Window.partitionBy("n").orderBy(*order)))
+                .filter(F.col("_r") < min_count).select("n", "i"))
+    prefix = p.select("n", "i").join(frequent, ["n", "i"], "left_anti")
     a, b = prefix.alias("a"), prefix.alias("b")
     cands = (a.join(b, F.col("a.i") == F.col("b.i"))
              .filter(F.col("a.n") < F.col("b.n"))
