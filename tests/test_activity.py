@@ -1,3 +1,6 @@
+import datetime as dt
+import os
+
 import pytest
 
 from lodestar.plans import activity
@@ -24,3 +27,23 @@ def test_matches_sql(spark, sf001, name, sql):
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     df = getattr(activity, name)(spark, odd_dir)
     assert_same(df, sql, odd_dir)
+
+
+def test_rerunning_a_day_replaces_only_that_partition(spark, sf001):
+    from lodestar.session import run_folder
+    from lodestar.sources.tables import read_table
+
+    events = read_table(spark, sf001, "gh_events")
+    path = run_folder(spark, "daily_test")
+    days = activity.load_daily_partitions(spark, events, path)
+    before = sorted(tuple(r) for r in spark.read.parquet(path).select(*activity.DAILY_COLUMNS).collect())
+    day = sorted(days)[3]
+    other = sorted(days)[4]
+    local = path[len("file:"):] if path.startswith("file:") else path
+    stamp = {d: os.path.getmtime(os.path.join(local, f"date={d.isoformat()}")) for d in (day, other)}
+    activity.load_daily_partitions(spark, events, path, day.isoformat(),
+                                   dt.date.fromordinal(day.toordinal() + 1).isoformat())
+    after = sorted(tuple(r) for r in spark.read.parquet(path).select(*activity.DAILY_COLUMNS).collect())
+    assert after == before
+    assert os.path.getmtime(os.path.join(local, f"date={other.isoformat()}")) == stamp[other]
+    assert os.path.getmtime(os.path.join(local, f"date={day.isoformat()}")) >= stamp[day]
