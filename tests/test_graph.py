@@ -11,7 +11,7 @@ from lodestar.plans import graph
 from tests.oracle import assert_same, duck_rows
 
 
-@pytest.mark.parametrize("name", ["coreview_edges", "user_graph_adjacency", "connected_users"])
+@pytest.mark.parametrize("name", ["coreview_edges", "user_graph_adjacency", "connected_users", "component_modularity"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
