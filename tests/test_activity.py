@@ -4,7 +4,7 @@ import os
 import pytest
 
 from lodestar.plans import activity
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     ("daily_repo_activity", activity.DAILY_REPO_ACTIVITY_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import graph as G
 from lodestar.operators.communities import girvan_newman, list_communities
 from lodestar.plans import graph
-from tests.oracle import assert_same, duck_rows
+from tests.duckdb_check import assert_same, duck_rows
 
 
 @pytest.mark.parametrize("name", ["coreview_edges", "user_graph_adjacency", "connected_users", "component_modularity"])

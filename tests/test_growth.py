@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.plans import growth as G
-from tests.oracle import duck_rows
+from tests.duckdb_check import duck_rows
 from lodestar.plans import restaurants as R
 
 

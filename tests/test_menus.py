@@ -1,4 +1,4 @@
-"""Menu and topping jobs against a brute-force Python reading of the same responses."""
+"""Menu and topping jobs against a direct Python reading of the same responses."""
 
 import ast
 import json
@@ -31,7 +31,7 @@ def _latest(df, keys):
     return df.groupby(keys, as_index=False).head(1)
 
 
-def reference_dishes(base):
+def brute_force_dishes(base):
     raw = _latest(pd.read_parquet(f"{base}/menu_responses.parquet"), ["restaurant_id", "snapshot_date"])
     rows = []
     for r in raw.itertuples():
@@ -79,17 +79,17 @@ def _pd_rows(pdf):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_root):
     base = f"{data_root}/{request.param}"
-    return base, reference_dishes(base)
+    return base, brute_force_dishes(base)
 
 
-def test_ingest_matches_reference(spark, case):
+def test_ingest_matches_brute_force(spark, case):
     base, ref = case
     got = menus.menu_payload_ingest(spark, base)
     assert got.columns == menus.DISH_COLUMNS
     assert _spark_rows(got) == _pd_rows(ref)
 
 
-def test_collapse_and_stats_match_reference(spark, case):
+def test_collapse_and_stats_match_brute_force(spark, case):
     base, ref = case
     ref = ref.sort_values("catalog_id")
     coll = ref.groupby(["snapshot_date", "dish_id"], as_index=False).agg(
@@ -193,7 +193,7 @@ def test_schema_clusters_and_path_kinds(spark, case):
     assert got == want
 
 
-def test_toppings_match_reference(spark, case):
+def test_toppings_match_brute_force(spark, case):
     base, _ = case
     raw = _latest(pd.read_parquet(f"{base}/topping_responses.parquet"), ["restaurant_id", "dish_id"])
     rows = []

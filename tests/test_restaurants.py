@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import packed_list, parse_price_range, whole_number_id
 from lodestar.operators.schedule import open_hours, parse_periods, schedule_flags
 from lodestar.plans import restaurants as R
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 NAMES = ["listings_typed", "listings_by_district_category", "listing_source_reconcile", "listing_area_lookup",
          "restaurant_bridges", "root_category_flags", "area_dimension_upsert", "restaurant_fact",

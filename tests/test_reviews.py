@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.reviews import EMOJI_RANGES, split_sentences, strip_emoji
 from lodestar.plans import reviews as R
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 @pytest.mark.parametrize("name", ["review_tfidf", "rating_label_agreement_report"])
@@ -17,7 +17,7 @@ def test_matches_sql(spark, data_root, name, folder):
     assert_same(getattr(R, name)(spark, base), getattr(R, name.upper() + "_SQL"), base)
 
 
-def _reference_cleaning(pdf):
+def _brute_force_cleaning(pdf):
     emoji = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in EMOJI_RANGES) + "]")
     word = r"[^\W]"
     pdf = pdf.copy()
@@ -39,10 +39,10 @@ def _reference_cleaning(pdf):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cleaning_matches_reference(spark, data_root, folder):
+def test_cleaning_matches_brute_force(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     got = sorted(tuple(r) for r in R.review_cleaning(spark, base).collect())
-    want = _reference_cleaning(pd.read_parquet(f"{base}/reviews.parquet"))
+    want = _brute_force_cleaning(pd.read_parquet(f"{base}/reviews.parquet"))
     assert got == want
 
 

@@ -2,7 +2,7 @@ import pytest
 
 from lodestar.plans import runs
 from lodestar.plans.runs import _audited_range
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [("monthly_run_audit", runs.MONTHLY_RUN_AUDIT_SQL), ("trailing_run_health", runs.TRAILING_RUN_HEALTH_SQL)]
 

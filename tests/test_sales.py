@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import split_street_address
 from lodestar.plans import sales as prop
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     ("property_sales_cleaning", prop.PROPERTY_SALES_CLEANING_SQL),

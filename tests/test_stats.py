@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.stats import nice_bin_width
 from lodestar.plans import cars, meters
-from tests.oracle import assert_same, duck_rows
+from tests.duckdb_check import assert_same, duck_rows
 
 CASES = [
     (meters, "meter_readings_typed", meters.METER_READINGS_TYPED_SQL),
