@@ -160,3 +160,23 @@ def test_clean_text_and_quarantine(spark):
     good, bad = quarantine_bad_rows(raw, "p", "a long, b boolean", ["k"])
     assert sorted((r.k, r.parsed.a) for r in good.collect()) == [(1, 1), (2, 2)]
     assert [(r.k, r.reason) for r in bad.collect()] == [(3, "unreadable")]
+
+
+def test_unify_shards_with_conflicting_nested_types(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from lodestar.sources.shards import shard_schemas, unify_shards
+    d = _tmp()
+    # two made-up shards: price is an integer in one and a double in the other; one lacks a field
+    a = pa.table({"id": [1, 2], "d": [{"price": 10, "name": "a"}, {"price": 20, "name": "b"}]})
+    b = pa.table({"d": [{"price": 1.5, "name": "c"}], "id": [3], "extra": ["x"]})
+    pq.write_table(a, os.path.join(d, "a.parquet"))
+    pq.write_table(b, os.path.join(d, "b.parquet"))
+    c = pa.table({"id": [4], "d": [{"price": 7, "name": "e"}]})
+    pq.write_table(c, os.path.join(d, "c.parquet"))
+    paths = [os.path.join(d, f) for f in ("a.parquet", "b.parquet", "c.parquet")]
+    assert shard_schemas(spark, paths).select("schema").distinct().count() == 2
+    df = unify_shards(spark, paths, {"d": ("price", "double")})
+    got = sorted((r.id, r.d.price, r.extra) for r in df.collect())
+    assert got == [(1, 10.0, None), (2, 20.0, None), (3, 1.5, "x"), (4, 7.0, None)]
