@@ -120,10 +120,10 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 20
     columns = list(SPEC.numeric_order) + list(SPEC.onehot_cols)
     perms = seeded_permutations(valid, "restaurant_id", repeats, seed)
     donors = valid.select([F.col(c).alias(f"_d_{c}") for c in columns] + [F.col("restaurant_id").alias("donor")])
+    paired = perms.join(valid, "restaurant_id").join(donors, "donor").cache()
     shuffled = None
     for c in columns:
-        one = (perms.join(valid, "restaurant_id").join(donors, "donor")
-               .withColumn(c, F.col(f"_d_{c}")).withColumn("column_name", F.lit(c))
+        one = (paired.withColumn(c, F.col(f"_d_{c}")).withColumn("column_name", F.lit(c))
                .select("column_name", "rep", *valid.columns))
         shuffled = one if shuffled is None else shuffled.unionByName(one)
     scored = gbt_predict(model, shuffled.select(
