@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from lodestar.session import checkpoint_root
+from lodestar.session import checkpoint_root, materialize
 
 
 SALTS = 32
@@ -148,20 +148,33 @@ def edge_betweenness(edges: DataFrame, split: str = "equal", bfs: DataFrame | No
 def connected_components(edges: DataFrame, vertices: DataFrame, vertex: str = "vertex") -> DataFrame:
     """(vertex, component): the smallest vertex id of each connected component, isolated vertices included.
 
-    Minimum-label propagation over the edges; each round is one join and one
-    aggregate, checkpointed, and rounds stop when no label changes.
+    Alternates two kinds of star contraction until every vertex points straight
+    at its component's smallest id. Long paths shrink by a constant factor per
+    round, so the number of rounds grows with the logarithm of the vertex count,
+    not with the diameter. Each half round is an aggregate and a join, which
+    adaptive execution can split when one vertex has very many edges.
     """
-    adj = _cut(both_directions(edges))
-    labels = _cut(vertices.select(F.col(vertex).alias("v")).distinct().withColumn("c", F.col("v")))
+    e = materialize(edges.filter(F.col("src") != F.col("dst"))
+                    .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct(),
+                    "components")
     while True:
-        offers = (adj.join(labels, adj["src"] == labels["v"])
-                  .groupBy(F.col("dst").alias("v")).agg(F.min("c").alias("offer")))
-        new = _cut(labels.join(offers, "v", "left")
-                   .select("v", F.least("c", F.coalesce("offer", "c")).alias("c"), (F.col("offer") < F.col("c"))
-                           .alias("_changed")))
-        if new.filter(F.col("_changed")).limit(1).count() == 0:
-            return new.select(F.col("v").alias(vertex), F.col("c").alias("component"))
-        labels = new.drop("_changed")
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = (both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .filter("u != v").distinct())
+        large = materialize(large, "components")
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(low, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
+        e = materialize(small, "components")
+        parents = e.groupBy("u").agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("p"))
+        open_ends = parents.filter("k > 1").select("u").unionByName(
+            parents.select("u").join(e.select(F.col("v").alias("u")), "u", "left_semi"))
+        if not open_ends.take(1):
+            break
+    return (vertices.select(F.col(vertex)).distinct()
+            .join(e.select(F.col("u").alias(vertex), F.col("v").alias("_c")), vertex, "left")
+            .select(vertex, F.coalesce("_c", vertex).alias("component")))
 
 
 def modularity(edges: DataFrame, membership: DataFrame, total_edges: int | None = None) -> float | None:

@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or write intermediate tables use the folder named by the
 session setting ``spark.checkpoint.dir``, which on a cluster points at shared
-storage. Only when it is unset (local runs and tests) does :func:`checkpoint_root`
-pick a fresh folder of its own.
+storage. Only in local mode does :func:`checkpoint_root` pick a fresh folder of
+its own when the setting is missing; on a cluster it raises an error instead.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_KEY = "lodestar.output.dir"
 
@@ -44,13 +44,16 @@ def build_session(app_name: str = "lodestar", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; sets a private one only when none is configured."""
+    """The session's checkpoint folder; in local mode a private one is made when none is configured."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                             f"a machine-local folder cannot serve the master {sc.master}.")
         configured = tempfile.mkdtemp(prefix="lodestar-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -69,6 +72,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in a new shared folder and read back, so later steps never recompute it."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")

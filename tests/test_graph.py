@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import graph as G
 from lodestar.operators.communities import girvan_newman, list_communities
+from lodestar.operators.graph import connected_components
 from lodestar.plans import graph
 from tests.duckdb_check import assert_same, duck_rows
 
@@ -167,3 +168,18 @@ def test_prefix_filter_keeps_every_qualifying_pair(spark):
         by.setdefault(n, set()).add(i)
     want = {(a, b, len(by[a] & by[b])) for a in by for b in by if a < b and len(by[a] & by[b]) >= 7}
     assert got == want and got
+
+
+def test_components_of_a_long_path_and_a_star(spark):
+    path = [(i, i + 1) for i in range(100, 700)]
+    star = [(1000, k) for k in range(1001, 1400)]
+    edges = spark.createDataFrame(path + star, "src long, dst long")
+    vertices = spark.createDataFrame([(v,) for v in [*range(100, 701), *range(1000, 1400), 5]], "vertex long")
+    got = {r["vertex"]: r["component"] for r in connected_components(edges, vertices).collect()}
+    assert got == {**{v: 100 for v in range(100, 701)}, **{v: 1000 for v in range(1000, 1400)}, 5: 5}
+
+
+def test_components_without_edges(spark):
+    edges = spark.createDataFrame([], "src long, dst long")
+    vertices = spark.createDataFrame([(3,), (3,)], "vertex long")
+    assert [tuple(r) for r in connected_components(edges, vertices).collect()] == [(3, 3)]
