@@ -49,31 +49,39 @@ def water_fill(sources: DataFrame, total: float, passes: float = MAX_PASSES) ->
 
 def mix_sources(df: DataFrame, size: Column, source: str = "source", key: str = "doc_id",
                 weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE, passes: float = MAX_PASSES,
-                seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The key, source and ``keep`` columns of every row with ``copies``, the times it appears in the mix.
+                seed: int = SEED) -> DataFrame:
+    """Every row of ``df`` with ``size``, ``source_size``, ``target`` and ``copies``, the times it appears in the mix.
 
     Sources in code-point order (null last, a source of its own) take ``weights`` in
     turn; the mix holds ``share`` times all sizes. Within a source, documents are laid
     end to end in a seeded random order, and those whose middle lies within the last,
     unfinished pass get one more copy, so a source misses its target by at most half
-    a document. Rows with equal ids and sizes are interchangeable.
+    a document. Rows with equal ids and sizes are treated alike. Only ids and sizes are
+    sorted; the rows themselves meet one line per source that says where to stop.
     """
-    columns = list(dict.fromkeys([key, source, *keep]))
-    rows = materialize(df.select(*columns, size.alias("_size"),
-                                 F.xxhash64(F.col(key), F.lit(seed)).alias("_draw")), "mixing")
-    totals = rows.groupBy(source).agg(F.sum("_size").alias("source_size"))
-    ranked = row_positions(totals, source_order(source), "_rank")
+    def place(key_: Column, size_: Column) -> Column:
+        return F.struct(F.xxhash64(key_, F.lit(seed)).alias("draw"), key_.alias("key"), size_.alias("size"))
+
+    sizes = materialize(df.select(F.col(source).alias("_source"), place(F.col(key), size).alias("_place"))
+                        .select("_source", "_place", F.col("_place.size").alias("_size")), "mixing")
+    order = source_order("_source")
+    ranked = row_positions(sizes.groupBy("_source").agg(F.sum("_size").alias("source_size")), order, "_rank")
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("_rank") - 1, F.lit(len(weights))) + 1).cast("int"))
-    placed = materialize(prefix_sums(ranked.withColumn("weight", weight), source_order(source), "source_size", "_start"),
-                         "mixing")
+    placed = materialize(prefix_sums(ranked.withColumn("weight", weight), order, "source_size", "_start"), "mixing")
     total = float(placed.agg(F.sum("source_size")).first()[0] or 0)
-    filled = water_fill(placed, share * total, passes)
-    laid = prefix_sums(rows, [*source_order(source), F.col("_draw"), F.col(key), F.col("_size")], "_size", "_before")
-    joined = laid.join(filled.withColumnRenamed(source, "_source"), F.col(source).eqNullSafe(F.col("_source")))
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("target") - whole * F.col("source_size")
-    extra = (F.col("_before") - F.col("_start") + F.col("_size") / 2 < rest).cast("long")
-    return joined.select(*columns, F.col("_size").alias("size"), "source_size", "target", (whole + extra).alias("copies"))
+    filled = materialize(water_fill(placed, share * total, passes).withColumn("_whole", whole)
+                         .withColumn("_rest", F.col("target") - whole * F.col("source_size")), "mixing")
+    laid = prefix_sums(sizes, [*order, F.col("_place")], "_size", "_before").withColumnRenamed("_source", "_from")
+    within = F.col("_before") - F.col("_start") + F.col("_size") / 2 < F.col("_rest")
+    stops = (laid.join(filled, F.col("_from").eqNullSafe(F.col("_source"))).filter(within)
+             .groupBy("_from").agg(F.max("_place").alias("_stop")))
+    plan = materialize(filled.join(stops, F.col("_from").eqNullSafe(F.col("_source")), "left")
+                       .select("_source", "source_size", "target", "_whole", "_stop"), "mixing")
+    own = [c for c in df.columns if c not in ("size", "source_size", "target", "copies")]
+    extra = F.coalesce(place(F.col(key), F.col("_size")) <= F.col("_stop"), F.lit(False)).cast("long")
+    return (df.withColumn("_size", size).select(*own, "_size").join(plan, F.col(source).eqNullSafe(F.col("_source")))
+            .select(*own, F.col("_size").alias("size"), "source_size", "target", (F.col("_whole") + extra).alias("copies")))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,6 +92,6 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The mix itself: every document as often as its source's target asks for."""
-    mixed = mix_sources(docs, texts.word_count("text"), keep=("text", "lang", "n_chars"))
+    mixed = mix_sources(docs, texts.word_count("text"))
     return (mixed.filter("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
             .select("doc_id", "text", "lang", "source", "n_chars"))
