@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 def _literal_to_json(text: str | None) -> str | None:
     if text is None:
         return None
+    try:
+        return json.dumps(json.loads(text), ensure_ascii=False)  # such as an object that repeats a key
+    except (ValueError, RecursionError):
+        pass
     try:
         return json.dumps(ast.literal_eval(text), ensure_ascii=False)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lodestar.functions.payloads import python_literal_to_json
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -101,7 +103,9 @@ def packed_list(col: Column | str, sep: str = "*#*") -> Column:
     """
     import re
     c = F.trim(_c(col))
-    as_list = F.from_json(c, "array<string>")
+    strict = F.from_json(c, "array<string>")
+    literal = python_literal_to_json(F.when(c.startswith("[") & strict.isNull(), c))  # only lists that JSON rejects
+    as_list = F.coalesce(strict, F.from_json(literal, "array<string>"))
     joined = F.split(c, re.escape(sep))
     raw = F.when(c.startswith("["), as_list).otherwise(joined)
     return F.coalesce(F.filter(F.transform(raw, lambda v: F.trim(v)), lambda v: v.isNotNull() & (v != "")),

@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 
 def distinct_events(events: DataFrame, event_id: str = "event_id") -> DataFrame:
-    """One row per event. Re-delivered rows are whole copies, so a ``distinct`` over the columns a job
-    reads collapses them.
+    """One row per ``event_id``; of copies that differ, the smallest by the other columns.
 
-    ``distinct`` is a key-only hash aggregate with a map-side combine, and its
-    shuffle hashes the whole row (the event id included), so rows spread evenly
-    whatever the skew of entities; ``dropDuplicates`` would keep ``first()``
-    buffers of strings and fall back to sort-based aggregation.
+    Copies combine on the map side, and ids spread evenly whatever the skew of entities.
     """
-    return events.distinct()
+    others = [c for c in events.columns if c != event_id]
+    kept = events.groupBy(event_id).agg(F.min(F.struct(*others)).alias("_e"))
+    return kept.select(*[F.col(c) if c == event_id else F.col(f"_e.{c}") for c in events.columns])
 
 
 def daily_activity(events: DataFrame, *, entity: str, name: str, ts: str, event_id: str,

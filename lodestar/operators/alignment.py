@@ -1,7 +1,9 @@
-"""Aligning two copies of a text column by position: zip, mismatch runs and shifting back.
+"""Aligning a text column with a corrected copy that lost, split or gained lines.
 
-Positions come from range-partitioned row numbering, and "next row" lookups
-are equi-joins on position + 1, so no step needs a single-task window.
+Lines are matched by content, not by counting shifts: a word sequence that occurs
+once on each side ties its two lines together, wherever they stand. A line without
+such a sequence takes the place that its nearest tied neighbours suggest, if the
+words there agree. Any number and length of gaps costs the same single pass.
 """
 
 from __future__ import annotations
@@ -9,81 +11,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.ordering import prefix_sums, row_positions
-from lodestar.session import checkpoint_root
+from lodestar.operators.ordering import last_seen, row_positions
+from lodestar.session import materialize
 
+SHINGLE = 3
+MIN_SHARED = 0.4
 
-def zip_by_position(left: DataFrame, right: DataFrame, left_order: list[Column],
-                    right_order: list[Column]) -> DataFrame:
-    """Full join of both sides on their 1-based positions; the shorter side is padded with NULLs."""
-    lp = row_positions(left, left_order, "pos")
-    rp = row_positions(right, right_order, "pos")
-    return lp.join(rp, "pos", "full")
 
+def words(text: Column) -> Column:
+    """Lower-case words of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
-def text_mismatch(a: Column, b: Column, threshold: float = 0.5) -> Column:
-    """True when the edit distance exceeds ``threshold`` of the longer text; one NULL side differs."""
-    dist = F.levenshtein(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
-    longest = F.greatest(F.length(F.coalesce(a, F.lit(""))), F.length(F.coalesce(b, F.lit(""))), F.lit(1))
-    both_null = a.isNull() & b.isNull()
-    return ~both_null & (a.isNull() | b.isNull() | (dist / longest > threshold))
 
+def shared_words(a: Column, b: Column) -> Column:
+    """Share of the distinct words of the shorter text that the other has too."""
+    least = F.greatest(F.least(F.size(F.array_distinct(a)), F.size(F.array_distinct(b))), F.lit(1))
+    return F.size(F.array_intersect(a, b)) / least
 
-def _shifted(df: DataFrame, col: str, by: int, name: str) -> DataFrame:
-    """``df`` with ``name`` = the value of ``col`` at position ``pos + by``."""
-    other = df.select((F.col("pos") - by).alias("pos"), F.col(col).alias(name))
-    return df.join(other, "pos", "left")
 
+def _unique_shingles(lines: DataFrame, pos: str) -> DataFrame:
+    """(shingle, pos) of the word sequences found exactly once in the column."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - SHINGLE + 1, F.lit(1)))
+    all_ = lines.filter(F.size("_words") > 0).select(F.col("_pos").alias(pos), F.explode(
+        F.transform(starts, lambda i: F.array_join(F.slice("_words", i, SHINGLE), " "))).alias("_shingle"))
+    return all_.groupBy("_shingle").agg(F.min(pos).alias(pos), F.count(F.lit(1)).alias("_n")).filter("_n = 1").drop("_n")
 
-def realign_once(zipped: DataFrame, original: str, corrected: str, threshold: float = 0.5
-                 ) -> tuple[DataFrame, int]:
-    """Finds runs of two or more consecutive mismatches and shifts ``corrected`` back into line.
 
-    At a run start s, if the corrected text of s matches the original of s + 1
-    the corrected copy lost a row (it is shifted down from s + 1); if the
-    corrected text of s + 1 matches the original of s it gained one (shifted up
-    from s). Shifts accumulate along the positions.
-    """
-    z = zipped.withColumn("mis", text_mismatch(F.col(original), F.col(corrected), threshold))
-    z = _shifted(z, "mis", 1, "mis_next")
-    z = _shifted(z, "mis", -1, "mis_prev")
-    z = _shifted(z, original, 1, "orig_next")
-    z = _shifted(z, corrected, 1, "corr_next")
-    start = F.col("mis") & F.coalesce(F.col("mis_next"), F.lit(False)) & ~F.coalesce(F.col("mis_prev"), F.lit(False))
-    lost = ~text_mismatch(F.col(corrected), F.col("orig_next"), threshold)
-    gained = ~text_mismatch(F.col("corr_next"), F.col(original), threshold)
-    events = z.filter(start).select(
-        F.when(lost, F.col("pos") + 1).otherwise(F.col("pos")).alias("pos"),
-        F.when(lost, F.lit(-1)).when(gained, F.lit(1)).otherwise(F.lit(0)).alias("d"),
-        F.lit(0).alias("kind")).filter(F.col("d") != 0).cache()
-    shifts = events.count()
-    points = zipped.select("pos", F.lit(0).alias("d"), F.lit(1).alias("kind"))
-    offsets = (prefix_sums(events.unionByName(points), [F.col("pos"), F.col("kind")], "d", "offset")
-               .filter(F.col("kind") == 1).select("pos", "offset"))
-    source = zipped.select(F.col("pos").alias("src_pos"), F.col(corrected).alias("aligned"))
-    out = (zipped.join(offsets, "pos")
-           .join(source, F.col("src_pos") == F.col("pos") + F.col("offset"), "left"))
-    return out.drop("src_pos"), shifts
-
-
-def realign(zipped: DataFrame, original: str, corrected: str, threshold: float = 0.5,
-            max_passes: int = 8) -> DataFrame:
-    """Repeats :func:`realign_once` on its own output until no run is left (or ``max_passes``).
+def align_lines(original: DataFrame, corrected: DataFrame, order: str, line: str, text: str = "text",
+                min_shared: float = MIN_SHARED) -> DataFrame:
+    """One row per row of ``original`` with what stands beside it and what belongs to it.
 
-    Adds ``aligned``, ``mis`` (misaligned before any repair) and ``matched`` (after).
+    Both sides have a column ``text`` and are taken in the order of their unique keys
+    ``order`` and ``line``. Adds ``position``, ``beside`` (the corrected line at the
+    same position), ``aligned`` (the lines matched to the row, joined by spaces when
+    one was split; null when it was lost) and ``misaligned`` (those two differ).
     """
-    checkpoint_root(zipped.sparkSession)
-    base = zipped.withColumn("mis", text_mismatch(F.col(original), F.col(corrected), threshold))
-    cur = base.select("pos", original, F.col(corrected).alias("_c"))
-    # positions past the end, so a shift near the end can still find the rows it moves
-    last = zipped.agg(F.max("pos")).first()[0] or 0
-    pad = zipped.sparkSession.range(last + 1, last + 1 + max_passes).select(
-        F.col("id").alias("pos"), F.lit(None).cast("string").alias(original), F.lit(None).cast("string").alias("_c"))
-    cur = cur.unionByName(pad)
-    for _ in range(max_passes):
-        out, shifts = realign_once(cur, original, "_c", threshold)
-        cur = out.select("pos", original, F.col("aligned").alias("_c")).checkpoint()
-        if shifts == 0:
-            break
-    result = base.join(cur.select("pos", F.col("_c").alias("aligned")), "pos", "left")
-    return result.withColumn("matched", ~text_mismatch(F.col(original), F.col("aligned"), threshold))
+    left = materialize(row_positions(original.select(order, text), [F.col(order)], "_pos")
+                       .withColumn("_words", words(F.col(text))), "alignment")
+    right = materialize(row_positions(corrected.select(line, text), [F.col(line)], "_pos")
+                        .withColumn("_words", words(F.col(text))), "alignment")
+    votes = (_unique_shingles(left, "i").join(_unique_shingles(right, "j"), "_shingle")
+             .groupBy("j", "i").agg(F.count(F.lit(1)).alias("_votes")))
+    tied = votes.groupBy("j").agg(F.max(F.struct("_votes", (-F.col("i")).alias("_i"))).alias("_best")).select(
+        "j", (-F.col("_best._i")).alias("i"))
+    lines = right.select(F.col("_pos").alias("j"), F.col("_words").alias("_there"), F.col(text).alias("_line")).join(tied, "j", "left")
+    lines = lines.withColumn("_tie", F.when(F.col("i").isNotNull(), F.struct("j", "i")))
+    near = last_seen(last_seen(lines, "j", "_tie", "_before"), "j", "_tie", "_after", descending=True)
+    # after a tie come its own second half, the next row, or the row that keeps the distance
+    guesses = F.when(F.col("i").isNotNull(), F.array("i")).otherwise(F.array_distinct(F.array(
+        F.col("_before.i") + F.col("j") - F.col("_before.j"), F.col("_after.i") + F.col("j") - F.col("_after.j"),
+        F.col("_before.i"), F.col("_after.i"))))
+    tried = (near.select("j", "_line", "_there", F.explode(guesses).alias("_pos"))
+             .join(left.select("_pos", "_words"), "_pos")
+             .withColumn("_share", shared_words(F.col("_words"), F.col("_there"))).filter(F.col("_share") >= min_shared))
+    chosen = tried.groupBy("j").agg(F.max(F.struct("_share", (-F.col("_pos")).alias("_p"), "_line")).alias("_c"))
+    found = chosen.groupBy((-F.col("_c._p")).alias("_pos")).agg(
+        F.array_sort(F.collect_list(F.struct("j", F.col("_c._line").alias("line")))).alias("_lines"))
+    beside = right.select("_pos", F.col(text).alias("beside"))
+    return (left.drop("_words").join(found, "_pos", "left").join(beside, "_pos", "left")
+            .select(F.col("_pos").alias("position"), order, text, "beside",
+                    F.when(F.col("_lines").isNotNull(), F.array_join("_lines.line", " ")).alias("aligned"))
+            .withColumn("misaligned", ~F.col("beside").eqNullSafe(F.col("aligned"))))

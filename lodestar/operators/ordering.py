@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodestar.session import checkpoint_root
+from lodestar.session import checkpoint_root, materialize
 
 
 def prefix_sums(df: DataFrame, order: Sequence[Column], value: str, out: str = "before",
@@ -50,6 +50,29 @@ def row_positions(df: DataFrame, order: Sequence[Column], out: str = "pos") -> D
         out, F.col("_before") + 1).drop("_one", "_before")
 
 
+def last_seen(df: DataFrame, order: str, value: str, out: str, descending: bool = False) -> DataFrame:
+    """Adds ``out``: the nearest non-null ``value`` at or before each row in ``order`` (after it, when descending).
+
+    Each range partition looks within itself; what it would need from earlier ones is
+    one value per partition.
+    """
+    spark, column = df.sparkSession, F.col(order)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = materialize(df.repartitionByRange(n, column).withColumn("_pid", F.spark_partition_id()), "ordering")
+    key = column.desc() if descending else column.asc()
+    pick = F.min_by if descending else F.max_by
+    ends = parts.filter(F.col(value).isNotNull()).groupBy("_pid").agg(pick(value, order).alias("_end"))
+    ids = spark.range(n).select(F.col("id").cast("int").alias("_pid"))
+    before = F.col("e._pid") > F.col("i._pid") if descending else F.col("e._pid") < F.col("i._pid")
+    # both sides have one row per partition
+    carried = (ids.alias("i").join(F.broadcast(ends.alias("e")), before, "left")
+               .groupBy(F.col("i._pid").alias("_pid")).agg(pick("e._end", "e._pid").alias("_carried")))
+    w = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    return (parts.join(F.broadcast(carried), "_pid", "left")
+            .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(w), F.col("_carried")))
+            .drop("_pid", "_carried"))
+
+
 def first_seen_batch(items: DataFrame, batches: DataFrame, *, pos: str = "pos", key: str = "id",
                      batch: str = "batch", length: str = "length", bucket: int = 4096) -> DataFrame:
     """(id, batch): the batch holding each id's first position, batches covering consecutive positions.

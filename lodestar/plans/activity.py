@@ -148,6 +148,15 @@ def duplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("event_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
 
+def weekly_repo_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monday-to-Sunday totals per repository from the daily table, under its latest name of the week."""
+    daily = daily_repo_activity(spark, base_dir)
+    week = F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
+    return daily.groupBy(week, "repo_id").agg(
+        F.max(F.struct("date", "repo_name"))["repo_name"].alias("repo_name"),
+        *[F.sum(c).alias(c) for c in COUNTERS], F.count(F.lit(1)).alias("active_days"))
+
+
 def missing_event_days(spark: SparkSession, base_dir: str, run_date: str = "2024-02-01") -> DataFrame:
     """Days in (run_date - 1 month, run_date] on which no event was created."""
     run = F.lit(run_date).cast("date")
@@ -252,3 +261,11 @@ SELECT CAST(d AS DATE) AS day
 FROM range(DATE '2024-01-02', DATE '2024-02-02', INTERVAL 1 DAY) t(d)
 WHERE CAST(d AS DATE) NOT IN (SELECT DISTINCT CAST(created_at AS DATE) FROM gh_events)
 """
+
+WEEKLY_REPO_ACTIVITY_SQL = f"""
+WITH daily AS ({DAILY_REPO_ACTIVITY_SQL})
+SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, repo_id, arg_max_null(repo_name, date) AS repo_name,
+       CAST(sum(stars) AS BIGINT) AS stars, CAST(sum(forks) AS BIGINT) AS forks, CAST(sum(pushes) AS BIGINT) AS pushes,
+       count(*) AS active_days
+FROM daily GROUP BY 1, 2
+"""

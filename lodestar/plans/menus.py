@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.payloads import with_json_text
 from lodestar.operators.nested import (drop_null_fields, latest_per_key, path_kinds, schema_drift_report,
                                        shape_clusters)
+from lodestar.operators.ordering import row_positions
 from lodestar.session import run_folder
 from lodestar.sources.files import write_snapshot, write_table
 from lodestar.sources.tables import read_table
@@ -35,6 +36,11 @@ ATTRIBUTE_COLUMNS = ["dish_name", "price", "discount_price", "total_order", "tot
                      "dish_restaurant_id"]
 
 
+def read_document(col: str, schema: str) -> Column:
+    """JSON text as ``schema``; whole numbers may be written as decimals, such as ``12.0``."""
+    return F.from_json(col, schema.replace("bigint", "decimal(38,6)")).cast(schema)
+
+
 def parse_menus(raw: DataFrame) -> DataFrame:
     """Latest distinct response per (restaurant, snapshot), parsed with the declared schema.
 
@@ -42,7 +48,7 @@ def parse_menus(raw: DataFrame) -> DataFrame:
     'no_catalogs' or NULL for a usable response).
     """
     latest = latest_per_key(raw.dropDuplicates(), ["restaurant_id", "snapshot_date"], "fetched_at", "payload")
-    parsed = with_json_text(latest, "payload").withColumn("doc", F.from_json("json_text", MENU_SCHEMA))
+    parsed = with_json_text(latest, "payload").withColumn("doc", read_document("json_text", MENU_SCHEMA))
     doc_ok = F.col("json_text").isNotNull() & F.col("doc").isNotNull()
     reason = (F.when(~doc_ok, "unreadable")
               .when(F.coalesce(F.col("doc.code"), F.lit(-1)) != 0, "error_code")
@@ -226,7 +232,7 @@ def dish_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_toppings(raw: DataFrame) -> DataFrame:
     """Latest distinct topping response per (restaurant, dish), parsed; ``reason`` set when unreadable."""
     latest = latest_per_key(raw.dropDuplicates(), ["restaurant_id", "dish_id"], "fetched_at", "payload")
-    parsed = with_json_text(latest, "payload").withColumn("doc", F.from_json("json_text", TOPPING_SCHEMA))
+    parsed = with_json_text(latest, "payload").withColumn("doc", read_document("json_text", TOPPING_SCHEMA))
     return parsed.withColumn("reason", F.when(F.col("json_text").isNull() | F.col("doc").isNull(), "unreadable"))
 
 
@@ -252,3 +258,25 @@ def topping_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(option_rows(parsed), f"{root}/options")
     parsed.unpersist()
     return spark.read.parquet(f"{root}/options")
+
+
+def topping_fetch_backlog(spark: SparkSession, base_dir: str, batch_size: int = 20_000) -> DataFrame:
+    """Dishes of the latest snapshot without readable toppings, numbered and cut into batches for the crawler.
+
+    Each batch is also written as a folder of its own under the run's output.
+    """
+    responses = read_table(spark, base_dir, "menu_responses")
+    latest = responses.agg(F.max("snapshot_date")).first()[0]
+    dishes = dish_rows(parse_menus(responses.filter(F.col("snapshot_date") == F.lit(latest)))).select(
+        "restaurant_id", "dish_id").distinct()
+    landed = (with_json_text(read_table(spark, base_dir, "topping_responses"), "payload")
+              .groupBy("restaurant_id", "dish_id").agg(F.max(F.col("json_text").isNotNull()).alias("done")))
+    open_ = (dishes.join(landed, ["restaurant_id", "dish_id"], "left").filter(~F.coalesce("done", F.lit(False)))
+             .select("restaurant_id", "dish_id", F.when(F.col("done").isNull(), "missing").otherwise("failed").alias("reason")))
+    numbered = row_positions(open_, [F.col("restaurant_id"), F.col("dish_id")], "position").withColumn(
+        "position", F.col("position") - 1)
+    path = run_folder(spark, "topping_backlog")
+    (numbered.withColumn("batch", F.floor(F.col("position") / batch_size).cast("long"))
+     .write.partitionBy("batch").parquet(path))
+    return spark.read.schema("position long, restaurant_id long, dish_id long, reason string, batch long").parquet(path).select(
+        "position", "batch", "restaurant_id", "dish_id", "reason")

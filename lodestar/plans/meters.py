@@ -43,6 +43,24 @@ def voltage_histogram_by_meter(spark: SparkSession, base_dir: str) -> DataFrame:
     return equal_width_histogram(typed, "meter_id", "voltage", 10)
 
 
+def meter_daily_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy per meter and day, the minutes measured and the longest run of minutes without a measurement."""
+    readings = (meter_readings_typed(spark, base_dir).filter(F.col("reading_time").isNotNull())
+                .dropDuplicates(["meter_id", "reading_time"]))
+    parts = ["sub_metering_1", "sub_metering_2", "sub_metering_3"]
+    measured = F.col("global_active_power").isNotNull()
+    minute = F.hour("reading_time") * 60 + F.minute("reading_time")
+    days = readings.groupBy("meter_id", F.to_date("reading_time").alias("day")).agg(
+        (F.sum("global_active_power") / 60).alias("energy_kwh"),
+        (F.sum(F.when(F.coalesce(*parts).isNotNull(), sum(F.coalesce(F.col(c), F.lit(0.0)) for c in parts))) / 1000)
+        .alias("submetered_kwh"),
+        F.count_if(measured).alias("measured_minutes"),
+        F.sort_array(F.collect_set(F.when(measured, minute))).alias("_at"))  # 1,440 minutes at most
+    ends = F.concat(F.array(F.lit(-1)), F.col("_at"), F.array(F.lit(1440)))
+    gaps = F.zip_with(F.slice(ends, 2, F.size(ends) - 1), F.slice(ends, 1, F.size(ends) - 1), lambda b, a: b - a - 1)
+    return days.withColumn("longest_gap_minutes", F.array_max(gaps).cast("long")).drop("_at")
+
+
 _TYPED_SQL = """
 typed AS (
   SELECT meter_id, try_strptime(date || ' ' || time, '%d/%m/%Y %H:%M:%S') AS reading_time,
@@ -75,3 +93,16 @@ SELECT s.meter_id, CAST(b.bin AS INTEGER) AS bin, s.lo + b.bin * s.w AS lower, s
 FROM stats s CROSS JOIN range(0, 10) b(bin)
 LEFT JOIN binned x ON x.meter_id = s.meter_id AND x.bin = b.bin
 """
+
+METER_DAILY_ENERGY_SQL = "WITH " + _TYPED_SQL + """,
+r AS (SELECT DISTINCT ON (meter_id, reading_time) *, CAST(reading_time AS DATE) AS day FROM typed WHERE reading_time IS NOT NULL),
+minutes AS (SELECT meter_id, day, hour(reading_time) * 60 + minute(reading_time) AS m FROM r WHERE global_active_power IS NOT NULL
+      UNION SELECT meter_id, day, unnest([-1, 1440]) FROM r),
+g AS (SELECT meter_id, day, m - lag(m) OVER (PARTITION BY meter_id, day ORDER BY m) - 1 AS gap FROM minutes)
+SELECT meter_id, day, sum(global_active_power) / 60 AS energy_kwh,
+       sum(CASE WHEN coalesce(sub_metering_1, sub_metering_2, sub_metering_3) IS NOT NULL THEN coalesce(sub_metering_1, 0)
+           + coalesce(sub_metering_2, 0) + coalesce(sub_metering_3, 0) END) / 1000 AS submetered_kwh,
+       count(global_active_power) AS measured_minutes,
+       (SELECT max(gap) FROM g WHERE g.meter_id = r.meter_id AND g.day = r.day) AS longest_gap_minutes
+FROM r GROUP BY meter_id, day
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import (blank_to_null, packed_list, parse_amount, parse_price_range,
                                      split_from_right, whole_number_id)
 from lodestar.operators.cleaning import value_counts
+from lodestar.operators.graph import connected_components
 from lodestar.operators.schedule import coverage_features, open_hours, parse_periods, schedule_flags
 from lodestar.operators.warehouse import null_safe_on, number_rows, presence, upsert_dimension
-from lodestar.session import run_folder
+from lodestar.session import materialize, run_folder
 from lodestar.sources.files import write_table
 from lodestar.sources.tables import read_table
 
@@ -110,6 +111,28 @@ def area_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "area_id", "district", "area", "is_new")
 
 
+def brand_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brands of the delivery source, those entered twice under one URL merged into the smallest id.
+
+    The corrections, old id to kept id, are written as a table of their own.
+    """
+    stores = (read_table(spark, base_dir, "stores", ["restaurant_id", "brand_id", "brand_name", "brand_url"])
+              .filter(F.col("brand_id").isNotNull()))
+    brands = stores.select("brand_id", "brand_url").distinct()
+    first = brands.filter(F.col("brand_url").isNotNull()).groupBy("brand_url").agg(F.min("brand_id").alias("dst"))
+    same = brands.join(first, "brand_url").select(F.col("brand_id").alias("src"), "dst")
+    kept = materialize(connected_components(same, brands, "brand_id"), "brands")
+    write_table(kept.filter("brand_id != component").select(F.col("brand_id").alias("old_brand_id"),
+                                                            F.col("component").alias("kept_brand_id")),
+                run_folder(spark, "brand_corrections"))
+    row = F.struct("brand_id", "restaurant_id", "brand_name", "brand_url")
+    return (stores.join(kept, "brand_id").groupBy("component")
+            .agg(F.sort_array(F.collect_set("brand_id")).alias("merged_ids"), F.min(row).alias("_first"),
+                 F.count(F.lit(1)).alias("restaurants"))
+            .select(F.col("component").alias("brand_id"), "merged_ids", F.col("_first.brand_name").alias("brand_name"),
+                    F.col("_first.brand_url").alias("brand_url"), "restaurants"))
+
+
 def conform_restaurants(typed_listings: DataFrame, stores: DataFrame) -> DataFrame:
     """One fact row per restaurant present in both sources."""
     best = (typed_listings.groupBy("restaurant_id").agg(F.min_by(

@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.alignment import realign, zip_by_position
+from lodestar.operators.alignment import align_lines
 from lodestar.operators.encoding import batch_score, encode_udf, learn_wordpiece_vocab, logistic_predict_fn
 from lodestar.operators.features import md5_bucket
 from lodestar.operators.metrics import classification_report
@@ -200,19 +200,17 @@ def review_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
                             label.cast("int").alias("predicted_label"))
 
 
-def align_corrected_reviews(spark: SparkSession, base_dir: str, corrected: DataFrame) -> DataFrame:
-    """Aligns reviews (in review_id order) with a corrected copy (in ``line_no`` order) and repairs shifts.
+def corrected_review_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every non-empty review, in ``review_id`` order, beside its hand-corrected text.
 
-    ``corrected`` has columns ``line_no`` and ``text``. One row per position:
-    the review, the corrected text found there, the realigned corrected text,
-    whether the position was misaligned and whether it matches after repair.
+    The corrected copy is a plain list of lines of which some were lost, split or left
+    blank, so the line beside a review need not be its own; ``aligned`` is.
     """
-    original = _documents(spark, base_dir).select("review_id", F.col("review").alias("original"))
-    zipped = zip_by_position(original, corrected.select("line_no", F.col("text").alias("corrected")),
-                             [F.col("review_id")], [F.col("line_no")])
-    out = realign(zipped, "original", "corrected")
-    return out.select(F.col("pos").alias("position"), "review_id", "original", "corrected", "aligned",
-                      F.col("mis").alias("misaligned"), "matched")
+    reviews = (_documents(spark, base_dir).filter(F.trim(F.regexp_replace("review", r"\s+", " ")) != "")
+               .select("review_id", F.col("review").alias("text")))
+    lines = read_table(spark, base_dir, "reviews_corrected").select("line_no", F.col("review").alias("text"))
+    return (align_lines(reviews, lines, "review_id", "line_no")
+            .withColumnsRenamed({"text": "original", "beside": "corrected"}))
 
 
 _DOCS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import parse_date, parse_money, split_street_address, yes_flag
 from lodestar.operators.cleaning import fill_from_peers, keep_first_per_key, null_profile, value_counts
 from lodestar.session import run_folder
-from lodestar.sources.files import write_table
+from lodestar.sources.files import read_exact_text, write_exact_text, write_table
 from lodestar.sources.tables import read_table
 
 SALE_DATE_FORMAT = "MMMM d, yyyy"
@@ -54,6 +54,14 @@ def property_sales_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def property_sales_reload(spark: SparkSession, base_dir: str, rows_per_file: int = 20_000) -> DataFrame:
+    """The sales exported as delimited text shards and loaded back as one typed table, value for value."""
+    sales = read_table(spark, base_dir, "property_sales")
+    path = run_folder(spark, "property_sales_export")
+    write_exact_text(sales, path, rows_per_file)
+    return read_exact_text(spark, path, sales.schema)
+
+
 def address_donor_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sale without an address paired with every sale of the same parcel that has one."""
     sales = read_table(spark, base_dir, "property_sales", ["unique_id", "parcel_id", "property_address"])

@@ -30,7 +30,7 @@ STAGE_SCHEMA = T.StructType(GH_EVENTS.fields + [T.StructField("date", T.DateType
 def _process(spark: SparkSession, stage_dir: str, table_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = batch.withColumn("date", F.to_date("created_at")).withColumn("batch_id", F.lit(batch_id))
-        (staged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", F.col("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(stage_dir))
         # the touched days are bounded by the calendar span of one batch
         days = [r[0] for r in staged.select("date").distinct().collect()]
@@ -44,7 +44,7 @@ def _process(spark: SparkSession, stage_dir: str, table_dir: str):
 
 
 def run_incremental_daily_activity(spark: SparkSession, landing_dir: str, stage_dir: str, table_dir: str,
-                                   checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                                   checkpoint_dir: str, files_per_batch: int = 64) -> None:
     """Processes every file landed in ``landing_dir`` not yet committed in ``checkpoint_dir``, then stops.
 
     Uses ``trigger(availableNow=True)``, so scheduling the job (say hourly)
