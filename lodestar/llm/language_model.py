@@ -78,11 +78,11 @@ class Lexicon:
 def read_lexicon(vocabulary: DataFrame, texts_seen: int) -> Lexicon:
     """Totals, the most frequent words and the most frequent endings; all bounded in number."""
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
     named = top["word"].tolist()[:CLUSTERED]
     groups = (vocabulary.filter(~F.col("word").isin(named)).groupBy(F.right("word", F.lit(ENDING)).alias("ending"))
               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")))
-    common = groups.orderBy(F.desc("n"), "ending").limit(ENDINGS).toPandas()
+    common = groups.orderBy(F.desc("n"), "ending").limit(ENDINGS).toArrow().to_pandas()
     endings = {e: i for i, e in enumerate(common["ending"], 2)}
     first = 2 + len(endings)
     words = {w: i for i, w in enumerate(top["word"])}
@@ -109,7 +109,7 @@ def count_transitions(docs: DataFrame, text: str, lexicon: Lexicon) -> np.ndarra
                 yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n, pa.int64())], ["pair", "n"])
 
     counted = docs.select(text).mapInArrow(make, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    got = counted.toPandas()  # at most the square of the number of symbols
+    got = counted.toArrow().to_pandas()  # at most the square of the number of symbols
     out = np.zeros(size * size)
     out[got["pair"].to_numpy(np.int64)] = got["n"]
     return out.reshape(size, size)
