@@ -47,8 +47,9 @@ def cover_levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray
     centres = [np.zeros(min(1, len(x)), np.int64)]
     for radius in RADII:
         chosen = list(centres[-1])  # levels are nested
-        for start in range(0, len(x), 256):
-            some = np.arange(start, min(start + 256, len(x)))
+        rest = np.setdiff1d(np.arange(len(x)), chosen)  # centres cover themselves
+        for start in range(0, len(rest), 256):
+            some = rest[start:start + 256]
             open_ = some[(distance(x[some], x[chosen]) > radius).all(1)]
             apart, free = distance(x[open_], x[open_]) > radius, np.ones(len(open_), bool)
             for i in range(len(open_)):
@@ -57,11 +58,15 @@ def cover_levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray
                     free &= apart[i]
         centres.append(np.array(chosen))
     centres.append(np.arange(len(x)))
-    levels, under = [], None
+    levels = []
     parents = [np.zeros(len(centres[0]), np.int64)]
     for above, below in zip(centres, centres[1:]):
-        parents.append(np.concatenate([distance(x[below[i:i + 1024]], x[above]).argmin(1)
-                                       for i in range(0, len(below), 1024)]))
+        place = np.full(len(x), -1)
+        place[above] = np.arange(len(above))  # a centre of both levels is its own parent
+        parent = place[below]
+        for some in np.array_split(np.flatnonzero(parent < 0), len(below) // 1024 + 1):
+            parent[some] = distance(x[below[some]], x[above]).argmin(1) if len(some) else 0
+        parents.append(parent)
     under = np.arange(len(x))  # each point's ancestor, from the bottom up
     for level in range(len(centres) - 1, -1, -1):
         radius = np.zeros(len(centres[level]))
