@@ -23,7 +23,7 @@ from lodestar.session import materialize, table_path
 MIN_COSINE = 0.9
 CENTRES, BLOCK = 16, 4096
 RADII = (1.0, 0.5, 0.25)
-SLACK = 1e-6  # keeps rounding in distances from pruning a pair that the exact check should see
+SLACK = 1e-3  # keeps rounding of single-precision distances from pruning a pair that the exact check should see
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -44,6 +44,7 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 def cover_levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per level (centres, each one's parent in the level above, covering radius); the last level holds all points."""
+    exact, x = x, x.astype(np.float32)
     centres = [np.zeros(min(1, len(x)), np.int64)]
     for radius in RADII:
         chosen = list(centres[-1])  # levels are nested
@@ -70,7 +71,7 @@ def cover_levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray
     under = np.arange(len(x))  # each point's ancestor, from the bottom up
     for level in range(len(centres) - 1, -1, -1):
         radius = np.zeros(len(centres[level]))
-        away = np.linalg.norm(x - x[centres[level][under]], axis=1)
+        away = np.linalg.norm(exact - exact[centres[level][under]], axis=1)
         np.maximum.at(radius, under, away)
         levels.append((centres[level], parents[level], radius))
         under = parents[level][under]
@@ -82,6 +83,7 @@ def close_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray
     reach = np.sqrt(2 - 2 * cosine) + SLACK
     a = b = np.zeros(1, np.int64)
     tree_x, tree_y = cover_levels(x), cover_levels(y)
+    x_short, y_short = x.astype(np.float32), y.astype(np.float32)
     for level, ((cx, px, rx), (cy, py, ry)) in enumerate(zip(tree_x, tree_y)):
         if level:  # replace each pair of nodes by the pairs of their children
             alive = np.zeros((len(tree_x[level - 1][0]), len(tree_y[level - 1][0])), bool)
@@ -91,7 +93,7 @@ def close_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarray
             alive, rows, columns = np.ones((1, 1), bool), np.arange(len(cx)), np.arange(len(cy))
         parts = []
         for some in np.array_split(rows, len(rows) // 512 + 1):
-            near = distance(x[cx[some]], y[cy[columns]]) <= reach + rx[some][:, None] + ry[columns][None, :]
+            near = distance(x_short[cx[some]], y_short[cy[columns]]) <= reach + rx[some][:, None] + ry[columns][None, :]
             i, j = np.nonzero(near & alive[px[some]][:, py[columns]])
             parts.append((some[i], columns[j]))
         a, b = (np.concatenate(p) for p in zip(*parts))
