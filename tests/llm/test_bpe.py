@@ -14,7 +14,7 @@ TEXTS = [None, "", " ", "a", "Hello, world's  end\n\n  x", "\t\ta \x1c b\x85 c
          "x y    z", "​‍ zero\x00null"]
 
 
-def test_matches_the_reference_library_and_decodes_exactly(spark):
+def test_matches_tiktoken_and_decodes_exactly(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS * 2)]
