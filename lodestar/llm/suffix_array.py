@@ -16,6 +16,7 @@ which then merge what they found by the strings themselves.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -35,36 +36,48 @@ def words_at(text: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(text), f"{order}u8", np.concatenate([text, np.zeros(8, np.uint8)]), strides=(1,)).astype(np.uint64)
 
 
-def anchors(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For the string starting at each position, the smallest hash of its ``GRAM``-byte grams."""
-    if len(text) < length:
-        return np.zeros(0, np.uint64)
-    word, grams, width = words_at(text), len(text) - GRAM + 1, length - GRAM + 1
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each position on."""
+    word, grams = words_at(text), max(len(text) - GRAM + 1, 0)
     low = word[:grams] * _MIX[0]
     for j in range(1, GRAM // 8):
         low ^= low >> np.uint64(29)
         low += word[8 * j:8 * j + grams]
         low *= _MIX[j]
     low ^= low >> np.uint64(32)
-    size = 1
-    while size * 2 <= width:
-        low = np.minimum(low[:-size], low[size:])
+    return low
+
+
+def anchors(grams: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` hashes in a row."""
+    size, strings = 1, max(len(grams) - width + 1, 0)
+    while size * 2 <= width and strings:
+        grams = np.minimum(grams[:-size], grams[size:])
         size *= 2
-    strings = len(text) - length + 1
-    return np.minimum(low[:strings], low[width - size:width - size + strings])
+    return np.minimum(grams[:strings], grams[width - size:width - size + strings])
 
 
-def anchor_runs(raw: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(document, first start, number of starts, anchor) of every run of strings with one anchor."""
+def anchor_runs(raw: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Every run of strings with one anchor: document, first start, number of starts, anchor, and how often its gram stands there."""
     sizes = np.array([len(t) for t in raw], np.int64)
     first = np.cumsum(sizes) - sizes
-    low = anchors(np.frombuffer(b"".join(raw), np.uint8), length)
-    count = np.maximum(sizes - length + 1, 0)  # strings of each document
-    doc = np.repeat(np.arange(len(raw)), count)
-    start = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-    low = low[first[doc] + start]
-    new = np.flatnonzero((start == 0) | (low != np.roll(low, 1)))
-    return doc[new], start[new], np.diff(new, append=len(doc)), low[new]
+    width = length - GRAM + 1
+    grams = gram_hashes(np.frombuffer(b"".join(raw), np.uint8))
+    low = anchors(grams, width)
+    strings = np.maximum(sizes - length + 1, 0)  # of each document
+    edges = np.concatenate([first, first + strings, np.flatnonzero(low[1:] != low[:-1]) + 1])
+    new = np.unique(edges[edges < len(low)])
+    count = np.diff(new, append=len(low))
+    doc = np.searchsorted(first, new, "right") - 1
+    start = new - first[doc]
+    real = start < strings[doc]  # the rest would cross into the next document
+    new, doc, start, count = new[real], doc[real], start[real], count[real]
+    anchor = low[new]
+    inside = count + width - 1  # grams of each run; their last 16 bits suffice, as a chance match only adds a suspect
+    ends = np.cumsum(inside)
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(new - (ends - inside), inside)
+    same = np.flatnonzero(grams.astype(np.uint16)[at] == np.repeat(anchor.astype(np.uint16), inside))
+    return doc, start, count, anchor, np.searchsorted(same, ends) - np.searchsorted(same, ends - inside)
 
 
 def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -101,14 +114,16 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
-    """What to remove from the pieces of one shard, which come with the place where each first occurs.
+    """What to remove from the pieces of one shard, each the first of its content.
 
-    Gives per piece one row for the place itself (``upto`` zero), rows for the ranges
-    of starts found earlier in this shard, and for pieces of a common anchor a row with
-    the digest of each other string, which may still be found in another shard.
+    Gives the ranges of strings found earlier in this shard, as bytes (since, upto) of
+    their documents, and for pieces of a common anchor a row with the digest of each
+    other string, which may still be found in another shard.
     """
     group = group.sort_by([(c, "ascending") for c in ("no_id", "id", "row", "start")])
-    raw, common = group["piece"].to_pylist(), group["common"].to_numpy()
+    place = np.stack([group["row"].to_numpy(), group["start"].to_numpy()])  # rows alike send the same pieces
+    group = group.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(0))))
+    raw, common, start = group["piece"].to_pylist(), group["common"].to_numpy(), group["start"].to_numpy().astype(np.int64)
     sizes = np.array([len(p) for p in raw])
     count = sizes - length + 1
     piece = np.repeat(np.arange(len(raw)), count)
@@ -117,18 +132,17 @@ def repeats_in_shard(group: pa.Table, length: int) -> pa.Table:
     at = np.repeat(np.cumsum(sizes) - sizes, count) + offset
     _, first, same = np.unique(equal_strings(text, at, length), return_index=True, return_inverse=True)
     again = first[same] != np.arange(len(at))
-    edge = again & ~(np.roll(again, 1) & (offset > 0))
-    begin = np.flatnonzero(edge)
+    begin = np.flatnonzero(again & ~(np.roll(again, 1) & (offset > 0)))
     end = np.flatnonzero(again & ~(np.roll(again, -1) & (offset + 1 < count[piece])))
     open_ = np.flatnonzero(~again & common[piece])
     body = text.tobytes()
     digests = [hashlib.blake2b(body[i:i + length], digest_size=16).digest() for i in at[open_].tolist()]
-    rows = np.concatenate([np.arange(len(raw)), piece[begin], piece[open_]])
-    upto = np.concatenate([np.zeros(len(raw), np.int64), offset[end] + 1, offset[open_] + 1])
-    since = np.concatenate([np.zeros(len(raw), np.int64), offset[begin], offset[open_]])
-    out = group.select(["content", "no_id", "id", "row", "start"]).take(pa.array(rows))
-    return (out.append_column("since", pa.array(since)).append_column("upto", pa.array(upto))
-            .append_column("string", pa.array([None] * (len(rows) - len(digests)) + digests, pa.binary())))
+    rows = np.concatenate([piece[begin], piece[open_]])
+    since = start[rows] + np.concatenate([offset[begin], offset[open_]])
+    upto = start[rows] + np.concatenate([offset[end], offset[open_]]) + length
+    return (group.select(["no_id", "id", "row"]).take(pa.array(rows))
+            .append_column("since", pa.array(since)).append_column("upto", pa.array(upto))
+            .append_column("string", pa.array([None] * len(begin) + digests, pa.binary())))
 
 
 def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
@@ -137,72 +151,81 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     Of equal strings the one with the smallest key, then the smallest start, stays;
     rows without a key come last, and rows alike in key and text are one document.
     Null texts count as empty. Other columns pass through.
+
+    Texts are shuffled once, compressed, and every later step reads that shuffle.
+    Equal pieces are told by digest, so only the first of each travels to a shard, and
+    only if its anchor also stands in another piece.
     """
-    spark = df.sparkSession
-    rows = df.withColumn("_row", F.xxhash64(F.col(key), F.col(text)))
+    extra = {f"_extra{i}": c for i, c in enumerate(df.columns) if c not in (key, text, "kept_bytes", "removed")}
+    rows = df.select(F.xxhash64(F.col(key), F.col(text)).alias("_row"), F.col(key).alias("_id"), F.col(text).alias("_text"),
+                     *(F.col(c).alias(name) for name, c in extra.items()))
 
     def runs(batch: pa.RecordBatch) -> dict[str, object]:
-        doc, start, count, anchor = anchor_runs(texts.utf8(batch.column(text)), length)
+        doc, start, count, anchor, times = anchor_runs(texts.utf8(batch.column("_text")), length)
         offsets = pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)), pa.int32())
         return {c: pa.ListArray.from_arrays(offsets, pa.array(v)) for c, v in
-                (("anchor", anchor.view(np.int64)), ("start", start.astype(np.int32)), ("count", count.astype(np.int32)))}
-
-    found = texts.map_batches(rows.select("_row", text), runs, "anchor array<long>, start array<int>, count array<int>", ["_row"])
-    each = found.select("_row", F.explode(F.arrays_zip("anchor", "start", "count")).alias("_r")).select("_row", "_r.*")
-    # one gram is the anchor of that many strings at most; in a longer run it occurs again
-    times = F.when(F.col("count") > length - GRAM + 1, 2).otherwise(1)
-    often = materialize(each.groupBy("anchor").agg(F.sum(times).alias("times")).filter("times > 1"), "repeats")
-    suspects = materialize(each.join(often, "anchor").groupBy("_row").agg(
-        F.collect_set(F.struct("start", "count", "anchor", "times")).alias("runs")), "repeats")
-    total = suspects.agg(F.coalesce(F.sum(F.size("runs")), F.lit(0))).first()[0]
-    shards = int(total) // SHARD_PIECES + 1
+                (("anchor", anchor.view(np.int64)), ("start", start.astype(np.int32)), ("count", count.astype(np.int32)),
+                 ("stands", times.astype(np.int32)))}
 
-    def pieces(batch: pa.RecordBatch) -> dict[str, object]:
+    found = texts.map_batches(rows.select("_row", "_text"), runs,
+                              "anchor array<long>, start array<int>, count array<int>, stands array<int>", ["_row"])
+    each = found.select("_row", F.explode(F.arrays_zip("anchor", "start", "count", "stands")).alias("_r")).select("_row", "_r.*")
+    often = materialize(each.groupBy("anchor").agg(F.sum("stands").alias("times")).filter("times > 1"), "repeats")
+    shards = int(often.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]) // SHARD_PIECES + 1
+    suspects = each.join(often, "anchor").groupBy("_row").agg(
+        F.collect_set(F.struct("start", "count", "anchor", "times")).alias("_runs"))
+
+    def pack(batch: pa.RecordBatch) -> dict[str, object]:
+        return {"_packed": [None if t is None else zlib.compress(t, 1) for t in batch.column("_text").cast(pa.binary()).to_pylist()]}
+
+    packed = texts.map_batches(rows, pack, "_packed binary", ["_row", "_id", *extra])
+
+    def digests(batch: pa.RecordBatch) -> dict[str, object]:
         out = []
-        for raw, found_runs in zip(texts.utf8(batch.column("_text")), batch.column("runs").to_pylist()):
-            mine = []
-            for r in found_runs:
-                piece = raw[r["start"]:r["start"] + r["count"] + length - 1]
-                mine.append({"start": r["start"], "count": r["count"], "anchor": r["anchor"], "times": r["times"], "piece": piece,
-                             "content": hashlib.blake2b(piece, digest_size=16).digest()})
-            out.append(mine)
-        return {"pieces": out}
-
-    source = rows.select("_row", F.col(key).cast("long").alias("_id") if dict(df.dtypes)[key] != "string" else
-                         F.col(key).alias("_id"), F.col(text).alias("_text"))
-    cut = texts.map_batches(source.join(suspects, "_row"), pieces,
-                            "pieces array<struct<start:int,count:int,anchor:long,times:long,piece:binary,content:binary>>",
-                            ["_row", "_id"], 200)
+        for raw, mine in zip(unpack(batch), batch.column("_runs").to_pylist()):
+            out.append([r | {"content": hashlib.blake2b(raw[r["start"]:r["start"] + r["count"] + length - 1],
+                                                        digest_size=16).digest()} for r in mine])
+        return {"runs": out}
+
+    run = "start:int,count:int,anchor:long,times:long"
+    told = texts.map_batches(packed.join(suspects, "_row"), digests, f"runs array<struct<{run},content:binary>>", ["_row", "_id"], 200)
+    once = (told.select(F.col("_id").isNull().alias("no_id"), F.col("_id").alias("id"), F.col("_row").alias("row"),
+                        F.explode("runs").alias("_r")).select("no_id", "id", "row", "_r.*")
+            .groupBy("content").agg(F.min(F.struct("no_id", "id", "row", "start", "count", "anchor", "times")).alias("_f"),
+                                    F.count(F.lit(1)).alias("copies"))
+            .select("_f.*", "copies", (F.col("_f.times") > F.col("copies")).alias("shared")))
+    wanted = once.filter("shared").groupBy(F.col("row").alias("_row")).agg(
+        F.collect_list(F.struct("start", "count", "anchor", "times")).alias("_runs"))
+
+    def pieces(batch: pa.RecordBatch) -> dict[str, object]:
+        return {"pieces": [[r | {"piece": raw[r["start"]:r["start"] + r["count"] + length - 1]} for r in mine]
+                           for raw, mine in zip(unpack(batch), batch.column("_runs").to_pylist())]}
+
+    cut = texts.map_batches(packed.join(wanted, "_row"), pieces,
+                            f"pieces array<struct<{run},piece:binary>>", ["_row", "_id"], 200)
     cut = cut.select(F.col("_id").isNull().alias("no_id"), F.col("_id").alias("id"), F.col("_row").alias("row"),
-                     F.explode("pieces").alias("_p")).select("no_id", "id", "row", "_p.*")
-    once = (cut.groupBy("content").agg(F.min(F.struct("no_id", "id", "row", "start", "anchor", "times", "piece")).alias("_f"))
-            .select("content", "_f.*").withColumn("common", F.col("times") > COMMON))
-    salt = F.when(F.col("common"), F.pmod(F.xxhash64("content"), F.ceil(F.col("times") / COMMON))).otherwise(0)
-    placed = once.withColumn("shard", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)))
-    id_type = dict(once.dtypes)["id"]
-    marks = placed.groupBy("shard").applyInArrow(
-        lambda group: repeats_in_shard(group, length),
-        f"content binary, no_id boolean, id {id_type}, row long, start int, since long, upto long, string binary")
+                     F.explode("pieces").alias("_p")).select("no_id", "id", "row", "_p.*").withColumn("common", F.col("times") > COMMON)
+    salt = F.when(F.col("common"), F.pmod(F.xxhash64("row", "start"), F.ceil(F.col("times") / COMMON))).otherwise(0)
+    marks = (cut.select("no_id", "id", "row", "start", "piece", "common", F.pmod(F.xxhash64("anchor", salt), F.lit(shards)).alias("shard"))
+             .groupBy("shard").applyInArrow(lambda group: repeats_in_shard(group, length),
+                                            f"no_id boolean, id {dict(cut.dtypes)['id']}, row long, since long, upto long, string binary"))
     # a string is left once in each shard, so these groups hold at most one row per shard
-    earliest = Window.partitionBy(F.coalesce("string", F.concat("content", F.col("since").cast("string").cast("binary")))).orderBy(
-        "no_id", "id", "row", "start", "since")
+    earliest = Window.partitionBy(F.coalesce("string", F.concat_ws(" ", "row", "since").cast("binary"))).orderBy(
+        "no_id", "id", "row", "since")
     marks = marks.withColumn("_n", F.row_number().over(earliest)).filter("string IS NULL OR _n > 1")
-    result = marks.groupBy("content").agg(
-        F.max(F.when(F.col("upto") == 0, F.struct("row", "start"))).alias("_first"),
-        F.collect_list(F.when(F.col("upto") > 0, F.struct("since", "upto"))).alias("_cut"))
-    spans = cut.select("content", "row", "start", "count").join(result, "content").select("row", F.when(
-        (F.col("row") == F.col("_first.row")) & (F.col("start") == F.col("_first.start")),
-        F.transform("_cut", lambda c: F.struct((c["since"] + F.col("start")).alias("since"),
-                                               (c["upto"] + F.col("start") + length - 1).alias("upto"))))
-        .otherwise(F.array(F.struct(F.col("start").cast("long").alias("since"),
-                                    (F.col("start") + F.col("count") + length - 1).cast("long").alias("upto")))).alias("_s"))
-    spans = spans.groupBy("row").agg(F.flatten(F.collect_list("_s")).alias("_spans"))
+    # the filter drops nothing: both uses of ``once`` then need the same columns and share one shuffle
+    notes = (once.filter("copies > 0").select("row", F.col("start").cast("long").alias("since"), F.lit(None).cast("long").alias("upto"))
+             .unionByName(marks.select("row", "since", "upto")).groupBy(F.col("row").alias("_row")).agg(
+                 F.collect_list(F.when(F.col("upto").isNull(), F.col("since"))).alias("_first"),
+                 F.collect_list(F.when(F.col("upto").isNotNull(), F.struct("since", "upto"))).alias("_cut")))
 
     def take_out(batch: pa.RecordBatch) -> dict[str, object]:
-        kept, removed = [], []
-        for raw, found_spans in zip(texts.utf8(batch.column("_text")), batch.column("_spans").to_pylist()):
+        whole, kept, removed = unpack(batch), [], []
+        for raw, mine, first, spans in zip(whole, *(batch.column(c).to_pylist() for c in ("_runs", "_first", "_cut"))):
+            stays = set(first or ())
+            gone = [(r["start"], r["start"] + r["count"] + length - 1) for r in mine or () if r["start"] not in stays]
             merged: list[list[int]] = []
-            for since, upto in sorted((s["since"], s["upto"]) for s in found_spans or ()):
+            for since, upto in sorted(gone + [(s["since"], s["upto"]) for s in spans or ()]):
                 if merged and since <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], upto)
                 else:
@@ -210,13 +233,18 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
             ends = [0, *(x for span in merged for x in span), len(raw)]
             kept.append(b"".join(raw[a:b] for a, b in zip(ends[::2], ends[1::2])))
             removed.append([{"since": a, "upto": b} for a, b in merged])
-        return {"kept_bytes": kept, "removed": removed}
+        given = [None if p is None else t.decode() for p, t in zip(batch.column("_packed").to_pylist(), whole)]
+        return {"_text": given, "kept_bytes": kept, "removed": removed}
+
+    done = texts.map_batches(packed.join(suspects, "_row", "left").join(notes, "_row", "left"), take_out,
+                             "_text string, kept_bytes binary, removed array<struct<since:long,upto:long>>", ["_id", *extra])
+    return done.select(F.col("_id").alias(key), F.col("_text").alias(text), *(F.col(name).alias(c) for name, c in extra.items()),
+                       "kept_bytes", "removed")
+
 
-    others = [c for c in df.columns if c not in (key, text, "kept_bytes", "removed", "_row", "_id", "_text")]
-    whole = source if not others else rows.select("_row", F.col(key).alias("_id"), F.col(text).alias("_text"), *others)
-    done = texts.map_batches(whole.join(spans, whole["_row"] == spans["row"], "left"), take_out,
-                             "kept_bytes binary, removed array<struct<since:long,upto:long>>", ["_id", "_text", *others])
-    return done.select(F.col("_id").alias(key), F.col("_text").alias(text), *others, "kept_bytes", "removed")
+def unpack(batch: pa.RecordBatch) -> list[bytes]:
+    """The texts of a batch, null as empty."""
+    return [b"" if p is None else zlib.decompress(p) for p in batch.column("_packed").to_pylist()]
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

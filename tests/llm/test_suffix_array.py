@@ -37,7 +37,8 @@ def make_rows(seed):
     words = ["ab", "the", "né", "of", "xyz", "q\x00", "tion", "日本"]
     text = lambda n: " ".join(rng.choice(words) + str(rng.randrange(9)) for _ in range(n))
     passages = [text(30) for _ in range(4)]
-    rows = [(1, None), (2, ""), (3, "short"), (4, "a" * 400), (5, "a" * 99), (6, "ha " * 120), (None, passages[0])]
+    rows = [(1, None), (2, ""), (3, "short"), (4, "a" * 400), (5, "a" * 99), (6, "ha " * 120), (7, ("twenty letters, say: " * 7)[:130]),
+            (None, passages[0])]
     for i in range(10, 60):
         rows.append((i * 7 % 101 + 10, text(rng.randrange(40)) + rng.choice(passages)[rng.randrange(30):] + text(rng.randrange(40))))
     rows += [(500, rows[10][1]), (500, rows[10][1]), (501, rows[10][1][:-1] + "!")]
