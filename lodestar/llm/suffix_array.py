@@ -167,8 +167,9 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 (("anchor", anchor.view(np.int64)), ("start", start.astype(np.int32)), ("count", count.astype(np.int32)),
                  ("stands", times.astype(np.int32)))}
 
+    # few rows at a time, so that the arrays stay in the processor's cache
     found = texts.map_batches(rows.select("_row", "_text"), runs,
-                              "anchor array<long>, start array<int>, count array<int>, stands array<int>", ["_row"])
+                              "anchor array<long>, start array<int>, count array<int>, stands array<int>", ["_row"], 50)
     each = found.select("_row", F.explode(F.arrays_zip("anchor", "start", "count", "stands")).alias("_r")).select("_row", "_r.*")
     often = materialize(each.groupBy("anchor").agg(F.sum("stands").alias("times")).filter("times > 1"), "repeats")
     shards = int(often.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]) // SHARD_PIECES + 1
