@@ -182,11 +182,13 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     packed = texts.map_batches(rows, pack, "_packed binary", ["_row", "_id", *extra])
 
     def digests(batch: pa.RecordBatch) -> dict[str, object]:
-        out = []
-        for raw, mine in zip(unpack(batch), batch.column("_runs").to_pylist()):
-            out.append([r | {"content": hashlib.blake2b(raw[r["start"]:r["start"] + r["count"] + length - 1],
-                                                        digest_size=16).digest()} for r in mine])
-        return {"runs": out}
+        runs = batch.column("_runs")
+        content = [hashlib.blake2b(raw[since:upto], digest_size=16).digest()
+                   for raw, mine in zip(unpack(batch), ranges(runs, length)) for since, upto in mine]
+        told = pa.StructArray.from_arrays([*runs.flatten().flatten(), pa.array(content, pa.binary())],
+                                          ["start", "count", "anchor", "times", "content"])
+        offsets = np.concatenate([[0], np.cumsum(runs.value_lengths().to_numpy(zero_copy_only=False))])
+        return {"runs": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), told)}
 
     run = "start:int,count:int,anchor:long,times:long"
     told = texts.map_batches(packed.join(suspects, "_row"), digests, f"runs array<struct<{run},content:binary>>", ["_row", "_id"], 200)
@@ -222,9 +224,10 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
 
     def take_out(batch: pa.RecordBatch) -> dict[str, object]:
         whole, kept, removed = unpack(batch), [], []
-        for raw, mine, first, spans in zip(whole, *(batch.column(c).to_pylist() for c in ("_runs", "_first", "_cut"))):
+        for raw, mine, first, spans in zip(whole, ranges(batch.column("_runs"), length), batch.column("_first").to_pylist(),
+                                          batch.column("_cut").to_pylist()):
             stays = set(first or ())
-            gone = [(r["start"], r["start"] + r["count"] + length - 1) for r in mine or () if r["start"] not in stays]
+            gone = [span for span in mine if span[0] not in stays]
             merged: list[list[int]] = []
             for since, upto in sorted(gone + [(s["since"], s["upto"]) for s in spans or ()]):
                 if merged and since <= merged[-1][1]:
@@ -243,6 +246,14 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                        "kept_bytes", "removed")
 
 
+def ranges(runs: pa.ListArray, length: int) -> list[list[tuple[int, int]]]:
+    """The bytes (since, upto) that each run of a row covers; a null list has none."""
+    start, count = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten()[:2])
+    spans = list(zip(start.tolist(), (start + count + length - 1).tolist()))
+    ends = np.cumsum(runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return [spans[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def unpack(batch: pa.RecordBatch) -> list[bytes]:
     """The texts of a batch, null as empty."""
     return [b"" if p is None else zlib.decompress(p) for p in batch.column("_packed").to_pylist()]
