@@ -68,8 +68,9 @@ SPELLINGS = [
     (r"\bsharealike\b", "sa"), (r"\bgnu gpl\b", "gnu general public license"), (r"\blicensed under the\b", "licensed under"),
     (r"\bcopyright owner\b", "copyright holder"), (r"\bsub license\b", "sublicense"), (r"\bnon infringement\b", "noninfringement"),
 ]
-#: Every known text holds one of these in any spelling, so texts and lines without them need no digest.
-MARKS = ("licen", "rights", "permission", "redistribution")
+#: Every known text holds one of these in any spelling ("under" stays whatever verb stands before it), so texts and lines
+#: without them need no digest.
+MARKS = ("licen", "under", "rights", "permission", "redistribution")
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|©|\(c\))[^\n]*\d{4}[^\n]*$"
 
 

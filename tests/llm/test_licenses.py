@@ -13,3 +13,22 @@ def test_spellings_copyright_lines_and_odd_texts(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []),
                    6: ("GPL-3.0", ["GPL-3.0"]), 7: ("Apache-2.0", ["Apache-2.0", "proprietary"]),
                    None: ("proprietary", ["proprietary"])}
+
+
+def test_every_spelling_of_every_notice(spark):
+    swaps = [("Licensed under", [f"{verb} under" for verb in ("Released", "Distributed", "Available", "Published")]),
+             ("Released under", [f"{verb} under" for verb in ("Licensed", "Distributed", "Available", "Published")]),
+             ("License", ["Licence"]), (", version ", [" v", " "]), ("GNU General Public License", ["GNU GPL"]),
+             ("CC BY", ["Creative Commons Attribution"]), ("-NC", ["-NonCommercial"]), ("-SA", ["-ShareAlike"])]
+    rows = []
+    for name, text in licenses.KNOWN:
+        if len(text) < 100:
+            forms = {text}
+            for old, new in swaps:
+                forms |= {form.replace(old, other) for form in forms for other in new}
+            rows += [(form, name) for form in sorted(forms)]
+    df = spark.createDataFrame(rows, "doc_id string, name string")
+    known = spark.createDataFrame(licenses.KNOWN, "license string, text string")
+    got = {r[0]: (r[1], r[2]) for r in licenses.license_scan(df, known, "doc_id").collect()}
+    assert "Released under the GNU GPL v3." in got
+    assert got == {form: (name, [name]) for form, name in rows}
