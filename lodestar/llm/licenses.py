@@ -2,12 +2,14 @@
 
 A text and every line of it are brought to one canonical form, so that case,
 punctuation, line breaks, copyright lines and equivalent spellings don't matter,
-and their digests are joined to those of known licences and notices.
+and their digests are joined to those of known licences and notices. The long
+licences are kept as published in ``license_texts``, one file per identifier.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,7 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
 EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: (identifier, text) of known licences and of the one-line notices that stand for them.
+#: (identifier, text) of short licences and of the one-line notices that stand for them.
 KNOWN = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -66,21 +68,46 @@ SPELLINGS = [
     (r"\bthis (work|project|software|text) is licensed\b", "licensed"), (r"\bversion (?=\d)|\bv(?=\d)", ""),
     (r"\b(\d+) 0\b", "$1"), (r"\bcreative commons attribution\b", "cc by"), (r"\bnoncommercial\b", "nc"),
     (r"\bsharealike\b", "sa"), (r"\bgnu gpl\b", "gnu general public license"), (r"\blicensed under the\b", "licensed under"),
+    (r"\bhttps\b", "http"), (r"\b[123] (?=redistributions of|redistributions in|neither the name)", ""),
+    (r"\bneither the name of .{1,100}? nor the names of its\b", "neither the name of the copyright holder nor the names of its"),
     (r"\bcopyright owner\b", "copyright holder"), (r"\bsub license\b", "sublicense"), (r"\bnon infringement\b", "noninfringement"),
 ]
 #: Every known text holds one of these in any spelling ("under" stays whatever verb stands before it), so texts and lines
 #: without them need no digest.
 MARKS = ("licen", "under", "rights", "permission", "redistribution")
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(copyright|©|\(c\))[^\n]*\d{4}[^\n]*$"
+#: Where a copyright line goes on after its holder with terms that count.
+TERMS = (r"\ball rights reserved\b|\b(?:this \w+ is )?(?:licen[sc]ed|released|distributed|available|published) under\b"
+         r"|\bpermission (?:is hereby|to use)\b|\bredistribution and use\b")
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\n]*(?:copyright *(?:\(c\)|©)"
+                  r"|(?:copyright|©|\(c\))[^\n]*?(?:\d{4}|[\[<{](?:yyyy|year)[\]>}]))"
+                  rf"[^\n]*?(?={TERMS}|$)")
+#: Titles and reserved rights ahead of a short licence's first words, in canonical form.
+HEADING = (r"^(?:(?:(?:the )?(?:(?:mit|expat|isc|(?:new |revised |modified |simplified )?bsd|bsd [23] clause|[23] clause bsd)"
+           r"(?: new or revised| new| revised| modified| simplified)?) license(?: mit| expat| isc)?|all rights reserved) )+"
+           r"(?=permission (?:is hereby|to use)|redistribution and use)")
+TERMS_END = "END OF TERMS AND CONDITIONS"  # what follows is advice on applying the licence, often left out
 
 
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, equivalent spellings made one, words apart by one space."""
+    """Lower case without copyright claims, licence titles and punctuation, equivalent spellings made one, words apart by
+    one space."""
     out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for pattern, replacement in SPELLINGS:
         out = F.regexp_replace(out, pattern, replacement)
-    return F.trim(F.regexp_replace(out, " +", " "))
+    return F.regexp_replace(F.trim(F.regexp_replace(out, " +", " ")), HEADING, "")
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """(identifier, text) of every known licence and notice; long licences also without the advice after their terms."""
+    out = list(KNOWN)
+    for file in sorted(files("lodestar.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        out.append((name, text))
+        if TERMS_END in text:
+            out.append((name, text[:text.index(TERMS_END)] + TERMS_END))
+            out.append((name, text[:text.index(TERMS_END)]))
+    return out
 
 
 def may_match(text: Column, marks: tuple[str, ...]) -> Column:
@@ -114,4 +141,5 @@ def license_scan(df: DataFrame, known: DataFrame, text: str = "text", key: str =
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences of every document."""
-    return license_scan(texts.documents(spark, base_dir), spark.createDataFrame(KNOWN, "license string, text string"))
+    return license_scan(texts.documents(spark, base_dir),
+                        spark.createDataFrame(known_licenses(), "license string, text string"))

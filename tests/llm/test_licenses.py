@@ -32,3 +32,28 @@ def test_every_spelling_of_every_notice(spark):
     got = {r[0]: (r[1], r[2]) for r in licenses.license_scan(df, known, "doc_id").collect()}
     assert "Released under the GNU GPL v3." in got
     assert got == {form: (name, [name]) for form, name in rows}
+
+
+def test_files_as_published(spark):
+    body = {name: text for name, text in reversed(licenses.KNOWN) if len(text) > 100}
+    long = {name: text for name, text in licenses.known_licenses() if name not in dict(licenses.KNOWN)}
+    apache = next(text for name, text in licenses.known_licenses() if name == "Apache-2.0" and len(text) > 1000)
+    claim = "Copyright (c) 2031, Some One"  # made-up holder
+    rows = [("mit", f"MIT License\n\n{claim}\n\n{body['MIT']}\n", "MIT", []),
+            ("mit2", f"The MIT License (MIT)\n{claim}\n{body['MIT']}", "MIT", []),
+            ("isc", f"ISC License\n\n{claim}\n\n{body['ISC']}", "ISC", []),
+            ("bsd2", f"BSD 2-Clause License\n\n{claim}\n\n{body['BSD-2-Clause']}", "BSD-2-Clause", []),
+            ("bsd3", f"BSD 3-Clause License\n\n{claim}\nAll rights reserved.\n\n{body['BSD-3-Clause']}", "BSD-3-Clause",
+             ["proprietary"]),
+            ("bsd", f"{claim}. All rights reserved.\n\n" + body["BSD-3-Clause"].replace("the copyright holder nor", "Some One nor"),
+             "BSD-3-Clause", ["proprietary"]),
+            ("undated", f"Copyright (c) Some One.\nAll rights reserved.\n\n{body['BSD-2-Clause']}", "BSD-2-Clause", ["proprietary"]),
+            ("line", f"Some text.\n{claim}. All rights reserved.", None, ["proprietary"]),
+            ("apache", apache.replace("Copyright [yyyy] [name of copyright owner]", claim), "Apache-2.0", []),
+            ("terms", apache[:apache.index("APPENDIX")], "Apache-2.0", [])]
+    rows += [(name, text, name, ["proprietary"] if name == "MPL-1.1" else []) for name, text in long.items()]  # in its exhibit
+    assert {"LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(long)
+    df = spark.createDataFrame([r[:2] for r in rows], "doc_id string, text string")
+    known = spark.createDataFrame(licenses.known_licenses(), "license string, text string")
+    got = {r[0]: (r[1], r[2]) for r in licenses.license_scan(df, known).collect()}
+    assert got == {key: (license, notices) for key, _, license, notices in rows}
