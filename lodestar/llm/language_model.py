@@ -1,21 +1,26 @@
 """Text scores from a class-based bigram model (Brown classes by exchange clustering).
 
 A token's probability is that of its class after the previous token's class, times
-that of the word within its class. Word counts cover the whole training corpus. The
-most frequent words are clustered one by one; every other word belongs to the group
-of words with its ending, and groups are clustered like words, so each word has a
-class that tasks can tell without a lookup in the full vocabulary.
-
-Scoring works the same way: tasks hold the ``FREQUENT`` most frequent words. A text's
-other words are first taken as unseen, and a join with the full vocabulary then
-corrects the sums for those that were seen.
+that of the word within its class. Word counts cover the whole training corpus, and
+every word has a class learned from its own neighbours.
+
+Clustering starts from the most frequent words, exchanged one by one, and from groups
+of the other words by their ending. Sweeps over the whole vocabulary follow: each
+counts the classes beside every word and moves the word to the class that makes them
+likeliest. Words and classes stay in Spark tables; tasks hold only the ``FREQUENT``
+most frequent words. Clustering tells other words by 62-bit hashes.
+
+Scoring takes a text's other words out, joins them with the vocabulary and puts their
+counts and classes back in place. Words unseen in training take their ending's class.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,8 @@ ENDING = 2  # characters that name a word's group
 PRIOR = 0.1  # added to every word count
 BACKOFF = 20.0  # weight of the class frequencies against the observed transitions
 HELD_WORDS = 500_000  # distinct words a task counts before it hands them on
+SWEEPS = 4  # over the whole vocabulary, at most
+END_KEY, RARE_KEY = -1, 1 << 62  # keys of a text's end, and from where on those of words that are not frequent
 END, OTHER = 0, 1  # symbols of a text's end and of words with a rare ending
 
 
@@ -74,6 +81,12 @@ class Lexicon:
         symbol[rare] = [self.endings.get(words[i][-ENDING:], OTHER) for i in rare.tolist()]
         return at, symbol
 
+    def keys(self, words: list[str]) -> np.ndarray:
+        """Place in ``words``, or a hash from ``RARE_KEY`` on."""
+        return np.fromiter((self.words[w] if w in self.words else
+                            RARE_KEY | int.from_bytes(blake2b(w.encode(), digest_size=8).digest()) >> 2 for w in words),
+                           np.int64, len(words))
+
 
 def read_lexicon(vocabulary: DataFrame, texts_seen: int) -> Lexicon:
     """Totals, the most frequent words and the most frequent endings; all bounded in number."""
@@ -174,26 +187,97 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8)
 class ClassModel:
     """Smoothed class transitions, and the size of each class for the words in it."""
 
-    label: np.ndarray
     transition: np.ndarray  # log10, [previous class, class]
     tokens: np.ndarray
     types: np.ndarray
 
-    def emission(self, count: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    def emission(self, count: np.ndarray, c: np.ndarray) -> np.ndarray:
         """log10 probability of words within their classes, given their training counts."""
-        c = self.label[symbol]
         return np.log10((count + PRIOR) / (self.tokens[c] + PRIOR * (self.types[c] + 1)))
 
 
-def fit_classes(pairs: np.ndarray, types: np.ndarray, classes: int = CLASSES) -> ClassModel:
-    label = exchange_classes(pairs, classes)
-    member = np.zeros((len(label), classes))
-    member[np.arange(len(label)), label] = 1
-    joint = member.T @ pairs @ member
+def fit_model(joint: np.ndarray, types: np.ndarray) -> ClassModel:
     tokens = joint.sum(0)
     prior = (tokens + PRIOR) / (tokens + PRIOR).sum()
     transition = (joint + BACKOFF * prior) / (joint.sum(1, keepdims=True) + BACKOFF)
-    return ClassModel(label, np.log10(transition), tokens, member.T @ types)
+    return ClassModel(np.log10(transition), tokens, types)
+
+
+def count_pairs(docs: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+    """(l, r, n): how often the word with key ``r`` follows that with key ``l``; a pair may have several rows."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 5000):
+                ids: dict[str | None, int] = {None: 0}
+                parts = [np.array([0])]
+                for raw in texts.utf8(whole.column(0).slice(start, 5000)):
+                    words = words_of(raw)
+                    parts += [np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words)), np.array([0])]
+                line = np.concatenate(parts)
+                keys = np.append(END_KEY, lexicon.keys(list(ids)[1:]))
+                pair, n = np.unique(line[:-1] * len(ids) + line[1:], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[pair // len(ids)]), pa.array(keys[pair % len(ids)]),
+                                                  pa.array(n, pa.int64())], ["l", "r", "n"])
+
+    return docs.select(text).mapInArrow(make, "l long, r long, n long")
+
+
+def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each (key, c) of ``classes`` with ``beside``, the classes after it and, from ``CLASSES`` on, before it, and their ``times``.
+
+    Frequent neighbours meet a broadcast of bounded size; only the others are shuffled to their classes.
+    """
+    named = classes.select(F.col("key").alias("_k"), "c")
+    frequent, rare = F.broadcast(named.filter(F.col("_k") < RARE_KEY)), named.filter(F.col("_k") >= RARE_KEY)
+    sides = []
+    for own, other, shift in (("l", "r", 0), ("r", "l", CLASSES)):
+        for part in (pairs.join(frequent, F.col(other) == F.col("_k")),
+                     pairs.filter(F.col(other) >= RARE_KEY).join(rare, F.col(other) == F.col("_k"))):
+            sides.append(part.select(F.col(own).alias("key"), (F.col("c") + shift).alias("k"), "n"))
+    cells = reduce(DataFrame.unionByName, sides).groupBy("key", "k").agg(F.sum("n").alias("n"))
+    return (cells.groupBy("key").agg(F.collect_list(F.struct("k", "n")).alias("_b")).join(classes, "key")
+            .select("key", "c", F.col("_b.k").alias("beside"), F.col("_b.n").alias("times")))
+
+
+def likelihood(joint: np.ndarray) -> float:
+    """Log-likelihood of the training texts under their classes, up to what no exchange changes."""
+    return sum(sign * (x * np.log(np.maximum(x, 1))).sum() for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
+
+
+def learn_classes(pairs: DataFrame, classes: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, ClassModel]:
+    """Moves every word to its likeliest class, sweep by sweep, for as long as the texts get likelier."""
+    best = None
+    for sweep in range(sweeps + 1):
+        beside = materialize(neighbour_classes(pairs, classes), "classes")
+        got = (beside.select("c", F.explode(F.arrays_zip("beside", "times")).alias("_b")).filter(F.col("_b.beside") < CLASSES)
+               .groupBy("c", F.col("_b.beside").alias("d")).agg(F.sum("_b.times").alias("n")).toArrow().to_pandas())
+        joint, types = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+        joint[got["c"].to_numpy(np.int64), got["d"].to_numpy(np.int64)] = got["n"]
+        if best and likelihood(joint) <= best[0]:
+            break
+        for c, n in classes.filter(F.col("key") != END_KEY).groupBy("c").count().collect():
+            types[c] = n
+        model = fit_model(joint, types)
+        best = likelihood(joint), classes, model
+        if sweep < sweeps:
+            classes = materialize(texts.map_batches(beside, likeliest_class(model), "c long", ["key"], 20_000), "classes")
+    return best[1:]
+
+
+def likeliest_class(model: ClassModel) -> Callable[[pa.RecordBatch], dict[str, object]]:
+    """The class that makes the classes beside each word likeliest; the text end keeps its own."""
+    weights = np.concatenate([model.transition.T, model.transition - np.log10(model.tokens + PRIOR)])
+
+    def move(batch: pa.RecordBatch) -> dict[str, object]:
+        beside, times = batch.column("beside"), batch.column("times")
+        counts = np.zeros((batch.num_rows, 2 * CLASSES))
+        row = np.repeat(np.arange(batch.num_rows), beside.value_lengths().to_numpy())
+        counts[row, beside.flatten().to_numpy()] = times.flatten().to_numpy()
+        gain = counts @ weights
+        gain[:, END] = -np.inf
+        return {"c": np.where(batch.column("key").to_numpy() == END_KEY, END, gain.argmax(1))}
+
+    return move
 
 
 def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -205,50 +289,71 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
     """
     vocabulary = materialize(count_words(train, text), "vocabulary")
     lexicon = read_lexicon(vocabulary, train.count())
-    model = fit_classes(count_transitions(train, text, lexicon), lexicon.types)
+    start = exchange_classes(count_transitions(train, text, lexicon))
+
+    def first_class(batch: pa.RecordBatch) -> dict[str, object]:
+        words = batch.column("word").to_pylist()
+        return {"key": lexicon.keys(words), "c": start[lexicon.ids(words)[1]]}
+
+    keyed = materialize(texts.map_batches(vocabulary, first_class, "key long, c long", ["word", "n"], 50_000), "vocabulary")
+    end = df.sparkSession.range(1).select(F.lit(END_KEY).cast("long").alias("key"), F.lit(END).cast("long").alias("c"))
+    classes, model = learn_classes(materialize(count_pairs(train, text, lexicon), "pairs"),
+                                   materialize(keyed.groupBy("key").agg(F.min("c").alias("c")).unionByName(end), "classes"))
+    top = classes.filter((F.col("key") >= 0) & (F.col("key") < RARE_KEY)).toArrow().to_pandas()
+    own_class = np.zeros(len(lexicon.words) + 1, np.uint8)
+    own_class[top["key"].to_numpy(np.int64)] = top["c"]
     scale = lexicon.total + PRIOR * (lexicon.distinct + 1)
-    ends = float(model.tokens[0]) if lexicon.total else 0.0
+    ends = float(model.tokens[END])
     base_log = np.log10((lexicon.counts + PRIOR) / scale)
-    own_log = model.emission(lexicon.counts, lexicon.symbols)
+    own_log = model.emission(lexicon.counts, own_class)
     end_log = float(np.log10((ends + PRIOR) / scale))
-    unseen = model.emission(np.zeros(lexicon.size), np.arange(lexicon.size))
+    results = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    kept = [c for c in keep if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
 
-    def known_part(batch: pa.RecordBatch) -> dict[str, object]:
+    def frequent_part(batch: pa.RecordBatch) -> dict[str, object]:
         rows = []
         for raw in texts.utf8(batch.column(text)):
             words = words_of(raw)
             at, symbol = lexicon.ids(words)
-            rare = at < 0
-            own = np.where(rare, unseen[symbol], own_log[at])
-            path = model.label[np.concatenate([[END], symbol, [END]])]
-            others = Counter(words[i] for i in np.flatnonzero(rare).tolist())
-            rows.append((len(words) + 1, int((~rare).sum()) + (ends > 0), base_log[at].sum() + end_log,
-                         own.sum() + model.transition[path[:-1], path[1:]].sum(), list(others), list(others.values())))
-        return dict(zip(("n_tokens", "_known", "_base", "_score", "_words", "_times"), map(list, zip(*rows))))
+            spots = np.flatnonzero(at < 0)
+            others: dict[str, int] = {}
+            which = [others.setdefault(words[i], len(others)) for i in spots.tolist()]
+            guess = np.zeros(len(others), np.uint8)
+            guess[which] = start[symbol[spots]]
+            seen = at[at >= 0]
+            rows.append((len(seen) + (ends > 0), base_log[seen].sum() + end_log, own_log[seen].sum(), own_class[at].tobytes(),
+                         spots.astype(np.int32), np.array(which, np.int32), guess.tobytes(), list(others)))
+        return dict(zip(("_known", "_base", "_own", "_path", "_spots", "_which", "_guess", "_words"), map(list, zip(*rows))))
 
     part = materialize(texts.map_batches(
-        df.select(*dict.fromkeys([*keep, text])).withColumn("_row", F.monotonically_increasing_id()), known_part,
-        "n_tokens long, _known long, _base double, _score double, _words array<string>, _times array<long>",
-        [*keep, "_row"]), "scores")
-
-    def seen_rare(batch: pa.RecordBatch) -> dict[str, object]:
-        words, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-        at, symbol = lexicon.ids(words)
-        return {"frequent": at >= 0, "base_more": np.log10((n + PRIOR) / PRIOR),
-                "own_more": model.emission(n, symbol) - unseen[symbol]}
-
-    rare = texts.map_batches(vocabulary, seen_rare, "frequent boolean, base_more double, own_more double", ["word"], 50_000)
-    uses = part.select("_row", F.explode(F.arrays_zip("_words", "_times")).alias("_u")).select(
-        "_row", F.col("_u._words").alias("word"), F.col("_u._times").alias("k"))
-    more = (uses.join(rare.filter("NOT frequent"), "word").groupBy("_row")
-            .agg(F.sum("k").alias("_k"), F.sum(F.col("k") * F.col("base_more")).alias("_b"),
-                 F.sum(F.col("k") * F.col("own_more")).alias("_s")))
-    return (part.drop("_words", "_times").join(more, "_row", "left")
-            .select(*[c for c in keep if c not in ("n_tokens", "n_known", "base_score", "score", "train_tokens")], "n_tokens",
-                    (F.col("_known") + F.coalesce("_k", F.lit(0))).alias("n_known"),
-                    F.lit(int(lexicon.total)).cast("long").alias("train_tokens"),
-                    (F.col("_base") + F.coalesce("_b", F.lit(0.0))).alias("base_score"),
-                    (F.col("_score") + F.coalesce("_s", F.lit(0.0))).alias("score")))
+        df.select(*dict.fromkeys([*kept, text])).withColumn("_row", F.monotonically_increasing_id()), frequent_part,
+        "_known long, _base double, _own double, _path binary, _spots array<int>, _which array<int>, _guess binary, "
+        "_words array<string>", [*kept, "_row"]), "scores")
+    rare = keyed.filter(F.col("key") >= RARE_KEY).select("key", "word", "n").join(classes, "key").select("word", "n", "c")
+    more = (part.select("_row", F.posexplode("_words").alias("_i", "word")).join(rare, "word")
+            .groupBy("_row").agg(F.collect_list(F.struct("_i", "n", "c")).alias("_m"))
+            .select("_row", *(F.col(f"_m.{c}").alias(f"_m{c}") for c in ("_i", "n", "c"))))
+
+    def whole(batch: pa.RecordBatch) -> dict[str, object]:
+        def arrays(name: str) -> Iterator[np.ndarray]:
+            return (np.asarray(x.values, np.int64) if x.is_valid else np.zeros(0, np.int64) for x in batch.column(name))
+
+        rows = []
+        for known, base, own, path, guess, spots, which, i, n, c in zip(
+                *(batch.column(x).to_pylist() for x in ("_known", "_base", "_own", "_path", "_guess")),
+                *map(arrays, ("_spots", "_which", "_m_i", "_mn", "_mc"))):
+            label, count = np.frombuffer(guess, np.uint8).astype(np.int64), np.zeros(len(guess))
+            label[i], count[i] = c, n
+            line = np.zeros(len(path) + 2, np.int64)  # between two ends
+            line[1:-1] = np.frombuffer(path, np.uint8)
+            line[1 + spots] = label[which]
+            rows.append((len(path) + 1, known + int((count[which] > 0).sum()), int(lexicon.total),
+                         base + np.log10((count[which] + PRIOR) / scale).sum(),
+                         own + model.emission(count, label)[which].sum() + model.transition[line[:-1], line[1:]].sum()))
+        return dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), map(list, zip(*rows))))
+
+    return texts.map_batches(part.drop("_words").join(more, "_row", "left"), whole, results, kept).select(
+        *kept, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

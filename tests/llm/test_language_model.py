@@ -30,6 +30,20 @@ def test_counts_scores_and_gain(spark, monkeypatch):
     assert sum(r["score"] for r in held) > 0.95 * sum(r["base_score"] for r in held)
 
 
+def test_rare_words_get_classes_from_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT", 8)
+    monkeypatch.setattr(lm, "CLUSTERED", 8)
+    rng = random.Random(4)
+    nouns, verbs = ([f"{c}{i}xx" for i in range(150)] for c in "nv")  # made-up words, all with one ending
+    lines = [" ".join(f"{rng.choice(['the', 'a'])} {rng.choice(nouns)} {rng.choice(['will', 'can'])} {rng.choice(verbs)}"
+                      for _ in range(10)) for _ in range(200)]
+    train = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "doc_id long, text string")
+    tests = [(0, "the n1xx will v1xx a n2xx can v2xx"), (1, "the v1xx will n1xx a v2xx can n2xx")]
+    got = {r["doc_id"]: r for r in lm.score_texts(spark.createDataFrame(tests, train.schema), train).collect()}
+    assert math.isclose(got[0]["base_score"], got[1]["base_score"])
+    assert got[0]["score"] > got[1]["score"] + 2
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(df, df).count() == 0
