@@ -1,0 +1,35 @@
+"""Samples of an exact size that no task and no driver pays for beyond the rows drawn."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BUCKETS = 1 << 14
+
+
+def sample_exactly(df: DataFrame, n: int, on: Sequence[str] | None = None, seed: int = 0) -> DataFrame:
+    """Exactly ``n`` rows of ``df`` (all, if it has fewer): those whose seeded hash of the ``on`` columns is smallest.
+
+    A count per hash range finds the range in which the sample ends. Rows of lower
+    ranges are all taken, and only those of that one range are ordered, so tasks never
+    send ``n`` rows each. The same rows give the same sample in any order and
+    partitioning; rows equal in ``on`` stand side by side and the last may be an arbitrary one of them.
+    """
+    on = list(on or df.columns)
+    # xxhash64 skips nulls, so a null counts as a text of its own
+    key = F.xxhash64(F.lit(seed), *(F.coalesce(F.to_json(F.struct(c)), F.lit("-")) for c in on))
+    marked = df.withColumn("_draw", key).withColumn("_range", F.floor(F.shiftrightunsigned("_draw", 32) * BUCKETS / 2 ** 32))
+    taken, last = 0, BUCKETS
+    for number, count in sorted(marked.groupBy("_range").count().collect()):  # at most BUCKETS rows
+        if taken + count > n:
+            last = number
+            break
+        taken += count
+    whole = marked.filter(F.col("_range") < last)
+    if last == BUCKETS:
+        return df
+    edge = marked.filter(F.col("_range") == last).orderBy("_draw", *on).limit(n - taken)
+    return whole.unionByName(edge).drop("_draw", "_range")
