@@ -10,6 +10,7 @@ the texts by gathering slices, without a loop over tokens.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections.abc import Iterable
@@ -18,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodestar.llm import texts
 
@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDTH = 1 << 32
 NONE = np.iinfo(np.int64).max
-CACHED = 1_000_000
+CACHED = 200_000
 SLOTS = 21  # bits of a slot number in the table of pairs
 
 
@@ -46,13 +46,27 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class Pieces:
+    """Byte strings by number, to be put together without a loop."""
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.lengths = np.array([len(p) for p in pieces], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all lists end to end, and where each list's bytes begin (with the end of the last)."""
+        lengths = self.lengths[numbers]
+        return self.bytes[gather(self.starts[numbers], lengths)], np.concatenate([[0], np.cumsum(lengths)])[offsets]
+
+
 class Merges:
     """The rank file as arrays: a hash table of every pair of tokens that joins to a token, and the tokens' bytes."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         pairs = {(ranks[token[:i]] * WIDTH + ranks[token[i:]]): rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-        self.keys, self.joined = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS, np.int64)
+        self.keys, self.joined = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS, np.int32)
         left, values = np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64)
         slot = self.slot(left)
         while len(left):  # a taken slot passes its pair on to the next one
@@ -66,9 +80,7 @@ class Merges:
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.tokens = Pieces(tokens)
 
     @staticmethod
     def slot(pair: np.ndarray) -> np.ndarray:
@@ -171,22 +183,37 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "ids", keep: tuple
         lists = batch.column(ids)
         tokens = lists.flatten().to_numpy(zero_copy_only=False)
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        lengths = merges.lengths[tokens]
-        body = merges.bytes[gather(merges.starts[tokens], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        body, ends = merges.tokens.join(tokens, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
         return {"decoded": pa.Array.from_buffers(pa.binary(), len(lists), [
             None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(body.tobytes())])}
 
     return texts.map_batches(df.select(*dict.fromkeys([*keep, ids])), batch_bytes, "decoded binary", keep)
 
 
+def digests(body: np.ndarray, ends: np.ndarray, closing: int = 0) -> list[str]:
+    """SHA-256 of each slice between consecutive ``ends``, less its last ``closing`` bytes."""
+    view, ends = memoryview(body), ends.tolist()
+    return [hashlib.sha256(view[a:max(a, b - closing)]).hexdigest() for a, b in zip(ends, ends[1:])]
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of every document, and digests of its ids and of the text they decode to."""
+    """Token count of every document, and digests of its ids and of the text they decode to.
+
+    One pass in one worker encodes, decodes and digests, so the merge tables are held once.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    both = decode(encode(docs, ranks), ranks, keep=("doc_id", "ids"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    merges, encoders = Merges(ranks), []
+
+    def batch_digests(batch: pa.RecordBatch) -> dict[str, object]:
+        if not encoders:  # one for each task
+            encoders.append((Encoder(merges, PATTERN), Pieces([b"%d " % i for i in range(len(merges.tokens.lengths))])))
+        encoder, decimals = encoders[0]
+        ids, offsets = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+        return {"n_tokens": np.diff(offsets), "ids_sha256": digests(*decimals.join(ids, offsets), closing=1),
+                "decoded_sha256": digests(*merges.tokens.join(ids, offsets))}
+
+    return texts.map_batches(docs.select("doc_id", "text"), batch_digests,
+                             "n_tokens long, ids_sha256 string, decoded_sha256 string", ["doc_id"], 250)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

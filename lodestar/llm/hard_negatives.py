@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm import texts
-from lodestar.operators.sampling import sample_exactly
+from lodestar.operators.relational import sample_rows
 from lodestar.session import materialize
 
 SCALE = 256
@@ -268,7 +268,7 @@ def mine_hard_negatives(df: DataFrame, is_anchor: Column, vector: str = "embeddi
     anchors = (rows.filter("anchor").groupBy(F.col("key").alias("anchor"))
                .agg(F.min(F.struct("label", "vector")).alias("row")).select("anchor", "row.*"))
     stored = rows.select("key", "label", "vector")
-    drawn = sample_exactly(stored, SAMPLE, ["key"]).toArrow()
+    drawn = sample_rows(stored, SAMPLE, "key").toArrow()
     index = index_rows(stored, drawn, width, longest, ways, shard_bytes)
     known, known_label, known_key = scaled(drawn["vector"], width), drawn["label"].to_numpy(), drawn["key"].to_numpy()
 

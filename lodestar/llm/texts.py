@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from lodestar.session import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = 8 << 20
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,9 +33,25 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def pieces(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """A batch cut so that no piece holds over ``rows`` rows, nor more than about ``BATCH_BYTES`` beside its longest row."""
+    sizes = np.zeros(batch.num_rows)
+    for column in batch.columns:
+        if pa.types.is_list(column.type):
+            sizes += 8 * pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        elif pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+            sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    full = np.cumsum(sizes) // BATCH_BYTES
+    start = 0
+    while start < batch.num_rows:
+        end = min(start + rows, int(np.searchsorted(full, full[start], "right")), batch.num_rows)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object]], schema: str,
                 keep: Sequence[str] = (), rows: int = 1000) -> DataFrame:
-    """Adds computed columns to the ``keep`` columns of ``df``, some ``rows`` at a time.
+    """Adds computed columns to the ``keep`` columns of ``df``, at most ``rows`` at a time and fewer if texts are long.
 
     ``make`` turns an Arrow batch into columns by name, those of ``schema``; a kept
     column of the same name gives way to the computed one. Rows stay where they
@@ -45,8 +64,7 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, rows):
-                batch = whole.slice(start, rows)
+            for batch in pieces(whole, rows):
                 columns = {c: batch.column(c) for c in kept} | make(batch)
                 yield pa.RecordBatch.from_arrays([_array(columns[f.name], f.type) for f in arrow], schema=arrow)
 

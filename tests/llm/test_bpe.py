@@ -3,10 +3,11 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import regex
 import tiktoken
 
-from lodestar.llm import bpe
+from lodestar.llm import bpe, texts
 
 # made up for the test: odd white space, marks, long runs and mixed scripts
 TEXTS = [None, "", " ", "a", "Hello, world's  end\n\n  x", "\t\ta \x1c b\x85 c　d  e", "I'll we've 'tis 'S",
@@ -30,6 +31,10 @@ def test_digests(spark):
     got = {r["doc_id"]: r for r in bpe.encode_documents(spark, docs).collect()}
     assert got[2]["n_tokens"] == 0 and got[2]["ids_sha256"] == hashlib.sha256(b"").hexdigest()
     assert got[1]["decoded_sha256"] == hashlib.sha256(b"ab ab").hexdigest()
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    ids = bpe.encode(docs, ranks).filter("doc_id = 1").first()["ids"]
+    assert got[1]["n_tokens"] == len(ids)
+    assert got[1]["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
     assert bpe.encode_documents(spark, docs.limit(0)).count() == 0
 
 
@@ -37,3 +42,13 @@ def test_chunks_keep_every_match_whole():
     pattern = regex.compile(bpe.PATTERN)
     for text in filter(None, TEXTS):
         assert [m for c in bpe.CHUNK.findall(text) for m in pattern.findall(c)] == pattern.findall(text)
+
+
+def test_long_texts_travel_alone():
+    """Pieces of a batch are bounded by bytes, so several long texts are never held at once."""
+    limit = texts.BATCH_BYTES
+    batch = pa.record_batch({"text": ["a" * (limit * 2), "b", "c" * (limit // 2), "d" * (limit // 2), None, "e" * limit, "f"]})
+    cut = [piece.column("text").to_pylist() for piece in texts.pieces(batch, 2)]
+    assert sum(cut, []) == batch.column("text").to_pylist()
+    sizes = [[len(t or "") for t in c] for c in cut]
+    assert all(len(s) <= 2 and sum(s) - max(s) <= limit for s in sizes)
