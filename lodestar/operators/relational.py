@@ -19,9 +19,23 @@ def reshape_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequ
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` rows (all when fewer), the ones with the smallest md5 of ``key:seed``; reproducible anywhere."""
-    h = F.md5(F.concat_ws(":", F.col(key).cast("string"), F.lit(str(seed))))
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    """Exactly ``n`` rows (all when fewer), the ones with the smallest md5 of ``key:seed``; reproducible anywhere.
+
+    A count per range of hashes finds the range in which the sample ends. Lower ranges
+    are taken whole and only that one is ordered, so no task sends ``n`` rows of its own.
+    """
+    drawn = df.withColumn("_h", F.md5(F.concat_ws(":", F.col(key).cast("string"), F.lit(str(seed)))))
+    leading = F.substring("_h", 1, 4)  # 65,536 ranges at most
+    taken, last = 0, None
+    for start, count in sorted(drawn.groupBy(leading).count().collect()):
+        if taken + count > n:
+            last = start
+            break
+        taken += count
+    if last is None:
+        return df
+    edge = drawn.filter(leading == last).orderBy("_h", key).limit(n - taken)
+    return drawn.filter(leading < last).unionByName(edge).drop("_h")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
