@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.ordering import row_positions
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     """Join condition equating ``cols`` with NULL matching NULL."""
@@ -18,12 +20,8 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, col: str = "id") -> DataFrame:
-    """Dense surrogate ids ``start, start+1, ...`` in the given order.
-
-    Meant for dimension-sized inputs (one row per distinct member), where a
-    single ordered window is cheap.
-    """
-    return df.withColumn(col, (F.row_number().over(Window.orderBy(*order)) + (start - 1)).cast("bigint"))
+    """Dense surrogate ids ``start, start+1, ...`` in the given order, numbered over range partitions."""
+    return row_positions(df, order, "_position").select(*df.columns, (F.col("_position") + (start - 1)).alias(col))
 
 
 def upsert_dimension(existing: DataFrame, incoming: DataFrame, natural_key: Sequence[str],

@@ -14,10 +14,10 @@ from lodestar.sources.tables import read_table
 
 VALIDATION_PCT = 30
 SPEC = MatrixSpec(
-    median_cols=["average_rating"],
+    median_cols=["average_rating", "dish_avg_price", "dish_min_price", "dish_max_price"],
     zero_cols=["review_count", "restaurant_count", "weekly_active_hour_ratio"],
     flag_cols=["has_phone", "is_daytime", "is_eveningtime", "is_nighttime"],
-    plain_cols=["dish_avg_price", "dish_min_price", "dish_max_price", "dish_total_order", "dish_total_like"],
+    plain_cols=["dish_total_order", "dish_total_like"],
     onehot_cols=["address_district", "contract_type"],
     numeric_order=["average_rating", "review_count", "restaurant_count", "weekly_active_hour_ratio", "has_phone",
                    "is_daytime", "is_eveningtime", "is_nighttime", "dish_avg_price", "dish_min_price",
@@ -69,9 +69,8 @@ def restaurant_model_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _model_rows(table: DataFrame, fitted) -> DataFrame:
-    # dish price statistics are NULL only for menus without any price; trees need a number there
-    feats = F.transform(fitted.features(), lambda x: F.coalesce(x, F.lit(0.0)))
-    return table.select("restaurant_id", "split", feats.alias("features"), F.col(LABEL).cast("double").alias("y"))
+    return table.select("restaurant_id", "split", fitted.features().alias("features"),
+                        F.col(LABEL).cast("double").alias("y"))
 
 
 def order_growth_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +126,7 @@ def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 20
                .select("column_name", "rep", *valid.columns))
         shuffled = one if shuffled is None else shuffled.unionByName(one)
     scored = gbt_predict(model, shuffled.select(
-        "restaurant_id", "column_name", "rep", F.transform(fitted.features(), lambda x: F.coalesce(x, F.lit(0.0)))
-        .alias("features"))).join(base_pred, "restaurant_id")
+        "restaurant_id", "column_name", "rep", fitted.features().alias("features"))).join(base_pred, "restaurant_id")
     # a shuffle that changes no prediction has exactly zero effect, whatever the summation order
     rise = F.when(F.max(F.abs(F.col("prediction") - F.col("base_pred"))) == 0, F.lit(0.0)).otherwise(
         F.sqrt(F.avg(F.pow(F.col("y") - F.col("prediction"), 2))) - F.lit(base))

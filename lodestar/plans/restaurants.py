@@ -9,6 +9,7 @@ from lodestar.functions.text import (blank_to_null, packed_list, parse_amount, p
                                      split_from_right, whole_number_id)
 from lodestar.operators.cleaning import value_counts
 from lodestar.operators.graph import connected_components
+from lodestar.operators.places import within_reach
 from lodestar.operators.schedule import coverage_features, open_hours, parse_periods, schedule_flags
 from lodestar.operators.warehouse import null_safe_on, number_rows, presence, upsert_dimension
 from lodestar.session import materialize, run_folder
@@ -26,6 +27,7 @@ BRIDGE_KINDS = {"category": "categories", "cuisine": "cuisines", "root_category"
 ROOT_CATEGORY_IDS = range(1000, 1012)
 WARD_PREFIX = "Phường "
 GRID_STEP = 0.005
+SCAN_REACH_KM = 2.0
 
 
 def type_listings(raw: DataFrame) -> DataFrame:
@@ -134,9 +136,9 @@ def brand_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conform_restaurants(typed_listings: DataFrame, stores: DataFrame) -> DataFrame:
-    """One fact row per restaurant present in both sources."""
+    """One fact row per restaurant present in both sources, with the guide's own district as ``district_address``."""
     best = (typed_listings.groupBy("restaurant_id").agg(F.min_by(
-        F.struct("area_address", "average_rating", "review_count", "min_price", "max_price"),
+        F.struct("district_address", "area_address", "average_rating", "review_count", "min_price", "max_price"),
         F.struct(-F.col("review_count"), F.col("url"))).alias("_g")).select("restaurant_id", "_g.*"))
     s = store_address_parts(stores).select(
         "restaurant_id", F.col("restaurant_name").alias("name"), "address_detail",
@@ -146,6 +148,14 @@ def conform_restaurants(typed_listings: DataFrame, stores: DataFrame) -> DataFra
     return s.join(best, "restaurant_id")
 
 
+def with_area_ids(conformed: DataFrame, areas: DataFrame) -> DataFrame:
+    """Facts with the area id of their guide listing's own district and ward in place of the texts; null equals null."""
+    areas = areas.select("area_id", F.col("district").alias("district_address"), F.col("area").alias("area_address"))
+    keys = ["district_address", "area_address"]
+    return conformed.join(areas, null_safe_on(conformed, areas, keys)).select(
+        *(conformed[c] for c in conformed.columns if c not in keys), "area_id")
+
+
 def restaurant_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conformed restaurant fact, read back from its written table.
 
@@ -156,18 +166,15 @@ def restaurant_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = listings_typed(spark, base_dir)
     stores = read_table(spark, base_dir, "stores")
     root = run_folder(spark, "restaurant_warehouse")
-    write_table(conform_restaurants(typed, stores), f"{root}/conformed_restaurant")
+    conformed = materialize(conform_restaurants(typed, stores), "conformed_restaurants")
+    write_table(conformed.drop("district_address"), f"{root}/conformed_restaurant")
     fact = spark.read.parquet(f"{root}/conformed_restaurant")
 
     incoming = store_address_parts(stores).select("district", F.col("ward").alias("area"))
     dim = upsert_dimension(area_dimension(typed), incoming, ["district", "area"], "area_id")
     write_table(dim, f"{root}/dim_area")
     dim = spark.read.parquet(f"{root}/dim_area")
-    stored = (fact.join(dim.select("area_id", "district", "area"),
-                        fact["address_district"].eqNullSafe(dim["district"]) &
-                        fact["area_address"].eqNullSafe(dim["area"]), "left")
-              .drop("district", "area", "area_address"))
-    write_table(stored, f"{root}/fact_restaurant")
+    write_table(with_area_ids(conformed, dim), f"{root}/fact_restaurant")
 
     bridges = bridge_rows(stores.join(fact.select("restaurant_id"), "restaurant_id", "left_semi"))
     for kind in BRIDGE_KINDS:
@@ -240,6 +247,22 @@ def scan_grid_points(spark: SparkSession, base_dir: str, delta: float = GRID_STE
                       F.col("lo.v").alias("lon"))
 
 
+def first_scan_point(spark: SparkSession, base_dir: str, reach_km: float = SCAN_REACH_KM) -> DataFrame:
+    """Which scan point finds each delivery restaurant first, and how many find it.
+
+    Points are scanned by district, lattice and index. A restaurant that no point
+    reaches keeps null point columns and zero scans.
+    """
+    stores = (read_table(spark, base_dir, "stores", ["restaurant_id", "lat", "lon"])
+              .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    order = ["district", "lattice", "lat_index", "lon_index"]
+    points = scan_grid_points(spark, base_dir).select(F.struct(*order).alias("point"), "lat", "lon")
+    found = within_reach(stores, points, reach_km).groupBy("restaurant_id").agg(
+        F.min("point").alias("first"), F.count(F.lit(1)).alias("scans"))
+    return stores.select("restaurant_id").join(found, "restaurant_id", "left").select(
+        "restaurant_id", *(F.col(f"first.{c}").alias(c) for c in order), F.coalesce("scans", F.lit(0)).alias("scans"))
+
+
 _ID_OK = r"regexp_full_match(restaurant_id, '[0-9]+(\.0+)?')"
 _RANGE = r"'\s*([0-9][0-9.]*)đ\s*-\s*([0-9][0-9.]*)đ\s*'"
 _SINGLE = r"'\s*([0-9][0-9.]*)đ\s*'"
@@ -391,3 +414,16 @@ SELECT la.district, CAST(la.lattice AS INTEGER) AS lattice, CAST(la.k AS INTEGER
        CAST(lo.k AS INTEGER) AS lon_index, la.lat, lo.lon
 FROM la JOIN lo ON la.district IS NOT DISTINCT FROM lo.district AND la.lattice = lo.lattice
 """
+
+FIRST_SCAN_POINT_SQL = f"""
+WITH points AS ({SCAN_GRID_POINTS_SQL}),
+s AS (SELECT restaurant_id, lat, lon FROM stores WHERE lat IS NOT NULL AND lon IS NOT NULL),
+near AS (
+  SELECT s.restaurant_id, p.district, p.lattice, p.lat_index, p.lon_index FROM s JOIN points p
+  ON 2 * 6371 * asin(sqrt(pow(sin(radians(p.lat - s.lat) / 2), 2)
+                          + cos(radians(s.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - s.lon) / 2), 2))) <= 2),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY restaurant_id) AS scans, row_number() OVER (
+             PARTITION BY restaurant_id ORDER BY district NULLS FIRST, lattice, lat_index, lon_index) AS n FROM near)
+SELECT s.restaurant_id, r.district, r.lattice, r.lat_index, r.lon_index, coalesce(r.scans, 0) AS scans
+FROM s LEFT JOIN ranked r ON r.restaurant_id = s.restaurant_id AND r.n = 1
+"""

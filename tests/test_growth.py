@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators.models import fit_matrix
 from lodestar.plans import growth as G
 from tests.duckdb_check import duck_rows
 from lodestar.plans import restaurants as R
@@ -28,6 +29,19 @@ def test_matrix_is_fitted_on_training_rows(spark, sf001):
         assert sum(r.features[13:13 + len(levels)]) <= 1
 
 
+def test_missing_prices_take_the_training_median(spark):
+    row = {c: 1.0 for c in G.SPEC.numeric_order} | {c: True for c in G.SPEC.flag_cols} | {"address_district": "D", "contract_type": 1}
+    prices = ["dish_avg_price", "dish_min_price", "dish_max_price"]
+    rows = [row | {c: v for c in prices} for v in (10.0, 20.0, 40.0, 90.0, None)]
+    table = spark.createDataFrame(rows, ", ".join(
+        f"{c} {'boolean' if c in G.SPEC.flag_cols else 'double'}" for c in G.SPEC.numeric_order)
+        + ", address_district string, contract_type int")
+    features = [r[0] for r in table.select(fit_matrix(table, G.SPEC).features()).collect()]
+    at = [G.SPEC.numeric_order.index(c) for c in prices]
+    assert [[f[i] for i in at] for f in features if None in f] == []
+    assert sorted(f[at[0]] for f in features) == [10.0, 20.0, 30.0, 40.0, 90.0]
+
+
 def test_growth_model_beats_mean_and_importance_law(spark, sf001):
     rows = {r.split: r for r in G.order_growth_model(spark, sf001).collect()}
     assert rows["validation"].rmse < rows["validation"].baseline_rmse

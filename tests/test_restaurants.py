@@ -1,14 +1,18 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import packed_list, parse_price_range, whole_number_id
+from lodestar.operators.places import within_reach
 from lodestar.operators.schedule import open_hours, parse_periods, schedule_flags
 from lodestar.plans import restaurants as R
 from tests.duckdb_check import assert_same
 
 NAMES = ["listings_typed", "listings_by_district_category", "listing_source_reconcile", "listing_area_lookup",
          "restaurant_bridges", "root_category_flags", "area_dimension_upsert", "restaurant_fact",
-         "opening_hours_expand", "hourly_coverage_features", "schedule_anomalies", "scan_grid_points"]
+         "opening_hours_expand", "hourly_coverage_features", "schedule_anomalies", "scan_grid_points", "first_scan_point"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -44,3 +48,37 @@ def test_schedule_rounding_overnight_and_flags(spark):
     assert rows[1].h == [] and rows[2].h == []
     wrapped = df.select(open_hours(p, wrap_midnight=True).alias("h")).first().h
     assert {(x.week_day, x.hour) for x in wrapped} >= {(1, 22), (1, 23), (1, 0), (1, 1)}
+
+
+def test_places_meet_across_cube_edges(spark):
+    """Random places near a pole, the date line and a city, against a comparison of all pairs."""
+    rng = random.Random(1)
+    spots = [(89.99, 0), (10.76, 106.66), (-0.001, 179.999), (0, -179.999)]
+    rows = [(i, lat + rng.uniform(-0.03, 0.03), lon + rng.uniform(-0.03, 0.03)) for i in range(400) for lat, lon in [rng.choice(spots)]]
+    rows = [(i, min(lat, 90.0), lon) for i, lat, lon in rows]
+    df = spark.createDataFrame(rows, "id int, lat double, lon double")
+    got = {(r.id, r.other) for r in within_reach(df, df.withColumnRenamed("id", "other"), 2.0).collect()}
+
+    def vector(lat, lon):
+        a, b = math.radians(lat), math.radians(lon)
+        return math.cos(a) * math.cos(b), math.cos(a) * math.sin(b), math.sin(a)
+
+    want = {(i, j) for i, *a in rows for j, *b in rows
+            if 2 * 6371 * math.asin(math.dist(vector(*a), vector(*b)) / 2) <= 2}
+    assert got == want and len(want) > 4000
+
+
+def test_facts_take_the_area_of_their_own_listing(spark):
+    facts = spark.createDataFrame([(1, "Q1", "D", "A"), (2, "D", "E", None), (3, "D", None, None)],
+                                  "restaurant_id long, address_district string, district_address string, area_address string")
+    areas = spark.createDataFrame([(1, None, None), (2, "D", "A"), (3, "E", None), (4, "Q1", "A")],
+                                  "area_id long, district string, area string")
+    got = R.with_area_ids(facts, areas)
+    assert got.columns == ["restaurant_id", "address_district", "area_id"]
+    assert sorted((r.restaurant_id, r.area_id) for r in got.collect()) == [(1, 2), (2, 3), (3, 1)]
+
+
+def test_stored_facts_all_have_an_area(spark, sf001):
+    typed, stores = R.listings_typed(spark, sf001), R.read_table(spark, sf001, "stores")
+    facts = R.conform_restaurants(typed, stores)
+    assert R.with_area_ids(facts, R.area_dimension(typed)).count() == facts.count() > 0
