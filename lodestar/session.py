@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,11 +73,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in a new shared folder and read back, so later steps never recompute it."""
-    path = run_folder(df.sparkSession, name)
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, name: str, instead_of: DataFrame | None = None) -> DataFrame:
+    """``df`` written once as Parquet in a new shared folder and read back, so later steps never recompute it.
+
+    A loop passes its last table as ``instead_of``, and must not use it again: once
+    the new table is written, the old one's files are deleted, if this function wrote them.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    old = _written.pop(instead_of, None) if instead_of is not None else None
+    if old:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def table_path(base_dir: str, name: str) -> str:
