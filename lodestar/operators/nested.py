@@ -4,6 +4,7 @@ removal of fields that never hold a value."""
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import pandas as pd
@@ -256,3 +257,28 @@ def schema_drift_report(shapes: DataFrame, shape: str = "shape", weight: str = "
         F.col(shape).alias("_best"))
     return report.join(best, report[shape] == best["_best"], "left").select(
         shape, weight, "missing", "conflicting", F.col("_best").isNotNull().alias("best"))
+
+
+def _with_values(dtype: T.DataType) -> T.DataType | None:
+    """The type without fields that are null everywhere; None if nothing is left."""
+    if isinstance(dtype, T.ArrayType):
+        inner = _with_values(dtype.elementType)
+        return inner and T.ArrayType(inner)
+    if isinstance(dtype, T.StructType):
+        fields = [T.StructField(f.name, kind) for f in dtype.fields if (kind := _with_values(f.dataType))]
+        return T.StructType(fields) if fields else None
+    return None if isinstance(dtype, T.NullType) else dtype
+
+
+def unify_documents(df: DataFrame, col: str, out: str = "doc") -> DataFrame:
+    """Adds ``out``: the JSON text ``col`` in one type that holds the values of every row without loss.
+
+    The type is found in one aggregate: whole numbers and decimals of one field meet in
+    a wide enough decimal, fields of some rows only are null in the others, and a field
+    whose rows disagree in kind stays a variant. Fields without any value are left out.
+    Text that is no JSON gives null.
+    """
+    document = F.try_parse_json(col)
+    merged = df.agg(F.schema_of_variant_agg(document)).first()[0]
+    kind = _with_values(T.DataType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", merged)))
+    return df.withColumn(out, document.cast(kind or T.VariantType()))

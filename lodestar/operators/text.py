@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.reviews import replace_words, split_sentences, strip_emoji, terms, trim_space, word_count
+from lodestar.session import materialize
 
 
 def clean_reviews(df: DataFrame, *, text: str, key: str, group: str, spam: Sequence[str],
@@ -20,32 +23,26 @@ def clean_reviews(df: DataFrame, *, text: str, key: str, group: str, spam: Seque
     sentences under ``min_words`` words dropped; sentences containing a phrase
     dropped (case-sensitive); lower-cased; whole-word rules applied; trimmed.
     """
-    stages = []
-    s1 = df.withColumn(text, strip_emoji(text))
-    stages.append(("emoji_removed", s1))
-    s2 = s1.distinct()
-    stages.append(("duplicates_dropped", s2))
-    s3 = s2.filter(F.col(text).isNotNull() & F.col(group).isNotNull())
-    stages.append(("nulls_dropped", s3))
-    spam_clean = [strip_emoji(F.lit(s)) for s in spam]
-    s4 = s3.filter(~F.col(text).isin(*spam_clean)) if spam else s3
-    stages.append(("spam_dropped", s4))
-    s5 = s4.select(key, group, F.posexplode(split_sentences(text)).alias("sentence_no", "piece"))
-    stages.append(("split", s5))
-    s6 = s5.filter(word_count("piece") >= min_words)
-    stages.append(("short_dropped", s6))
-    keep = F.lit(True)
-    for p in phrases:
-        keep = keep & ~F.col("piece").contains(p)
-    s7 = s6.filter(keep)
-    stages.append(("phrases_dropped", s7))
-    out = s7.select(key, F.col("sentence_no").cast("int"), group,
-                    trim_space(replace_words(F.lower("piece"), rules)).alias(text))
-    counts = None
-    for name, stage in stages:
-        c = stage.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
-    return out, counts.select("stage", group, "rows")
+    whole = df.withColumn(text, strip_emoji(text)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    named = F.col(text).isNotNull() & F.col(group).isNotNull()
+    wanted = named & ~F.coalesce(F.col(text).isin(*(strip_emoji(F.lit(s)) for s in spam)), F.lit(False)) if spam else named
+    pieces = F.transform(F.when(wanted, split_sentences(text)), lambda piece, i: F.struct(i.alias("sentence_no"), piece.alias("piece")))
+    long_ = F.filter("_pieces", lambda p: word_count(p["piece"]) >= min_words)
+    kept = F.filter("_long", lambda p: ~reduce(or_, (p["piece"].contains(phrase) for phrase in phrases), F.lit(False)))
+    # one row per distinct review, written once: sentences and all counts come from it
+    reviews = materialize(whole.withColumn("_named", named).withColumn("_wanted", wanted).withColumn("_pieces", pieces)
+                          .withColumn("_long", long_).withColumn("_kept", kept)
+                          .select(key, group, "_copies", "_named", "_wanted", F.size("_pieces").alias("_split"),
+                                  F.size("_long").alias("_long"), "_kept"), "reviews")
+    out = reviews.filter("_wanted").select(key, group, F.inline("_kept")).select(
+        key, F.col("sentence_no").cast("int"), group, trim_space(replace_words(F.lower("piece"), rules)).alias(text))
+    rows = {"emoji_removed": F.sum("_copies"), "duplicates_dropped": F.count(F.lit(1)), "nulls_dropped": F.count_if("_named"),
+            "spam_dropped": F.count_if("_wanted"), "split": F.sum(F.when(F.col("_wanted"), F.col("_split"))),
+            "short_dropped": F.sum(F.when(F.col("_wanted"), F.col("_long"))),
+            "phrases_dropped": F.sum(F.when(F.col("_wanted"), F.size("_kept")))}
+    counts = reviews.groupBy(group).agg(F.array(*(F.struct(F.lit(stage).alias("stage"), n.cast("long").alias("rows"))
+                                                  for stage, n in rows.items())).alias("_stages"))
+    return out, counts.select(group, F.inline("_stages")).filter("rows > 0").select("stage", group, "rows")
 
 
 def term_frequencies(docs: DataFrame, key: str, text: str) -> DataFrame:

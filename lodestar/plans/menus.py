@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.payloads import with_json_text
 from lodestar.operators.nested import (drop_null_fields, latest_per_key, path_kinds, schema_drift_report,
-                                       shape_clusters)
+                                       shape_clusters, unify_documents)
 from lodestar.operators.ordering import row_positions
-from lodestar.session import run_folder
+from lodestar.session import materialize, run_folder
 from lodestar.sources.files import write_snapshot, write_table
 from lodestar.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def parse_menus(raw: DataFrame) -> DataFrame:
     Adds ``doc`` (NULL when unreadable) and ``reason`` ('unreadable', 'error_code',
     'no_catalogs' or NULL for a usable response).
     """
-    latest = latest_per_key(raw.dropDuplicates(), ["restaurant_id", "snapshot_date"], "fetched_at", "payload")
+    latest = latest_per_key(raw, ["restaurant_id", "snapshot_date"], "fetched_at", "payload")
     parsed = with_json_text(latest, "payload").withColumn("doc", read_document("json_text", MENU_SCHEMA))
     doc_ok = F.col("json_text").isNotNull() & F.col("doc").isNotNull()
     reason = (F.when(~doc_ok, "unreadable")
@@ -96,6 +96,54 @@ def menu_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/dishes").select(*DISH_COLUMNS)
 
 
+def menu_crawl_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dishes of all menu crawls as one typed table, though payloads differ in fields and number types.
+
+    The nested documents are written in their common type, and dish rows are read
+    from there. Prices keep every digit they were sent with.
+    """
+    columns = ["restaurant_id", "crawl_date", "fetched_at", "payload"]
+    first = read_table(spark, base_dir, "menu_responses").withColumnRenamed("snapshot_date", "crawl_date")
+    later = read_table(spark, base_dir, "menu_recrawl").withColumn("crawl_date", F.to_date("fetched_at"))
+    latest = latest_per_key(first.select(columns).unionByName(later.select(columns)), ["restaurant_id", "crawl_date"],
+                            "fetched_at", "payload")
+    texts = materialize(with_json_text(latest, "payload").select("restaurant_id", "crawl_date", "json_text"), "menu_texts")
+    path = run_folder(spark, "menu_documents")
+    write_table(unify_documents(texts, "json_text").filter("doc.code = 0").select("restaurant_id", "crawl_date", "doc"), path)
+    dishes = (spark.read.parquet(path).select("restaurant_id", "crawl_date", F.explode("doc.data.catalogs").alias("c"))
+              .select("restaurant_id", "crawl_date", F.col("c.id").alias("catalog_id"), F.explode("c.dishes").alias("d")))
+    fields = ["price", "discount_price", "total_order", "total_like"]
+    return dishes.select("crawl_date", "restaurant_id", "catalog_id", F.col("d.id").alias("dish_id"),
+                         F.col("d.name").alias("dish_name"), *(F.col(f"d.{f}").alias(f) for f in fields))
+
+
+def menu_entity_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restaurants, catalogs and dishes of all menu snapshots, each unique by id and linked to its parent.
+
+    Every kind is also written as a table of its own. An id that occurs several times
+    takes its fields from the latest snapshot, then the smallest parent and name.
+    """
+    responses = parse_menus(read_table(spark, base_dir, "menu_responses")).filter("reason IS NULL")
+
+    def entity(kind: str, key, name, parent):
+        return F.struct(F.lit(kind).alias("entity"), key.alias("id"), name.cast("string").alias("name"),
+                        parent.cast("long").alias("parent_id"))
+
+    nothing = F.lit(None)
+    lists = F.filter("doc.data.catalogs", lambda c: c["id"].isNotNull())
+    catalogs = F.transform(lists, lambda c: F.concat(
+        F.array(entity("catalog", c["id"], c["name"], F.col("restaurant_id"))),
+        F.transform(F.coalesce(c["dishes"], F.array()), lambda d: entity("dish", d["id"], d["name"], c["id"]))))
+    found = F.concat(F.array(entity("restaurant", F.col("restaurant_id"), nothing, nothing)), F.flatten(catalogs))
+    newest = F.min(F.struct(-F.unix_date("snapshot_date"), "parent_id", "name")).alias("_first")
+    split = (responses.select("snapshot_date", F.inline(found)).filter("id IS NOT NULL").groupBy("entity", "id").agg(newest)
+             .select("entity", "id", "_first.name", "_first.parent_id"))
+    path = run_folder(spark, "menu_entities")
+    split.write.partitionBy("entity").parquet(path)  # one folder for each kind
+    return spark.read.schema("id long, name string, parent_id long, entity string").parquet(path).select(
+        "entity", "id", "name", "parent_id")
+
+
 def collapse_dishes(dishes: DataFrame) -> DataFrame:
     """One row per (snapshot, dish): its sorted catalog ids and the fields of its smallest-catalog row."""
     row = F.struct("restaurant_id", "dish_name", "price", "discount_price", "total_order", "total_like")
@@ -231,7 +279,7 @@ def dish_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_toppings(raw: DataFrame) -> DataFrame:
     """Latest distinct topping response per (restaurant, dish), parsed; ``reason`` set when unreadable."""
-    latest = latest_per_key(raw.dropDuplicates(), ["restaurant_id", "dish_id"], "fetched_at", "payload")
+    latest = latest_per_key(raw, ["restaurant_id", "dish_id"], "fetched_at", "payload")
     parsed = with_json_text(latest, "payload").withColumn("doc", read_document("json_text", TOPPING_SCHEMA))
     return parsed.withColumn("reason", F.when(F.col("json_text").isNull() | F.col("doc").isNull(), "unreadable"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from lodestar.functions.text import (blank_to_null, packed_list, parse_amount, p
 from lodestar.operators.cleaning import value_counts
 from lodestar.operators.graph import connected_components
 from lodestar.operators.places import within_reach
+from lodestar.operators.relational import union_distinct
 from lodestar.operators.schedule import coverage_features, open_hours, parse_periods, schedule_flags
 from lodestar.operators.warehouse import null_safe_on, number_rows, presence, upsert_dimension
 from lodestar.session import materialize, run_folder
-from lodestar.sources.files import write_table
+from lodestar.sources.files import save_table, write_table
 from lodestar.sources.tables import read_table
 
 RATING_COLUMNS = ["average_rating", "position_rating", "price_rating", "quality_rating", "service_rating",
@@ -135,6 +138,27 @@ def brand_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("_first.brand_url").alias("brand_url"), "restaurants"))
 
 
+def restaurant_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every restaurant of either source, all fields from the delivery source if it knows the restaurant, else from the guide.
+
+    Stored as the named table ``restaurant_directory_<run>`` and read back.
+    """
+    fields = ["name", "district", "lat", "lon", "min_price", "max_price"]
+    stores = store_address_parts(read_table(spark, base_dir, "stores")).select(
+        "restaurant_id", F.col("restaurant_name").alias("name"), "district", "lat", "lon",
+        F.col("price_range_min_price").alias("min_price"), F.col("price_range_max_price").alias("max_price"))
+    guide = listings_typed(spark, base_dir).select(
+        "restaurant_id", "name", F.col("district_address").alias("district"), F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"), "min_price", "max_price", "review_count", "url")
+    nulls_last = [c for f in fields for c in (F.col(f).isNull().alias(f"no_{f}"), F.col(f))]
+    best = guide.groupBy("restaurant_id").agg(F.min(F.struct(-F.col("review_count"), "url", *nulls_last)).alias("_r")).select(
+        "restaurant_id", *(F.col(f"_r.{f}") for f in fields))
+    both = union_distinct([stores.withColumn("source", F.lit("delivery")), best.withColumn("source", F.lit("guide"))],
+                          ["restaurant_id"])
+    name = f"restaurant_directory_{uuid.uuid4().hex}"
+    return save_table(both.select("restaurant_id", "source", *fields), name, path=run_folder(spark, name))
+
+
 def conform_restaurants(typed_listings: DataFrame, stores: DataFrame) -> DataFrame:
     """One fact row per restaurant present in both sources, with the guide's own district as ``district_address``."""
     best = (typed_listings.groupBy("restaurant_id").agg(F.min_by(
@@ -427,3 +451,15 @@ ranked AS (SELECT *, count(*) OVER (PARTITION BY restaurant_id) AS scans, row_nu
 SELECT s.restaurant_id, r.district, r.lattice, r.lat_index, r.lon_index, coalesce(r.scans, 0) AS scans
 FROM s LEFT JOIN ranked r ON r.restaurant_id = s.restaurant_id AND r.n = 1
 """
+
+RESTAURANT_DIRECTORY_SQL = f"""
+WITH g AS (
+  SELECT restaurant_id, 'guide' AS source, name, district_address AS district, latitude AS lat, longitude AS lon, min_price,
+         max_price, row_number() OVER (PARTITION BY restaurant_id ORDER BY review_count DESC, url, name NULLS LAST,
+           district_address NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, min_price NULLS LAST, max_price NULLS LAST) AS n
+  FROM ({LISTINGS_TYPED_SQL}))
+SELECT restaurant_id, 'delivery' AS source, restaurant_name AS name, {_PARTS}[-2] AS district, lat, lon,
+       price_range_min_price AS min_price, price_range_max_price AS max_price FROM stores
+UNION ALL
+SELECT * EXCLUDE (n) FROM g WHERE n = 1 AND restaurant_id NOT IN (SELECT restaurant_id FROM stores)
+"""

@@ -13,6 +13,7 @@ from lodestar.operators.alignment import align_lines
 from lodestar.operators.encoding import batch_score, encode_udf, learn_wordpiece_vocab, logistic_predict_fn
 from lodestar.operators.features import md5_bucket
 from lodestar.operators.metrics import classification_report
+from lodestar.operators.relational import sample_rows
 from lodestar.operators.text import clean_reviews, dense_features, fit_vocabulary, term_frequencies, tfidf_weights
 from lodestar.session import run_folder
 from lodestar.sources.files import write_table
@@ -40,6 +41,14 @@ def review_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
         "review_id", "sentence_no", "rating", F.col("review").alias("text"))
 
 
+def review_labelling_sample(spark: SparkSession, base_dir: str, rows: int = 500) -> DataFrame:
+    """Exactly ``rows`` unlabelled reviews (all, if fewer), drawn at random but the same in every run, to label by hand."""
+    reviews = read_table(spark, base_dir, "reviews", ["review_id", "review", "label"])
+    candidates = (reviews.filter(F.col("label").isNull() & F.col("review").rlike(r"(?U)\S"))
+                  .groupBy("review_id").agg(F.min("review").alias("review")))
+    return sample_rows(candidates, rows, "review_id", SEED)
+
+
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return (read_table(spark, base_dir, "reviews", ["review_id", "review", "label"])
             .filter(F.col("review").isNotNull()).dropDuplicates(["review_id"]))
@@ -246,3 +255,8 @@ UNION ALL SELECT 'accuracy', NULL, NULL,
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f1), max(n) FROM f
 UNION ALL SELECT 'weighted avg', sum(p * t) / max(n), sum(r * t) / max(n), sum(f1 * t) / max(n), max(n) FROM f
 """
+
+REVIEW_LABELLING_SAMPLE_SQL = """
+SELECT review_id, min(review) AS review FROM reviews WHERE label IS NULL AND regexp_matches(review, '[^\\s\\x{85}\\p{Z}]')
+GROUP BY review_id ORDER BY md5(review_id || ':42') LIMIT 500
+"""

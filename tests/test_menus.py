@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators.nested import unify_documents
 from lodestar.plans import menus
 
 
@@ -235,3 +236,44 @@ def test_null_field_drop_removes_only_empty_leaves(spark, sf001):
     prices0 = before.select(F.explode("doc.data.catalogs").alias("c")).select(F.explode("c.dishes").alias("d")) \
         .agg(F.sum("d.price")).first()[0]
     assert prices == pytest.approx(prices0)
+
+
+def test_crawls_unite_without_loss(spark, sf001):
+    """Prices arrive as integers or decimals; each dish of both crawls keeps its own."""
+    want = []
+    for name, day in (("menu_responses", "snapshot_date"), ("menu_recrawl", "day")):
+        raw = pd.read_parquet(f"{sf001}/{name}.parquet")
+        raw["day"] = raw.fetched_at.dt.date
+        for r in _latest(raw, ["restaurant_id", day]).to_dict("records"):
+            doc = _load(r["payload"])
+            if isinstance(doc, dict) and doc.get("code") == 0:
+                want += [(str(r[day]), r["restaurant_id"], c["id"], d["id"], d["name"], num(d.get("price")), num(d.get("discount_price")))
+                         for c in (doc.get("data") or {}).get("catalogs") or [] for d in c["dishes"] or []]
+    table = menus.menu_crawl_union(spark, sf001)
+    assert dict(table.dtypes)["price"].startswith("decimal")
+    got = [(str(r.crawl_date), r.restaurant_id, r.catalog_id, r.dish_id, r.dish_name, num(r.price), num(r.discount_price))
+           for r in table.collect()]
+    assert _canon(got) == _canon(want) and len({g[0] for g in got}) == 3
+
+
+def test_documents_of_different_kinds_unite(spark):
+    texts = ['{"a":{"p":1,"q":[],"z":null},"b":[{"x":1.5}]}', '{"a":{"p":2.25,"q":[7]},"b":[{"x":"t"}]}', '{"a":{"p":123456789012}}',
+             "no json", None]  # made-up payloads
+    got = unify_documents(spark.createDataFrame([(t,) for t in texts], "t string"), "t")
+    assert dict(got.dtypes)["doc"] == "struct<a:struct<p:decimal(22,2),q:array<bigint>>,b:array<struct<x:variant>>>"
+    docs = [r.doc for r in got.collect()]
+    assert [d and num(d.a.p) for d in docs] == [1, 2.25, 123456789012, None, None]
+    assert [d and d.b and d.b[0].x.toPython() for d in docs][:2] == [num(1.5), "t"]
+
+
+def test_entities_are_unique_and_linked(spark, case):
+    base, ref = case
+    rows = menus.menu_entity_split(spark, base).collect()
+    ids = {kind: {r.id: r for r in rows if r.entity == kind} for kind in ("restaurant", "catalog", "dish")}
+    assert sum(map(len, ids.values())) == len(rows)
+    assert all(r.parent_id in ids["restaurant"] for r in ids["catalog"].values())
+    assert all(r.parent_id in ids["catalog"] for r in ids["dish"].values())
+    ref = ref[ref.catalog_id.notna() & ref.dish_id.notna()].sort_values(["snapshot_date", "catalog_id", "dish_name"],
+                                                                        ascending=[False, True, True])
+    first = ref.groupby("dish_id").head(1)
+    assert {(i, r.name, r.parent_id) for i, r in ids["dish"].items()} == set(zip(first.dish_id, first.dish_name, first.catalog_id))

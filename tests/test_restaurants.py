@@ -12,7 +12,7 @@ from tests.duckdb_check import assert_same
 
 NAMES = ["listings_typed", "listings_by_district_category", "listing_source_reconcile", "listing_area_lookup",
          "restaurant_bridges", "root_category_flags", "area_dimension_upsert", "restaurant_fact",
-         "opening_hours_expand", "hourly_coverage_features", "schedule_anomalies", "scan_grid_points", "first_scan_point"]
+         "opening_hours_expand", "hourly_coverage_features", "schedule_anomalies", "scan_grid_points", "first_scan_point", "restaurant_directory"]
 
 
 @pytest.mark.parametrize("name", NAMES)

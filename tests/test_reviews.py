@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.functions.reviews import EMOJI_RANGES, split_sentences, strip_emoji
+from lodestar.operators.text import clean_reviews
 from lodestar.plans import reviews as R
 from tests.duckdb_check import assert_same
 
 
-@pytest.mark.parametrize("name", ["review_tfidf", "rating_label_agreement_report"])
+@pytest.mark.parametrize("name", ["review_tfidf", "rating_label_agreement_report", "review_labelling_sample"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
@@ -46,6 +47,20 @@ def test_cleaning_matches_brute_force(spark, data_root, folder):
     assert got == want
 
 
+def test_stage_counts(spark):
+    # made-up reviews: a copy, an emoji, a missing rating, a spam entry, a short and a promotional sentence
+    rows = [(1, 5, "one two three four five six"), (1, 5, "one two three four five six"), (2, 5, "buy\N{GRINNING FACE}"), (3, None, "x"),
+            (4, 4, None), (5, 4, "a b c d e f.g h.see my shop a b c d")]
+    df = spark.createDataFrame(rows, "review_id int, rating int, review string")
+    sentences, counts = clean_reviews(df, text="review", key="review_id", group="rating", spam=["buy"], phrases=["shop"], rules=[])
+    assert sorted(map(tuple, sentences.collect())) == [(1, 0, 5, "one two three four five six"), (5, 0, 4, "a b c d e f")]
+    got = {(r.stage, r.rating): r.rows for r in counts.collect()}
+    assert got == {("emoji_removed", 5): 3, ("emoji_removed", None): 1, ("emoji_removed", 4): 2, ("duplicates_dropped", 5): 2,
+                   ("duplicates_dropped", None): 1, ("duplicates_dropped", 4): 2, ("nulls_dropped", 5): 2, ("nulls_dropped", 4): 1,
+                   ("spam_dropped", 5): 1, ("spam_dropped", 4): 1, ("split", 5): 1, ("split", 4): 3, ("short_dropped", 5): 1,
+                   ("short_dropped", 4): 2, ("phrases_dropped", 5): 1, ("phrases_dropped", 4): 1}
+
+
 def test_split_and_emoji_edges(spark):
     # made-up review text for the test
     df = spark.createDataFrame([("giá 3.5 triệu. ngon...quá\nhết 😀👍⭐️",)], "t string")
@@ -73,9 +88,6 @@ def test_word_vectors_and_embedding_classifier(spark, sf001):
 
 def test_sequence_matrix_is_cyclic(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "zzz"), (3, "")], "review_id long, review string")
-    vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [1.0, 1.0])],
-                                 "word string, v array<double>").select("word", F.expr("array_to_vector(v)").alias("vector")) \
-        if False else None
     from pyspark.ml.functions import array_to_vector
     vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [1.0, 1.0])],
                                  "word string, v array<double>").select("word", array_to_vector("v").alias("vector"))
