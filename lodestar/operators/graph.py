@@ -7,6 +7,8 @@ executor loss. Only loop control and scalars reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -80,18 +82,19 @@ def shortest_path_counts(edges: DataFrame) -> DataFrame:
     roots = edge_vertices(edges)
     frontier = _cut(roots.select(F.col("vertex").alias("root"), "vertex", F.lit(0).alias("depth"),
                                  F.lit(1).cast("long").alias("paths")))
-    visited = frontier
-    depth = 0
+    levels, before = [frontier], frontier
     while True:
-        depth += 1
         step = (frontier.join(adj, frontier["vertex"] == adj["src"])
                 .groupBy("root", F.col("dst").alias("vertex")).agg(F.sum("paths").alias("paths")))
-        nxt = _cut(step.join(visited.select("root", "vertex"), ["root", "vertex"], "left_anti")
-                   .select("root", "vertex", F.lit(depth).alias("depth"), "paths"))
-        if nxt.limit(1).count() == 0:
+        # a neighbour of the last level lies on it, on the one before or on the next
+        last = frontier.select("root", "vertex").unionByName(before.select("root", "vertex"))
+        nxt = _cut(step.join(last, ["root", "vertex"], "left_anti")
+                   .select("root", "vertex", F.lit(len(levels)).alias("depth"), "paths"))
+        if not nxt.take(1):
             break
-        visited = _cut(visited.unionByName(nxt))
-        frontier = nxt
+        before, frontier = frontier, nxt
+        levels.append(nxt)
+    visited = reduce(DataFrame.unionByName, levels)
     return visited.select("root", "vertex", F.col("depth").cast("int"), F.col("paths").cast("long"))
 
 

@@ -4,16 +4,19 @@ loss, and permutation importance."""
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.session import checkpoint_root
+from lodestar.operators.ordering import row_positions
+from lodestar.operators.stats import SKETCH, exact_percentiles
+from lodestar.session import checkpoint_root, materialize
 
 ROWS_PER_PARTITION = 200_000
 
@@ -67,8 +70,7 @@ class FittedMatrix:
 
 def fit_matrix(train: DataFrame, spec: MatrixSpec) -> FittedMatrix:
     """Medians and category levels from training rows only (levels ascending, NULL first)."""
-    med = train.agg(*[F.median(c).alias(c) for c in spec.median_cols]).first() if spec.median_cols else {}
-    medians = {c: float(med[c]) if med[c] is not None else 0.0 for c in spec.median_cols}
+    medians = {c: m or 0.0 for c, (m,) in exact_percentiles(train, spec.median_cols, [0.5]).items()}
     levels = {}
     for c in spec.onehot_cols:
         vals = [r[0] for r in train.select(c).distinct().collect()]
@@ -104,7 +106,7 @@ def fit_huber_boosting(train: DataFrame, label: str, alpha: float, trees: int =
     models = []
     for m in range(trees):
         r = F.col("y") - F.col("F")
-        delta = cur.agg(F.percentile(F.abs(r), alpha)).first()[0] or 0.0
+        delta = cur.agg(F.percentile_approx(F.abs(r), alpha, SKETCH)).first()[0] or 0.0
         g = F.when(F.abs(r) <= delta, r).otherwise(F.signum(r) * F.lit(delta))
         fit_on = cur.withColumn("g", g)
         tree = DecisionTreeRegressor(featuresCol="fv", labelCol="g", maxDepth=depth, seed=seed + m).fit(fit_on)
@@ -131,10 +133,17 @@ def fit_huber_grid(train: DataFrame, label: str, alphas: Sequence[float], **kw)
 
 
 def seeded_permutations(df: DataFrame, key: str, repeats: int, seed: int) -> DataFrame:
-    """(rep, key, donor): in every repetition, each row takes its values from ``donor``, a seeded permutation."""
-    reps = df.select(key).withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    by_key = Window.partitionBy("rep").orderBy(key)
-    by_hash = Window.partitionBy("rep").orderBy(F.md5(F.concat_ws(":", F.lit(seed), "rep", F.col(key))), key)
-    a = reps.withColumn("_k", F.row_number().over(by_key))
-    b = reps.withColumn("_k", F.row_number().over(by_hash)).select("rep", "_k", F.col(key).alias("donor"))
-    return a.join(b, ["rep", "_k"]).select("rep", key, "donor")
+    """(rep, key, donor): in every repetition, each row takes its values from ``donor``, a seeded permutation.
+
+    Rows get places in one hashed order. A repetition maps places one to one, so it
+    needs no order of its own.
+    """
+    placed = materialize(row_positions(df.select(key), [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)], "at")
+                         .withColumn("at", F.col("at") - 1), "permutations")
+    n, draw, maps = placed.count(), random.Random(seed), []
+    for rep in range(repeats):
+        # a stride without a common divisor with n visits every place once
+        stride = next((s for s in iter(lambda: draw.randrange(1, n + 1), None) if math.gcd(s, n) == 1), 1) if n else 1
+        maps.append(F.struct(F.lit(rep).alias("rep"), ((F.col("at") * stride + draw.randrange(n or 1)) % max(n, 1)).alias("from")))
+    taken = placed.select(key, F.inline(F.array(*maps)))
+    return taken.join(placed.select(F.col("at").alias("from"), F.col(key).alias("donor")), "from").select("rep", key, "donor")

@@ -7,7 +7,7 @@ gets every audited day without a join against a separate calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,9 +34,15 @@ def job_calendar(runs: DataFrame, first: str, last: str, job: str = "dag_id") ->
     return runs.select(job).distinct().select(job, F.explode(days).alias("day"))
 
 
+def _runs_between(runs: DataFrame, first: Column, last: str, logical_ts: str = "execution_date") -> DataFrame:
+    """Runs of the days ``first`` to ``last``, by a filter that reaches the scan."""
+    ts = F.col(logical_ts)
+    return runs.filter((ts >= first) & (ts < F.date_add(F.lit(last).cast("date"), 1)))
+
+
 def failed_days(runs: DataFrame, first: str, last: str, job: str = "dag_id", **kw) -> DataFrame:
     """Per job, the days in [first, last] with no run ('missing') or whose latest run failed ('failed')."""
-    health = latest_run_state(runs, job=job, **kw)
+    health = latest_run_state(_runs_between(runs, F.lit(first).cast("date"), last), job=job, **kw)
     grid = job_calendar(runs, first, last, job)
     joined = grid.join(health, [job, "day"], "left")
     problem = F.when(F.col("ok").isNull(), F.lit("missing")).when(~F.col("ok"), F.lit("failed"))
@@ -51,8 +57,8 @@ def trailing_failures(runs: DataFrame, first: str, last: str, window_days: int =
     The calendar starts ``window_days - 1`` days before ``first`` so the first
     report day sees a full window; a day without runs counts as failed.
     """
-    health = latest_run_state(runs, job=job, **kw)
     grid_first = F.date_sub(F.lit(first).cast("date"), window_days - 1)
+    health = latest_run_state(_runs_between(runs, grid_first, last), job=job, **kw)
     grid = runs.select(job).distinct().select(
         job, F.explode(F.sequence(grid_first, F.lit(last).cast("date"))).alias("day"))
     flagged = grid.join(health.select(job, "day", "ok"), [job, "day"], "left")

@@ -14,23 +14,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def describe(df: DataFrame, cols: Sequence[str], quartiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Per column: count, mean, sample deviation, min, linearly interpolated quartiles, max.
+SKETCH = 10_000  # rank errors are at most one in so many rows
+
+
+def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], few: int = 100_000) -> dict[str, list[float | None]]:
+    """Per column, its linearly interpolated percentiles, exact with bounded memory.
 
-    ``percentile`` is exact; its partial buffers hold one counter per distinct
-    value, so it stays small for measured quantities with bounded precision.
+    A sketch brackets each percentile between two values. The bracket is narrowed by
+    further sketches until it holds at most ``few`` rows, or no longer shrinks because
+    rows share values; only what lies inside is then counted value by value. Null
+    counts in no percentile, and a column without values has none.
     """
+    counts = df.agg(*(F.count(c) for c in cols)).first()
+    wanted = {(c, p): (n - 1) * p for c, n in zip(cols, counts) for p in probs if n}  # position from 0
+    bounds: dict = {t: (None, None) for t in wanted}
+    inside, below = {(c, p): n for c, n in zip(cols, counts) for p in probs}, dict.fromkeys(wanted, 0)
+    open_ = set(wanted)
+
+    def within(target) -> Column:
+        value, (low, high) = F.col(target[0]).cast("double"), bounds[target]
+        return value if low is None else F.when(value.between(low, high), value)
+
+    while open_ := {t for t in open_ if inside[t] > few}:
+        order = sorted(open_)
+        margin = 4.0 / SKETCH
+        at = [(wanted[t] - below[t]) / inside[t] for t in order]
+        found = df.agg(*(F.percentile_approx(within(t), [max(0.0, a - margin), min(1.0, a + margin)], SKETCH)
+                         for t, a in zip(order, at))).first()
+        tried = {t: tuple(edges) for t, edges in zip(order, found)}
+        sizes = df.agg(*(c for t in order for c in (F.count_if(F.col(t[0]).cast("double") < tried[t][0]),
+                                                    F.count_if(F.col(t[0]).cast("double").between(*tried[t]))))).first()
+        for i, t in enumerate(order):
+            under, held = sizes[2 * i], sizes[2 * i + 1]
+            smaller = held < inside[t] and under <= wanted[t] <= under + held - 1
+            if smaller:
+                bounds[t], below[t], inside[t] = tried[t], under, held
+            if not smaller or tried[t][0] == tried[t][1]:
+                open_.discard(t)
+    if not wanted:
+        return {c: [None] * len(probs) for c in cols}
+    order = sorted(wanted)
+    found = df.agg(*(F.percentile(within(t), (wanted[t] - below[t]) / max(inside[t] - 1, 1)) for t in order)).first()
+    values = dict(zip(order, found))
+    return {c: [values.get((c, p)) for p in probs] for c in cols}
+
+
+def describe(df: DataFrame, cols: Sequence[str], quartiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Per column: count, mean, sample deviation, min, linearly interpolated quartiles, max."""
+    exact = exact_percentiles(df, cols, quartiles)
     aggs: list[Column] = []
     for i, c in enumerate(cols):
         x = F.col(c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).cast("double").alias(f"lo{i}"), F.max(x).cast("double").alias(f"hi{i}"),
-                 F.percentile(x, F.array(*[F.lit(q) for q in quartiles])).alias(f"q{i}")]
+                 F.min(x).cast("double").alias(f"lo{i}"), F.max(x).cast("double").alias(f"hi{i}")]
     one = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"n{i}").alias("count"),
                               F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("std"),
                               F.col(f"lo{i}").alias("min"),
-                              *[F.col(f"q{i}")[j].alias(f"p{int(round(q * 100))}") for j, q in enumerate(quartiles)],
+                              *[F.lit(v).cast("double").alias(f"p{int(round(q * 100))}") for q, v in zip(quartiles, exact[c])],
                               F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)])
     return one.select(F.inline(rows))
 
@@ -55,12 +96,14 @@ def equal_width_histogram(df: DataFrame, key: str, value: str, bins: int = 10) -
     Empty bins appear with count 0. When min = max every value falls in bin 0.
     The per-key min/max table joins back to the values (AQE broadcasts it when small).
     """
-    vals = df.select(key, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    # equal readings of a key travel as one row with their number
+    vals = (df.select(key, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+            .groupBy(key, "v").agg(F.count(F.lit(1)).alias("n")))
     stats = vals.groupBy(key).agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / bins)
     b = F.when(F.col("w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).cast("int")
-    counts = vals.join(stats, key).groupBy(key, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = vals.join(stats, key).groupBy(key, b.alias("bin")).agg(F.sum("n").alias("count"))
     grid = stats.select(key, "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (grid.join(counts, [key, "bin"], "left")
             .select(key, "bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),

@@ -84,14 +84,14 @@ def order_growth_model(spark: SparkSession, base_dir: str) -> DataFrame:
         "split", "rows", "rmse", "rmsle", "mape", "zero_actuals", "baseline_rmse")
 
 
-def boosting_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+def boosting_grid_search(spark: SparkSession, base_dir: str, trees: int = 100) -> DataFrame:
     """Validation MAPE and RMSLE for squared and Huber loss at each alpha; squared loss is fitted once."""
     table, fitted = model_inputs(spark, base_dir)
     rows = _model_rows(table, fitted).cache()
     train, valid = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
     mean = train.agg(F.avg("y")).first()[0]
-    squared = regression_summary(gbt_predict(fit_gbt(train, "y"), valid), "y", "prediction", "split", mean).first()
-    huber = fit_huber_grid(train, "y", ALPHAS)
+    squared = regression_summary(gbt_predict(fit_gbt(train, "y", trees), valid), "y", "prediction", "split", mean).first()
+    huber = fit_huber_grid(train, "y", ALPHAS, trees=trees)
     results = [("squared", a, squared["mape"], squared["rmsle"]) for a in ALPHAS]
     for a in ALPHAS:
         s = regression_summary(huber[a](valid), "y", "prediction", "split", mean).first()

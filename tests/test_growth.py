@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators.models import fit_matrix
+from lodestar.operators.models import fit_matrix, seeded_permutations
 from lodestar.plans import growth as G
 from tests.duckdb_check import duck_rows
 from lodestar.plans import restaurants as R
@@ -42,6 +42,25 @@ def test_missing_prices_take_the_training_median(spark):
     assert sorted(f[at[0]] for f in features) == [10.0, 20.0, 30.0, 40.0, 90.0]
 
 
+def test_permutations_use_every_row_once(spark):
+    df = spark.createDataFrame([(i * i,) for i in range(60)], "id long")
+    rows = seeded_permutations(df, "id", 4, 1).collect()
+    by_rep = {rep: {r.id: r.donor for r in rows if r.rep == rep} for rep in range(4)}
+    for one in by_rep.values():
+        assert sorted(one) == sorted(one.values()) == [i * i for i in range(60)]
+    assert len({tuple(sorted(one.items())) for one in by_rep.values()}) == 4
+    assert seeded_permutations(df.limit(0), "id", 4, 1).count() == 0
+
+
+def test_grid_search_scores_every_setting(spark, sf001):
+    rows = G.boosting_grid_search(spark, sf001, trees=4).collect()
+    assert sorted((r.loss, r.alpha) for r in rows) == [(loss, a) for loss in ("huber", "squared") for a in G.ALPHAS]
+    assert len({(r.mape, r.rmsle) for r in rows if r.loss == "squared"}) == 1
+    for best, value in (("best_mape", "mape"), ("best_rmsle", "rmsle")):
+        low = min(r[value] for r in rows)
+        assert {r[best] for r in rows if r[value] == low} == {True} and not any(r[best] for r in rows if r[value] > low)
+
+
 def test_growth_model_beats_mean_and_importance_law(spark, sf001):
     rows = {r.split: r for r in G.order_growth_model(spark, sf001).collect()}
     assert rows["validation"].rmse < rows["validation"].baseline_rmse

@@ -1,9 +1,10 @@
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators.stats import nice_bin_width
+from lodestar.operators.stats import exact_percentiles, nice_bin_width
 from lodestar.plans import cars, meters
 from tests.duckdb_check import assert_same, duck_rows
 
@@ -64,3 +65,16 @@ def test_linear_model_beats_half_the_baseline_and_matches_least_squares(spark, s
     rmse = float(np.sqrt(np.mean((x @ beta - train.price) ** 2)))
     assert got["train"].rmse == pytest.approx(rmse, rel=1e-6)
     assert got["train"].rows + got["validation"].rows == len(frame)
+
+
+def test_exact_percentiles_narrow_brackets(spark):
+    """Few rows may be held at a time, so brackets shrink; half of one column is a single value."""
+    rng = np.random.default_rng(3)
+    table = {"x": rng.normal(size=30_000), "ties": np.where(rng.random(30_000) < 0.5, 7.0, rng.normal(7, 3, 30_000)),
+             "few": np.where(np.arange(30_000) < 3, np.arange(30_000), np.nan), "none": np.full(30_000, np.nan)}
+    df = spark.createDataFrame(pd.DataFrame(table)).select(*(F.when(~F.isnan(c), F.col(c)).alias(c) for c in table))
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = exact_percentiles(df, list(table), probs, few=500)
+    for c, values in table.items():
+        held = values[~np.isnan(values)]
+        assert got[c] == (pytest.approx(np.quantile(held, probs).tolist()) if len(held) else [None] * 5), c
