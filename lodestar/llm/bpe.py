@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WIDTH = 1 << 32
 NONE = np.iinfo(np.int64).max
-CACHED = 200_000
-SLOTS = 21  # bits of a slot number in the table of pairs
+CACHED = 100_000
+SLOTS = 19  # bits of a slot number in the table of pairs
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,21 +67,27 @@ class Merges:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         pairs = {(ranks[token[:i]] * WIDTH + ranks[token[i:]]): rank for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-        self.keys, self.joined = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS, np.int32)
-        left, values = np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64)
+        self.pairs, self.results = np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int32)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.tokens = Pieces(tokens)
+
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs and what they join to, by slot; built where it is used, so that only the pairs travel."""
+        keys, joined = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS, np.int32)
+        left, values = self.pairs, self.results
         slot = self.slot(left)
         while len(left):  # a taken slot passes its pair on to the next one
             _, first = np.unique(slot, return_index=True)
-            free = first[self.keys[slot[first]] < 0]
-            self.keys[slot[free]], self.joined[slot[free]] = left[free], values[free]
+            free = first[keys[slot[first]] < 0]
+            keys[slot[free]], joined[slot[free]] = left[free], values[free]
             rest = np.ones(len(left), bool)
             rest[free] = False
             left, values, slot = left[rest], values[rest], (slot[rest] + 1) % (1 << SLOTS)
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.tokens = Pieces(tokens)
+        return keys, joined
 
     @staticmethod
     def slot(pair: np.ndarray) -> np.ndarray:
@@ -88,11 +95,12 @@ class Merges:
 
     def rank(self, pair: np.ndarray) -> np.ndarray:
         """The token each pair joins to, or ``NONE``."""
-        out, at, slot = np.full(len(pair), NONE), np.arange(len(pair)), self.slot(pair)
+        (keys, joined), out = self.table, np.full(len(pair), NONE)
+        at, slot = np.arange(len(pair)), self.slot(pair)
         while len(at):
-            found = self.keys[slot]
+            found = keys[slot]
             same = found == pair[at]
-            out[at[same]] = self.joined[slot[same]]
+            out[at[same]] = joined[slot[same]]
             on = ~same & (found >= 0)
             at, slot = at[on], (slot[on] + 1) % (1 << SLOTS)
         return out
@@ -131,7 +139,7 @@ class Encoder:
 
     def clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Folds the chunks not met before."""
@@ -144,7 +152,7 @@ class Encoder:
         starts = np.concatenate([[0], ends[:-1]])
         self.starts = np.concatenate([self.starts, starts + len(self.ids)])
         self.lengths = np.concatenate([self.lengths, ends - starts])
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.number.update(zip(new, range(len(self.number), len(self.starts))))
 
     def encode(self, raw: list[str]) -> tuple[np.ndarray, np.ndarray]:

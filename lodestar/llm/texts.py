@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from lodestar.session import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
