@@ -98,10 +98,13 @@ def _tokens(col: str) -> F.Column:
     return F.filter(F.split(F.lower(F.col(col)), r"(?U)\s+"), lambda t: t != "")
 
 
-def word_vector_model(docs: DataFrame):
+def word_vector_model(docs: DataFrame, passes: int = 3, words_per_task: int = 500_000):
+    """Skip-gram vectors; tasks learn side by side, so their number follows the corpus and small ones use a single task."""
+    tokens = docs.select(_tokens("review").alias("tokens"))
+    words = tokens.agg(F.sum(F.size("tokens"))).first()[0] or 0
     w2v = Word2Vec(vectorSize=128, windowSize=5, minCount=5, seed=SEED, inputCol="tokens", outputCol="vec",
-                   numPartitions=4, maxIter=1)
-    return w2v.fit(docs.select(_tokens("review").alias("tokens")))
+                   numPartitions=words // words_per_task + 1, maxIter=passes)
+    return w2v.fit(tokens)
 
 
 def review_word_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
