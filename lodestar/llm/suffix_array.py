@@ -9,8 +9,10 @@ whose anchor occurs nowhere else are unique and never leave their document.
 The other runs are sent as pieces of text, equal pieces once, to the shard of their
 anchor. A shard sorts its suffixes by rank doubling, refining only groups that are
 still tied (Larsson and Sadakane's method), down to ``length`` bytes; ties that
-remain are the repeats. Pieces of a very common anchor are dealt over many shards,
-which then merge what they found by the strings themselves.
+remain are the repeats. The strings of a very common anchor are first cut again, at
+anchors almost as long as a string, which leaves out all but the text they share.
+Where even such an anchor is very common, its pieces are dealt over many shards, which
+then merge what they found by the strings themselves.
 """
 
 from __future__ import annotations
@@ -36,14 +38,14 @@ def words_at(text: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(text), f"{order}u8", np.concatenate([text, np.zeros(8, np.uint8)]), strides=(1,)).astype(np.uint64)
 
 
-def gram_hashes(text: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on."""
-    word, grams = words_at(text), max(len(text) - GRAM + 1, 0)
+def gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position on, a multiple of eight."""
+    word, grams = words_at(text), max(len(text) - gram + 1, 0)
     low = word[:grams] * _MIX[0]
-    for j in range(1, GRAM // 8):
+    for j in range(1, gram // 8):
         low ^= low >> np.uint64(29)
         low += word[8 * j:8 * j + grams]
-        low *= _MIX[j]
+        low *= _MIX[j % len(_MIX)]
     low ^= low >> np.uint64(32)
     return low
 
@@ -57,12 +59,12 @@ def anchors(grams: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(grams[:strings], grams[width - size:width - size + strings])
 
 
-def anchor_runs(raw: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def anchor_runs(raw: list[bytes], length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """Every run of strings with one anchor: document, first start, number of starts, anchor, and how often its gram stands there."""
     sizes = np.array([len(t) for t in raw], np.int64)
     first = np.cumsum(sizes) - sizes
-    width = length - GRAM + 1
-    grams = gram_hashes(np.frombuffer(b"".join(raw), np.uint8))
+    width = length - gram + 1
+    grams = gram_hashes(np.frombuffer(b"".join(raw), np.uint8), gram)
     low = anchors(grams, width)
     strings = np.maximum(sizes - length + 1, 0)  # of each document
     edges = np.concatenate([first, first + strings, np.flatnonzero(low[1:] != low[:-1]) + 1])
@@ -197,7 +199,25 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
             .groupBy("content").agg(F.min(F.struct("no_id", "id", "row", "start", "count", "anchor", "times")).alias("_f"),
                                     F.count(F.lit(1)).alias("copies"))
             .select("_f.*", "copies", (F.col("_f.times") > F.col("copies")).alias("shared")))
-    wanted = once.filter("shared").groupBy(F.col("row").alias("_row")).agg(
+    shared = once.filter("shared").select(F.col("row").alias("_row"), "start", "count", "anchor", "times")
+
+    def narrower(batch: pa.RecordBatch) -> dict[str, object]:
+        runs = batch.column("_runs")
+        each = [[raw[since:upto] for since, upto in mine] for raw, mine in zip(unpack(batch), ranges(runs, length))]
+        piece, start, count, anchor, stands = anchor_runs([p for mine in each for p in mine], length, (length - 8) // 8 * 8)
+        start += runs.flatten().field("start").to_numpy()[piece]
+        ends = np.cumsum([0, *map(len, each)])  # pieces before each row
+        parts = [*(pa.array(x.astype(np.int32)) for x in (start, count, stands)), pa.array(anchor.view(np.int64))]
+        return {"runs": pa.ListArray.from_arrays(pa.array(np.searchsorted(piece, ends), pa.int32()),
+                                                 pa.StructArray.from_arrays(parts, ["start", "count", "stands", "anchor"]))}
+
+    # strings of a very common anchor are told apart by longer grams, and most then stand alone
+    crowded = shared.filter(F.col("times") > COMMON).groupBy("_row").agg(F.collect_list(F.struct("start", "count")).alias("_runs"))
+    narrow = texts.map_batches(packed.join(crowded, "_row"), narrower,
+                               "runs array<struct<start:int,count:int,stands:int,anchor:long>>", ["_row"], 200)
+    narrow = narrow.select("_row", F.explode("runs").alias("_r")).select("_row", "_r.*")  # run twice, which costs less than a job of its own
+    again = narrow.groupBy("anchor").agg(F.sum("stands").alias("times")).filter("times > 1")
+    wanted = shared.filter(F.col("times") <= COMMON).unionByName(narrow.drop("stands").join(again, "anchor")).groupBy("_row").agg(
         F.collect_list(F.struct("start", "count", "anchor", "times")).alias("_runs"))
 
     def pieces(batch: pa.RecordBatch) -> dict[str, object]:
