@@ -1,14 +1,15 @@
 """Text scores from a class-based bigram model (Brown classes by exchange clustering).
 
-A token's probability is that of its class after the previous token's class, times
-that of the word within its class. Word counts cover the whole training corpus, and
-every word has a class learned from its own neighbours.
+A token's probability is that of its class after the previous token, times that of the
+word within its class. Word counts cover the whole training corpus, and every word has
+a class learned from its own neighbours.
 
-Clustering starts from the most frequent words, exchanged one by one, and from groups
-of the other words by their ending. Sweeps over the whole vocabulary follow: each
-counts the classes beside every word and moves the word to the class that makes them
-likeliest. Words and classes stay in Spark tables; tasks hold only the ``FREQUENT``
-most frequent words. Clustering tells other words by 62-bit hashes.
+Tasks hold the ``FREQUENT`` most frequent words and the most frequent endings; as a
+neighbour, any other word counts by its ending. Texts are encoded by these codes once.
+Clustering starts from the most frequent words and the endings, exchanged one by one.
+Sweeps over all codes follow: each counts the classes beside every code and moves it to
+the class that makes them likeliest. Last, every other word takes the class that makes
+it likeliest after the words before it; a 62-bit hash stands for the word until then.
 
 Scoring takes a text's other words out, joins them with the vocabulary and puts their
 counts and classes back in place. Words unseen in training take their ending's class.
@@ -19,7 +20,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -36,8 +36,8 @@ ENDING = 2  # characters that name a word's group
 PRIOR = 0.1  # added to every word count
 BACKOFF = 20.0  # weight of the class frequencies against the observed transitions
 HELD_WORDS = 500_000  # distinct words a task counts before it hands them on
-SWEEPS = 4  # over the whole vocabulary, at most
-END_KEY, RARE_KEY = -1, 1 << 62  # keys of a text's end, and from where on those of words that are not frequent
+SWEEPS = 4  # over all codes, at most
+RARE_KEY = 1 << 62  # from where on the keys of words that are not frequent lie
 END, OTHER = 0, 1  # symbols of a text's end and of words with a rare ending
 
 
@@ -81,6 +81,14 @@ class Lexicon:
         symbol[rare] = [self.endings.get(words[i][-ENDING:], OTHER) for i in rare.tolist()]
         return at, symbol
 
+    def codes(self, words: list[str]) -> np.ndarray:
+        """Place in ``words``, or beyond them the symbol of the ending."""
+        at, symbol = self.ids(words)
+        return np.where(at < 0, len(self.words) + symbol, at)
+
+    def code_symbols(self) -> np.ndarray:
+        return np.append(self.symbols[:-1], np.arange(2 + len(self.endings)))
+
     def keys(self, words: list[str]) -> np.ndarray:
         """Place in ``words``, or a hash from ``RARE_KEY`` on."""
         return np.fromiter((self.words[w] if w in self.words else
@@ -107,25 +115,68 @@ def read_lexicon(vocabulary: DataFrame, texts_seen: int) -> Lexicon:
                    np.array([*symbols, OTHER]), endings, len(types), types)
 
 
-def count_transitions(docs: DataFrame, text: str, lexicon: Lexicon) -> np.ndarray:
-    """Symbol bigrams over all texts, each text between two ends."""
-    size = lexicon.size
+def encode_texts(docs: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+    """(codes, others): the codes of many texts in a row, an end around each, and the keys of those that are not frequent."""
+    first_rare = len(lexicon.words)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                parts = [np.array([END])]
-                for raw in texts.utf8(whole.column(0).slice(start, 2000)):
-                    parts += [lexicon.ids(words_of(raw))[1], np.array([END])]
-                line = np.concatenate(parts)
-                pair, n = np.unique(line[:-1] * size + line[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n, pa.int64())], ["pair", "n"])
+            for batch in texts.pieces(whole, 5000):
+                ids: dict[str | None, int] = {None: 0}
+                parts = [np.array([0])]
+                for raw in texts.utf8(batch.column(0)):
+                    words = words_of(raw)
+                    parts += [np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words)), np.array([0])]
+                line, known = np.concatenate(parts), list(ids)[1:]
+                codes = np.append(first_rare + END, lexicon.codes(known)).astype(np.int32)
+                rare = np.flatnonzero(codes > first_rare + END)
+                keys = np.zeros(len(codes), np.int64)
+                keys[rare] = lexicon.keys([known[i - 1] for i in rare.tolist()])
+                others = keys[line]
+                yield pa.RecordBatch.from_arrays([pa.array([codes[line].tobytes()], pa.binary()),
+                                                  pa.array([others[others > 0].tobytes()], pa.binary())], ["codes", "others"])
+
+    return docs.select(text).mapInArrow(make, "codes binary, others binary")
+
+
+def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The encoded texts of each row, and the keys of their other words."""
+    for batch in batches:
+        for codes, others in zip(*batch.columns):
+            yield np.frombuffer(codes.as_py(), np.int32).astype(np.int64), np.frombuffer(others.as_py(), np.int64)
+
+
+def nonzero_cells(counts: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    """(key, k, n): row, column and value of what is not zero in a table laid out flat."""
+    at = np.flatnonzero(counts)
+    for some in np.array_split(at, len(at) // 500_000 + 1):
+        yield cell_rows(some // width, some % width, counts[some])
+
+
+def cell_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["key", "k", "n"])
+
+
+def count_transitions(encoded: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """Symbol bigrams over all texts, each text between two ends."""
+    size, symbols = lexicon.size, lexicon.code_symbols()
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for codes, _ in lines(batches):
+            line = symbols[codes]
+            np.add.at(counts, line[:-1] * size + line[1:], 1)
+        yield from nonzero_cells(counts, size)
+
+    return square(encoded.mapInArrow(make, "key long, k long, n long"), size)  # at most the square of the number of symbols
 
-    counted = docs.select(text).mapInArrow(make, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    got = counted.toArrow().to_pandas()  # at most the square of the number of symbols
-    out = np.zeros(size * size)
-    out[got["pair"].to_numpy(np.int64)] = got["n"]
-    return out.reshape(size, size)
+
+def square(cells: DataFrame, size: int) -> np.ndarray:
+    """Sums of ``n`` by ``key`` and ``k``, both under ``size``."""
+    got = cells.groupBy("key", "k").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    out = np.zeros((size, size))
+    out[got["key"].to_numpy(np.int64), got["k"].to_numpy(np.int64)] = got["n"]
+    return out
 
 
 def words_of(raw: bytes) -> list[str]:
@@ -203,40 +254,39 @@ def fit_model(joint: np.ndarray, types: np.ndarray) -> ClassModel:
     return ClassModel(np.log10(transition), tokens, types)
 
 
-def count_pairs(docs: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    """(l, r, n): how often the word with key ``r`` follows that with key ``l``; a pair may have several rows."""
+def gather(cells: DataFrame) -> DataFrame:
+    """Each key with ``beside``, the classes met, and their ``times``."""
+    return (cells.repartition("key").groupBy("key", "k").agg(F.sum("n").alias("n"))  # one shuffle serves both groupings
+            .groupBy("key").agg(F.collect_list(F.struct("k", "n")).alias("_b"))
+            .select("key", F.col("_b.k").alias("beside"), F.col("_b.n").alias("times")))
+
+
+def neighbour_classes(encoded: DataFrame, label: np.ndarray) -> DataFrame:
+    """For each code the classes after it and, from ``CLASSES`` on, before it."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 5000):
-                ids: dict[str | None, int] = {None: 0}
-                parts = [np.array([0])]
-                for raw in texts.utf8(whole.column(0).slice(start, 5000)):
-                    words = words_of(raw)
-                    parts += [np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words)), np.array([0])]
-                line = np.concatenate(parts)
-                keys = np.append(END_KEY, lexicon.keys(list(ids)[1:]))
-                pair, n = np.unique(line[:-1] * len(ids) + line[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[pair // len(ids)]), pa.array(keys[pair % len(ids)]),
-                                                  pa.array(n, pa.int64())], ["l", "r", "n"])
+        counts = np.zeros(len(label) * 2 * CLASSES, np.int32)
+        for line, _ in lines(batches):
+            c, place = label[line], line * 2 * CLASSES
+            np.add.at(counts, place[:-1] + c[1:], 1)
+            np.add.at(counts, place[1:] + CLASSES + c[:-1], 1)
+        yield from nonzero_cells(counts, 2 * CLASSES)
 
-    return docs.select(text).mapInArrow(make, "l long, r long, n long")
+    return gather(encoded.mapInArrow(make, "key long, k long, n long"))
 
 
-def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each (key, c) of ``classes`` with ``beside``, the classes after it and, from ``CLASSES`` on, before it, and their ``times``.
+def classes_before(encoded: DataFrame, label: np.ndarray, frequent: int) -> DataFrame:
+    """For each other word the classes before it, from ``CLASSES`` on; the words and ends that tasks know are summed by class."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(CLASSES * 2 * CLASSES, np.int64)
+        for line, others in lines(batches):
+            c, rare = label[line], line[1:] > frequent + END
+            np.add.at(known, (c[1:] * 2 * CLASSES + CLASSES + c[:-1])[~rare], 1)
+            keys, word = np.unique(others, return_inverse=True)
+            pair, n = np.unique(word * CLASSES + c[:-1][rare], return_counts=True)
+            yield cell_rows(keys[pair // CLASSES], CLASSES + pair % CLASSES, n)
+        yield from nonzero_cells(known, 2 * CLASSES)
 
-    Frequent neighbours meet a broadcast of bounded size; only the others are shuffled to their classes.
-    """
-    named = classes.select(F.col("key").alias("_k"), "c")
-    frequent, rare = F.broadcast(named.filter(F.col("_k") < RARE_KEY)), named.filter(F.col("_k") >= RARE_KEY)
-    sides = []
-    for own, other, shift in (("l", "r", 0), ("r", "l", CLASSES)):
-        for part in (pairs.join(frequent, F.col(other) == F.col("_k")),
-                     pairs.filter(F.col(other) >= RARE_KEY).join(rare, F.col(other) == F.col("_k"))):
-            sides.append(part.select(F.col(own).alias("key"), (F.col("c") + shift).alias("k"), "n"))
-    cells = reduce(DataFrame.unionByName, sides).groupBy("key", "k").agg(F.sum("n").alias("n"))
-    return (cells.groupBy("key").agg(F.collect_list(F.struct("k", "n")).alias("_b")).join(classes, "key")
-            .select("key", "c", F.col("_b.k").alias("beside"), F.col("_b.n").alias("times")))
+    return gather(encoded.mapInArrow(make, "key long, k long, n long"))
 
 
 def likelihood(joint: np.ndarray) -> float:
@@ -244,28 +294,28 @@ def likelihood(joint: np.ndarray) -> float:
     return sum(sign * (x * np.log(np.maximum(x, 1))).sum() for sign, x in ((1, joint), (-1, joint.sum(0)), (-1, joint.sum(1))))
 
 
-def learn_classes(pairs: DataFrame, classes: DataFrame, sweeps: int = SWEEPS) -> tuple[DataFrame, ClassModel]:
-    """Moves every word to its likeliest class, sweep by sweep, for as long as the texts get likelier."""
-    best = None
-    for sweep in range(sweeps + 1):
-        beside = materialize(neighbour_classes(pairs, classes), "classes")
-        got = (beside.select("c", F.explode(F.arrays_zip("beside", "times")).alias("_b")).filter(F.col("_b.beside") < CLASSES)
-               .groupBy("c", F.col("_b.beside").alias("d")).agg(F.sum("_b.times").alias("n")).toArrow().to_pandas())
-        joint, types = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
-        joint[got["c"].to_numpy(np.int64), got["d"].to_numpy(np.int64)] = got["n"]
+def learn_classes(encoded: DataFrame, label: np.ndarray, end: int) -> tuple[np.ndarray, ClassModel]:
+    """Moves every code to its likeliest class, sweep by sweep, for as long as the texts get likelier."""
+    best = beside = None
+    for sweep in range(SWEEPS + 1):
+        beside = materialize(neighbour_classes(encoded, label), "classes", beside)
+        own = texts.map_batches(beside, lambda batch, label=label: {"c": label[batch.column("key").to_numpy()]}, "c long",
+                                ["beside", "times"], 20_000)
+        joint = square(own.select(F.col("c").alias("key"), F.explode(F.arrays_zip("beside", "times")).alias("_b"))
+                       .select("key", F.col("_b.beside").alias("k"), F.col("_b.times").alias("n")).filter(F.col("k") < CLASSES), CLASSES)
         if best and likelihood(joint) <= best[0]:
             break
-        for c, n in classes.filter(F.col("key") != END_KEY).groupBy("c").count().collect():
-            types[c] = n
-        model = fit_model(joint, types)
-        best = likelihood(joint), classes, model
-        if sweep < sweeps:
-            classes = materialize(texts.map_batches(beside, likeliest_class(model), "c long", ["key"], 20_000), "classes")
+        best = likelihood(joint), label, fit_model(joint, np.zeros(CLASSES))
+        if sweep < SWEEPS:
+            moved = texts.map_batches(beside, likeliest_class(best[2]), "c long", ["key"], 20_000).toArrow().to_pandas()
+            label = label.copy()
+            label[moved["key"].to_numpy(np.int64)] = moved["c"]
+            label[end] = END
     return best[1:]
 
 
 def likeliest_class(model: ClassModel) -> Callable[[pa.RecordBatch], dict[str, object]]:
-    """The class that makes the classes beside each word likeliest; the text end keeps its own."""
+    """The class that makes the classes beside each key likeliest; that of text ends is never taken."""
     weights = np.concatenate([model.transition.T, model.transition - np.log10(model.tokens + PRIOR)])
 
     def move(batch: pa.RecordBatch) -> dict[str, object]:
@@ -275,11 +325,29 @@ def likeliest_class(model: ClassModel) -> Callable[[pa.RecordBatch], dict[str, o
         counts[row, beside.flatten().to_numpy()] = times.flatten().to_numpy()
         gain = counts @ weights
         gain[:, END] = -np.inf
-        return {"c": np.where(batch.column("key").to_numpy() == END_KEY, END, gain.argmax(1))}
+        return {"c": gain.argmax(1)}
 
     return move
 
 
+def place_others(encoded: DataFrame, label: np.ndarray, frequent: int, model: ClassModel) -> tuple[DataFrame, ClassModel]:
+    """(key, c): the likeliest class of every other word, and the model of all words in their classes."""
+    likeliest = likeliest_class(model)
+
+    def place(batch: pa.RecordBatch) -> dict[str, object]:
+        key = batch.column("key").to_numpy()
+        return {"c": np.where(key < CLASSES, key, likeliest(batch)["c"])}
+
+    placed = materialize(texts.map_batches(classes_before(encoded, label, frequent), place, "c long", ["key", "beside", "times"],
+                                           20_000), "classes")
+    joint = square(placed.select(F.explode(F.arrays_zip("beside", "times")).alias("_b"), F.col("c").alias("k"))
+                   .select((F.col("_b.beside") - CLASSES).alias("key"), "k", F.col("_b.times").alias("n")), CLASSES)
+    types = np.bincount(label[:frequent], minlength=CLASSES).astype(float)
+    for c, n in placed.filter(F.col("key") >= RARE_KEY).groupBy("c").count().collect():
+        types[c] += n
+    return placed.select("key", "c"), fit_model(joint, types)
+
+
 def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every row of ``df`` with its scores under a model of ``train``'s texts.
 
@@ -289,19 +357,12 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
     """
     vocabulary = materialize(count_words(train, text), "vocabulary")
     lexicon = read_lexicon(vocabulary, train.count())
-    start = exchange_classes(count_transitions(train, text, lexicon))
-
-    def first_class(batch: pa.RecordBatch) -> dict[str, object]:
-        words = batch.column("word").to_pylist()
-        return {"key": lexicon.keys(words), "c": start[lexicon.ids(words)[1]]}
-
-    keyed = materialize(texts.map_batches(vocabulary, first_class, "key long, c long", ["word", "n"], 50_000), "vocabulary")
-    end = df.sparkSession.range(1).select(F.lit(END_KEY).cast("long").alias("key"), F.lit(END).cast("long").alias("c"))
-    classes, model = learn_classes(materialize(count_pairs(train, text, lexicon), "pairs"),
-                                   materialize(keyed.groupBy("key").agg(F.min("c").alias("c")).unionByName(end), "classes"))
-    top = classes.filter((F.col("key") >= 0) & (F.col("key") < RARE_KEY)).toArrow().to_pandas()
-    own_class = np.zeros(len(lexicon.words) + 1, np.uint8)
-    own_class[top["key"].to_numpy(np.int64)] = top["c"]
+    encoded = materialize(encode_texts(train, text, lexicon), "codes")
+    start = exchange_classes(count_transitions(encoded, lexicon))
+    frequent = len(lexicon.words)
+    label, model = learn_classes(encoded, start[lexicon.code_symbols()], frequent + END)
+    classes, model = place_others(encoded, label, frequent, model)
+    own_class = np.append(label[:frequent], 0).astype(np.uint8)
     scale = lexicon.total + PRIOR * (lexicon.distinct + 1)
     ends = float(model.tokens[END])
     base_log = np.log10((lexicon.counts + PRIOR) / scale)
@@ -319,7 +380,7 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
             others: dict[str, int] = {}
             which = [others.setdefault(words[i], len(others)) for i in spots.tolist()]
             guess = np.zeros(len(others), np.uint8)
-            guess[which] = start[symbol[spots]]
+            guess[which] = label[frequent + symbol[spots]]
             seen = at[at >= 0]
             rows.append((len(seen) + (ends > 0), base_log[seen].sum() + end_log, own_log[seen].sum(), own_class[at].tobytes(),
                          spots.astype(np.int32), np.array(which, np.int32), guess.tobytes(), list(others)))
@@ -329,7 +390,9 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
         df.select(*dict.fromkeys([*kept, text])).withColumn("_row", F.monotonically_increasing_id()), frequent_part,
         "_known long, _base double, _own double, _path binary, _spots array<int>, _which array<int>, _guess binary, "
         "_words array<string>", [*kept, "_row"]), "scores")
-    rare = keyed.filter(F.col("key") >= RARE_KEY).select("key", "word", "n").join(classes, "key").select("word", "n", "c")
+    keyed = texts.map_batches(vocabulary, lambda batch: {"key": lexicon.keys(batch.column("word").to_pylist())}, "key long",
+                              ["word", "n"], 50_000)
+    rare = keyed.filter(F.col("key") >= RARE_KEY).join(classes, "key").select("word", "n", "c")
     more = (part.select("_row", F.posexplode("_words").alias("_i", "word")).join(rare, "word")
             .groupBy("_row").agg(F.collect_list(F.struct("_i", "n", "c")).alias("_m"))
             .select("_row", *(F.col(f"_m.{c}").alias(f"_m{c}") for c in ("_i", "n", "c"))))
@@ -342,14 +405,16 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
         for known, base, own, path, guess, spots, which, i, n, c in zip(
                 *(batch.column(x).to_pylist() for x in ("_known", "_base", "_own", "_path", "_guess")),
                 *map(arrays, ("_spots", "_which", "_m_i", "_mn", "_mc"))):
-            label, count = np.frombuffer(guess, np.uint8).astype(np.int64), np.zeros(len(guess))
-            label[i], count[i] = c, n
+            beside = np.frombuffer(guess, np.uint8).astype(np.int64)  # the class a word has as a neighbour
+            own_c, count = beside.copy(), np.zeros(len(guess))
+            own_c[i], count[i] = c, n
             line = np.zeros(len(path) + 2, np.int64)  # between two ends
             line[1:-1] = np.frombuffer(path, np.uint8)
-            line[1 + spots] = label[which]
+            before = line[:-1].copy()
+            line[1 + spots], before[1 + spots] = own_c[which], beside[which]
             rows.append((len(path) + 1, known + int((count[which] > 0).sum()), int(lexicon.total),
                          base + np.log10((count[which] + PRIOR) / scale).sum(),
-                         own + model.emission(count, label)[which].sum() + model.transition[line[:-1], line[1:]].sum()))
+                         own + model.emission(count, own_c)[which].sum() + model.transition[before, line[1:]].sum()))
         return dict(zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), map(list, zip(*rows))))
 
     return texts.map_batches(part.drop("_words").join(more, "_row", "left"), whole, results, kept).select(
