@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.urls import url_slug
 from lodestar.operators.activity import best_story, daily_activity, distinct_events, period_activity
+from lodestar.operators.history import value_until
 from lodestar.session import run_folder
 from lodestar.sources.files import check_partitions, overwrite_partitions, write_table
 from lodestar.sources.tables import read_table
@@ -71,7 +72,7 @@ def daily_repo_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hn_stories(spark: SparkSession, base_dir: str, host: str = CODE_HOST) -> DataFrame:
     """Stories linking to a repository on ``host`` (blog posts excluded), with their slug."""
-    items = read_table(spark, base_dir, "hn_items", ["id", "type", "title", "url", "score"])
+    items = read_table(spark, base_dir, "hn_items", ["id", "type", "time", "title", "url", "score"])
     stories = items.filter((F.col("type") == "story") &
                            F.col("url").contains(f"://{host}/") &
                            ~F.col("url").contains(f"://{host}/blog/"))
@@ -157,6 +158,44 @@ def weekly_repo_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in COUNTERS], F.count(F.lit(1)).alias("active_days"))
 
 
+def story_star_lift(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Stars a linked repository gained in the ``days`` days before and after each story about it.
+
+    The repository is the one that last carried the story's slug as its name when
+    the story appeared, or else the first to carry it later, so stories under an
+    old name count for the renamed repository. Stories too close to either end
+    of the event log for two whole periods, or whose slug no event names, are left out.
+    """
+    events = read_table(spark, base_dir, "gh_events").select(
+        "event_id", "type", F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("slug"), "created_at")
+    span = F.expr(f"INTERVAL {24 * days} HOURS")
+    first, last = events.agg(F.min("created_at"), F.max("created_at")).first()
+    stories = (hn_stories(spark, base_dir).filter(F.col("slug").isNotNull())
+               .filter((F.col("time") - span >= F.lit(first).cast("timestamp_ntz")) &
+                       (F.col("time") + span <= F.lit(last).cast("timestamp_ntz")))
+               .select(F.col("id").alias("hn_id"), "slug", "time"))
+
+    events = events.filter(F.col("repo_id").isNotNull())
+    carrier = F.struct("created_at", "event_id", "repo_id")
+    latest = value_until(stories, events, key="slug", at="time", ts="created_at", measure=carrier,
+                         combine=F.max, inclusive=True, name="latest")
+    earliest = (events.join(stories.select("slug").distinct(), "slug", "left_semi")
+                .groupBy("slug").agg(F.min(carrier).alias("earliest")))
+    linked = (stories.join(earliest, "slug").join(latest, ["slug", "time"], "left")
+              .select("hn_id", "slug", F.coalesce("latest.repo_id", "earliest.repo_id").alias("repo_id"),
+                      (F.col("time") - span).alias("start"), "time", (F.col("time") + span).alias("end")))
+
+    stars = distinct_events(events.filter(F.col("type") == "WatchEvent").select("event_id", "repo_id", "created_at"))
+    instants = linked.select("repo_id", F.explode(F.array("start", "time", "end")).alias("at"))
+    totals = value_until(instants, stars, key="repo_id", at="at", ts="created_at", measure=F.lit(1),
+                         combine=F.sum, inclusive=False, name="stars")
+    for bound in ("start", "time", "end"):
+        linked = linked.join(totals.select("repo_id", F.col("at").alias(bound), F.col("stars").alias(f"until_{bound}")),
+                             ["repo_id", bound], "left").fillna(0, [f"until_{bound}"])
+    return linked.select("hn_id", "slug", "repo_id", (F.col("until_time") - F.col("until_start")).alias("stars_before"),
+                         (F.col("until_end") - F.col("until_time")).alias("stars_after"))
+
+
 def missing_event_days(spark: SparkSession, base_dir: str, run_date: str = "2024-02-01") -> DataFrame:
     """Days in (run_date - 1 month, run_date] on which no event was created."""
     run = F.lit(run_date).cast("date")
@@ -269,3 +308,27 @@ SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, repo_id, arg_max_nu
        count(*) AS active_days
 FROM daily GROUP BY 1, 2
 """
+
+STORY_STAR_LIFT_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, type, repo.id AS repo_id, repo.name AS name, created_at FROM gh_events
+  WHERE repo.id IS NOT NULL
+), stories AS (
+  SELECT id AS hn_id, time, NULLIF(regexp_extract(url, '^https?://codehost\\.test/([^/]*/[^/#?]+)', 1), '') AS slug
+  FROM hn_items
+  WHERE type = 'story' AND strpos(url, '://codehost.test/') > 0 AND strpos(url, '://codehost.test/blog/') = 0
+    AND time >= (SELECT min(created_at) FROM gh_events) + INTERVAL 168 HOURS
+    AND time <= (SELECT max(created_at) FROM gh_events) - INTERVAL 168 HOURS
+), linked AS (
+  SELECT s.hn_id, s.slug, s.time, e.repo_id
+  FROM stories s JOIN ev e ON e.name = s.slug
+  QUALIFY row_number() OVER (PARTITION BY s.hn_id ORDER BY e.created_at <= s.time DESC,
+    CASE WHEN e.created_at <= s.time THEN e.created_at END DESC, CASE WHEN e.created_at <= s.time THEN e.event_id END DESC,
+    e.created_at, e.event_id) = 1
+)
+SELECT l.hn_id, l.slug, l.repo_id,
+       count(*) FILTER (WHERE w.created_at >= l.time - INTERVAL 168 HOURS AND w.created_at < l.time) AS stars_before,
+       count(*) FILTER (WHERE w.created_at >= l.time AND w.created_at < l.time + INTERVAL 168 HOURS) AS stars_after
+FROM linked l LEFT JOIN ev w ON w.repo_id = l.repo_id AND w.type = 'WatchEvent'
+GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("repo_name_conflicts", activity.REPO_NAME_CONFLICTS_SQL),
     ("duplicate_events", activity.DUPLICATE_EVENTS_SQL),
     ("missing_event_days", activity.MISSING_EVENT_DAYS_SQL),
+    ("story_star_lift", activity.STORY_STAR_LIFT_SQL),
 ]
 
 
