@@ -1,13 +1,13 @@
 """Subword encoding for transformer inputs, and batched scoring with a supplied model.
 
-The WordPiece vocabulary is learned with Spark aggregates (every character as
-a word-initial and a continuation piece, plus the most frequent words), so
-every word can be encoded. Encoding itself runs in an Arrow-batched UDF with
-a tokenizer built once per task from that vocabulary.
+A word's subwords do not depend on the text around it. So each distinct word is
+encoded once, with only those vocabulary rows that occur inside it, and its ids
+are then joined back to the texts. The vocabulary never has to fit in one task.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,61 +16,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SPECIAL = ["[PAD]", "[CLS]", "[SEP]", "[UNK]"]
+# Ids of the marks around, behind and inside encoded texts; vocabulary ids are larger.
 PAD, CLS, SEP, UNK = range(4)
 
 
-def learn_wordpiece_vocab(docs: DataFrame, text: str, max_words: int = 30000, min_count: int = 5) -> DataFrame:
-    """(piece, id): special marks, then characters (plain and ``##``), then frequent lower-cased words.
+def join_subwords(word: str, ids: dict[str, int]) -> list[int]:
+    """Ids of the pieces left after joining neighbours, smallest id first and leftmost among equals."""
+    pieces: list[str | None] = list(word)
+    end = len(pieces)
+    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+    heap: list[tuple[int, int, str]] = []
 
-    Its size is bounded by ``max_words`` plus twice the character set.
+    def offer(i: int) -> None:
+        if i >= 0 and after[i] < end:
+            both = pieces[i] + pieces[after[i]]
+            if both in ids:
+                heapq.heappush(heap, (ids[both], i, both))
+
+    for i in range(end):
+        offer(i)
+    while heap:
+        _, i, both = heapq.heappop(heap)
+        if pieces[i] is None or after[i] >= end or pieces[i] + pieces[after[i]] != both:
+            continue
+        gone = after[i]
+        pieces[i], pieces[gone], after[i] = both, None, after[gone]
+        if after[i] < end:
+            before[after[i]] = i
+        offer(before[i])
+        offer(i)
+    return [ids.get(p, UNK) for p in pieces if p is not None]
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _joined(words: pd.Series, subwords: pd.Series, ids: pd.Series) -> pd.Series:
+    return pd.Series([join_subwords(w, dict(zip(s, i))) for w, s, i in zip(words, subwords, ids)])
+
+
+def encode_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(word, ids) of every distinct ``word``; a character without a subword becomes the unknown mark.
+
+    ``vocabulary`` has ``subword_id`` and ``subword``; of several ids of one subword the smallest counts.
     """
-    words = docs.select(F.explode(F.split(F.lower(F.col(text)), r"(?U)\s+")).alias("w")).filter(F.col("w") != "")
-    counts = words.groupBy("w").agg(F.count(F.lit(1)).alias("n")).cache()
-    chars = (counts.select(F.explode(F.split("w", "")).alias("c")).filter(F.col("c") != "").distinct())
-    pieces = chars.select(F.col("c").alias("piece"), F.lit(0).alias("grp"), F.lit(0).alias("n")).unionByName(
-        chars.select(F.concat(F.lit("##"), "c").alias("piece"), F.lit(1).alias("grp"), F.lit(0).alias("n")))
-    frequent = (counts.filter((F.col("n") >= min_count) & (F.length("w") > 1))
-                .orderBy(F.desc("n"), F.asc("w")).limit(max_words)
-                .select(F.col("w").alias("piece"), F.lit(2).alias("grp"), "n"))
-    ranked = pieces.unionByName(frequent).dropDuplicates(["piece"])
-    from pyspark.sql import Window
-    order = Window.orderBy("grp", F.desc("n"), "piece")
-    # the vocabulary is bounded (see above), so one ordered window over it is cheap
-    vocab = ranked.select("piece", (F.row_number().over(order) - 1 + len(SPECIAL)).alias("id"))
-    spark = docs.sparkSession
-    special = spark.createDataFrame([(p, i) for i, p in enumerate(SPECIAL)], "piece string, id long")
-    return special.unionByName(vocab.select("piece", F.col("id").cast("long")))
-
-
-def _tokenizer(vocab: dict):
-    from tokenizers import Tokenizer, models, pre_tokenizers
-    tok = Tokenizer(models.WordPiece(vocab, unk_token="[UNK]", max_input_chars_per_word=200))
-    tok.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    return tok
-
-
-def encode_udf(vocab, max_len: int = 100):
-    """Arrow UDF: text → struct(input_ids, attention_mask), ``[CLS] … [SEP]`` cut or padded at the end.
-
-    ``vocab`` is a broadcast variable holding the piece → id mapping.
+    ids = vocabulary.groupBy("subword").agg(F.min("subword_id").alias("id"))
+    longest = ids.agg(F.max(F.length("subword"))).first()[0] or 1
+    inside = F.flatten(F.transform(F.sequence(F.lit(1), F.length("word")), lambda start: F.transform(
+        F.sequence(F.lit(1), F.lit(longest)), lambda size: F.substring("word", start, size))))
+    parts = words.select("word").distinct().select("word", F.explode(F.array_distinct(inside)).alias("subword"))
+    known = F.when(F.col("id").isNotNull(), F.struct("subword", "id"))
+    return (parts.join(ids, "subword", "left").groupBy("word").agg(F.collect_list(known).alias("k"))
+            .select("word", _joined("word", "k.subword", "k.id").alias("ids")))
+
+
+def encode_texts(docs: DataFrame, vocabulary: DataFrame, key: str, text: str, max_len: int = 100) -> DataFrame:
+    """(``key``, input_ids, attention_mask): subword ids between start and end marks, cut or padded to ``max_len``.
+
+    ``key`` is unique. Null and blank texts hold the two marks only. Every word
+    gives at least one id, so words past ``max_len`` never matter and are not joined.
     """
-    schema = T.StructType([T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-                           T.StructField("attention_mask", T.ArrayType(T.IntegerType()))])
-
-    @F.pandas_udf(schema)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        tok = _tokenizer(vocab.value)
-        ids_out, mask_out = [], []
-        for text in texts:
-            body = tok.encode((text or "").lower()).ids[: max_len - 2]
-            ids = [CLS] + body + [SEP]
-            n = len(ids)
-            ids_out.append(ids + [PAD] * (max_len - n))
-            mask_out.append([1] * n + [0] * (max_len - n))
-        return pd.DataFrame({"input_ids": ids_out, "attention_mask": mask_out})
-
-    return encode
+    room = max_len - 2
+    words = F.slice(F.filter(F.split(text, r"(?U)\s+"), lambda w: w != ""), 1, room)
+    placed = docs.select(key, F.posexplode_outer(words).alias("pos", "word"))
+    found = F.when(F.col("ids").isNotNull(), F.struct("pos", "ids"))
+    encoded = (placed.join(encode_words(placed.filter(F.col("word").isNotNull()), vocabulary), "word", "left")
+               .groupBy(key).agg(F.array_sort(F.collect_list(found))["ids"].alias("ids")))
+    marked = encoded.select(key, F.concat(F.array(F.lit(CLS).cast("bigint")), F.slice(F.flatten("ids"), 1, room),
+                                          F.array(F.lit(SEP).cast("bigint"))).alias("ids"))
+    unused = F.lit(max_len) - F.size("ids")
+    return marked.select(key, F.concat("ids", F.array_repeat(F.lit(PAD).cast("bigint"), unused)).alias("input_ids"),
+                         F.concat(F.array_repeat(F.lit(1), F.size("ids")), F.array_repeat(F.lit(0), unused))
+                         .alias("attention_mask"))
 
 
 def batch_score(df: DataFrame, make_predict_fn: Callable, input_cols: Sequence[str], widths: Sequence[int],

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.alignment import align_lines
-from lodestar.operators.encoding import batch_score, encode_udf, learn_wordpiece_vocab, logistic_predict_fn
+from lodestar.operators.encoding import batch_score, encode_texts, logistic_predict_fn
 from lodestar.operators.features import md5_bucket
 from lodestar.operators.metrics import classification_report
 from lodestar.operators.relational import sample_rows
@@ -170,13 +170,9 @@ def review_sequence_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_subword_encoding(spark: SparkSession, base_dir: str, max_len: int = 100) -> DataFrame:
-    """WordPiece ids with start and end marks, cut or padded to ``max_len``, and attention masks per review."""
-    docs = _documents(spark, base_dir).cache()
-    vocab_df = learn_wordpiece_vocab(docs, "review")
-    # the vocabulary is bounded by its word cap plus the character set
-    vocab = spark.sparkContext.broadcast({r.piece: int(r.id) for r in vocab_df.collect()})
-    enc = encode_udf(vocab, max_len)("review")
-    return docs.select("review_id", enc.alias("e")).select("review_id", "e.input_ids", "e.attention_mask")
+    """Subword ids of each review with start and end marks, cut or padded to ``max_len``, and attention masks."""
+    vocabulary = read_table(spark, base_dir, "subword_vocab", ["subword_id", "subword"])
+    return encode_texts(_documents(spark, base_dir), vocabulary, "review_id", "review", max_len)
 
 
 def review_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

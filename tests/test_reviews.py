@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.functions.reviews import EMOJI_RANGES, split_sentences, strip_emoji
+from lodestar.operators.encoding import encode_texts
 from lodestar.operators.text import clean_reviews
 from lodestar.plans import reviews as R
 from tests.duckdb_check import assert_same
@@ -97,17 +98,46 @@ def test_sequence_matrix_is_cyclic(spark):
     assert [list(x) for x in got[3]] == [[0, 0]] * 5  # empty text
 
 
-def test_subword_encoding_marks_pads_and_masks(spark, sf001):
-    rows = R.review_subword_encoding(spark, sf001).collect()
-    docs = pd.read_parquet(f"{sf001}/reviews.parquet").dropna(subset=["review"]).drop_duplicates("review_id")
-    assert len(rows) == len(docs)
-    for r in rows:
-        ids, mask = list(r.input_ids), list(r.attention_mask)
-        assert len(ids) == len(mask) == 100
-        n = sum(mask)
-        assert mask == [1] * n + [0] * (100 - n)
-        assert ids[0] == 1 and ids[n - 1] == 2 and all(i == 0 for i in ids[n:])
-        assert 3 not in ids[1:n - 1]  # every character is in the vocabulary
+def _joined_one_by_one(word, ids):
+    pieces = list(word)
+    while True:
+        known = [(ids[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in ids]
+        if not known:
+            return [ids.get(p, 3) for p in pieces]
+        _, i = min(known)
+        pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+
+
+def _encoded(text, ids, size=100):
+    body = [i for w in (text or "").split() for i in _joined_one_by_one(w, ids)][:size - 2]
+    used = [1, *body, 2]
+    return used + [0] * (size - len(used)), [1] * len(used) + [0] * (size - len(used))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_subword_encoding_matches_joining_one_by_one(spark, data_root, name):
+    base = f"{data_root}/{name}"
+    vocab = pd.read_parquet(f"{base}/subword_vocab.parquet")
+    ids = vocab.groupby("subword").subword_id.min().to_dict()
+    docs = pd.read_parquet(f"{base}/reviews.parquet").dropna(subset=["review"]).drop_duplicates("review_id")
+    rows = {r.review_id: (r.input_ids, r.attention_mask) for r in R.review_subword_encoding(spark, base).collect()}
+    assert rows == {k: _encoded(t, ids) for k, t in zip(docs.review_id, docs.review)}
+
+
+def test_subwords_of_odd_texts(spark):
+    # made-up texts and vocabulary: ties, a subword with two ids, unknown characters, one very long word
+    vocab = [(10, "a"), (11, "b"), (12, "ab"), (13, "aa"), (9, "aa"), (14, "aab"), (15, "abab"), (16, "😍b")]
+    texts = [None, "", " \n ", "aaa aabab", "c😍b ab", "ab" * 20_000, "a " * 500, "baaab\u00a0abab"]
+    ids = {}
+    for i, s in vocab:
+        ids[s] = min(i, ids.get(s, i))
+    df = encode_texts(spark.createDataFrame(list(enumerate(texts)), "n int, t string"),
+                      spark.createDataFrame(vocab, "subword_id long, subword string"), "n", "t", 12)
+    want = {n: _encoded(t if len(t or "") < 9999 else t[:200], ids, 12) for n, t in enumerate(texts)}
+    assert {r.n: (r.input_ids, r.attention_mask) for r in df.collect()} == want
+    nothing = spark.createDataFrame([], "subword_id long, subword string")
+    first = encode_texts(spark.createDataFrame([(1, "ab")], "n int, t string"), nothing, "n", "t", 6).first()
+    assert first.input_ids == [1, 3, 3, 2, 0, 0]
 
 
 def test_batch_scoring_agrees_with_labels(spark, sf001):
