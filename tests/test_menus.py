@@ -3,12 +3,15 @@
 import ast
 import json
 import math
+import tracemalloc
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators.nested import unify_documents
+from lodestar.functions.payloads import python_literal_to_json
+from lodestar.operators.nested import json_shape, unify_documents
 from lodestar.plans import menus
 
 
@@ -277,3 +280,16 @@ def test_entities_are_unique_and_linked(spark, case):
                                                                         ascending=[False, True, True])
     first = ref.groupby("dish_id").head(1)
     assert {(i, r.name, r.parent_id) for i, r in ids["dish"].items()} == set(zip(first.dish_id, first.dish_name, first.catalog_id))
+
+
+@pytest.mark.parametrize("convert, want", [(json_shape, ["a[]:string"]), (python_literal_to_json, '{"a": ["%s"]}' % ("x" * 9))])
+def test_payloads_become_python_objects_one_at_a_time(convert, want):
+    """Payloads made up for the test, long for shapes; a batch of them must not be held twice."""
+    size = 100_000 if convert is json_shape else 9
+    texts = pa.array([str({"a": ["x" * size]})] * 200)
+    tracemalloc.start()
+    found = convert.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [want] * 200
+    assert peak < 2_000_000
