@@ -68,6 +68,15 @@ def test_places_meet_across_cube_edges(spark):
     assert got == want and len(want) > 4000
 
 
+def test_places_of_a_crowded_cube_are_compared_in_several_tasks(spark):
+    places = spark.range(900).selectExpr("id", "10.7 + id % 30 / 1e4D AS lat", "106.6 + id % 7 / 1e4D AS lon")
+    points = spark.createDataFrame([("near", 10.701, 106.6), ("far", 10.75, 106.6)], "point string, lat double, lon double")
+    found = within_reach(places, points, 2.0, places_per_group=50).withColumn("task", F.spark_partition_id())
+    got = found.groupBy("point").agg(F.count("id").alias("n"), F.countDistinct("id", "task").alias("once"),
+                                     F.countDistinct("task").alias("tasks")).collect()
+    assert [(r.point, r.n, r.once) for r in got] == [("near", 900, 900)] and got[0].tasks > 1
+
+
 def test_facts_take_the_area_of_their_own_listing(spark):
     facts = spark.createDataFrame([(1, "Q1", "D", "A"), (2, "D", "E", None), (3, "D", None, None)],
                                   "restaurant_id long, address_district string, district_address string, area_address string")
