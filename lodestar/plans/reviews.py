@@ -146,15 +146,13 @@ def sequence_matrix(docs: DataFrame, vectors: DataFrame, key: str, rows: int = 1
     toks = docs.select(key, F.posexplode(_tokens("review")).alias("i", "word"))
     known = toks.join(vectors.select("word", vector_to_array("vector", "float32").alias("v")), "word", "left")
     zero = F.array_repeat(F.lit(0.0).cast("float"), size)
-    per_doc = known.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("i", F.coalesce("v", zero)))).alias("_m"),
-        F.count(F.lit(1)).alias("_n"))
+    # places count from 0 without gaps, so a word is found by its place in the sorted list
+    per_doc = known.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("i", "v")))["v"].alias("_words"))
+    n = F.size("_words")
 
     def row(i):
-        n = F.col("_n")
-        if mode == "cyclic":
-            return F.when(i <= F.lit(rows) - n, F.element_at(F.col("_m"), F.pmod(i, n))).otherwise(zero)
-        return F.when(i < n, F.element_at(F.col("_m"), i)).otherwise(zero)
+        fits, at = (i <= F.lit(rows) - n, F.pmod(i, n)) if mode == "cyclic" else (i < n, i)
+        return F.coalesce(F.when(fits, F.get("_words", at)), zero)
 
     matrix = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), row)
     out = per_doc.select(key, matrix.alias("matrix"))

@@ -98,6 +98,16 @@ def test_sequence_matrix_is_cyclic(spark):
     assert [list(x) for x in got[3]] == [[0, 0]] * 5  # empty text
 
 
+def test_sequence_matrix_finds_words_by_place_without_searching(spark):
+    docs = spark.createDataFrame([(1, "b a x b")], "review_id long, review string")
+    from pyspark.ml.functions import array_to_vector
+    vecs = spark.createDataFrame([("a", [1.0]), ("b", [2.0])], "word string, v array<double>").select(
+        "word", array_to_vector("v").alias("vector"))
+    found = R.sequence_matrix(docs, vecs, "review_id", rows=6, size=1, mode="pad")
+    assert found.first().matrix == [[2], [1], [0], [2], [0], [0]]
+    assert "map_from_entries" not in found._jdf.queryExecution().toString()
+
+
 def _joined_one_by_one(word, ids):
     pieces = list(word)
     while True:
