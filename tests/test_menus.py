@@ -293,3 +293,13 @@ def test_payloads_become_python_objects_one_at_a_time(convert, want):
     tracemalloc.stop()
     assert found.to_pylist() == [want] * 200
     assert peak < 2_000_000
+
+
+def test_shapes_of_a_batch_are_not_all_python_objects_at_once():
+    texts = pa.array([json.dumps({f"field_{k}": k for k in range(60)})] * 2000)
+    tracemalloc.start()
+    found = json_shape.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2000 and set(map(len, found.to_pylist())) == {60}
+    assert peak < 2_000_000
