@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ BACKOFF = 20.0  # weight of the class frequencies against the observed transitio
 HELD_WORDS = 500_000  # distinct words a task counts before it hands them on
 SWEEPS = 4  # over all codes, at most
 RARE_KEY = 1 << 62  # from where on the keys of words that are not frequent lie
+CODES = 64  # whose neighbours' counts travel in one record
 END, OTHER = 0, 1  # symbols of a text's end and of words with a rare ending
 
 
@@ -66,34 +68,28 @@ class Lexicon:
 
     total: int
     distinct: int
-    words: dict[str, int]
+    words: dict[bytes, int]
     counts: np.ndarray
     symbols: np.ndarray
     endings: dict[str, int]
     size: int
     types: np.ndarray = field(default_factory=lambda: np.zeros(0))  # distinct words per symbol
 
-    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Place in ``words`` (-1: not frequent) and symbol of each word."""
-        at = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
-        symbol = self.symbols[at]
-        rare = np.flatnonzero(at < 0)
-        symbol[rare] = [self.endings.get(words[i][-ENDING:], OTHER) for i in rare.tolist()]
-        return at, symbol
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Place in ``words`` of each word, -1 if it is not frequent."""
+        return np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
 
-    def codes(self, words: list[str]) -> np.ndarray:
-        """Place in ``words``, or beyond them the symbol of the ending."""
-        at, symbol = self.ids(words)
-        return np.where(at < 0, len(self.words) + symbol, at)
+    def ending_symbols(self, words: list[bytes]) -> list[int]:
+        return [self.endings.get(w.decode(errors="replace")[-ENDING:], OTHER) for w in words]
 
     def code_symbols(self) -> np.ndarray:
         return np.append(self.symbols[:-1], np.arange(2 + len(self.endings)))
 
-    def keys(self, words: list[str]) -> np.ndarray:
-        """Place in ``words``, or a hash from ``RARE_KEY`` on."""
-        return np.fromiter((self.words[w] if w in self.words else
-                            RARE_KEY | int.from_bytes(blake2b(w.encode(), digest_size=8).digest()) >> 2 for w in words),
-                           np.int64, len(words))
+
+def rare_keys(words: list[bytes]) -> np.ndarray:
+    """A hash from ``RARE_KEY`` on for each word."""
+    digests = b"".join([blake2b(w, digest_size=8).digest() for w in words])
+    return (np.frombuffer(digests, ">u8") >> 2).astype(np.int64) | RARE_KEY
 
 
 def read_lexicon(vocabulary: DataFrame, texts_seen: int) -> Lexicon:
@@ -106,8 +102,8 @@ def read_lexicon(vocabulary: DataFrame, texts_seen: int) -> Lexicon:
     common = groups.orderBy(F.desc("n"), "ending").limit(ENDINGS).toArrow().to_pandas()
     endings = {e: i for i, e in enumerate(common["ending"], 2)}
     first = 2 + len(endings)
-    words = {w: i for i, w in enumerate(top["word"])}
-    symbols = [first + i if i < CLUSTERED else endings.get(w[-ENDING:], OTHER) for w, i in words.items()]
+    words = {w.encode(): i for i, w in enumerate(top["word"])}
+    symbols = [first + i if i < CLUSTERED else endings.get(w[-ENDING:], OTHER) for i, w in enumerate(top["word"])]
     types = np.ones(first + len(named))
     types[2:first] = common["types"]
     types[OTHER] = distinct - len(named) - common["types"].sum()
@@ -122,19 +118,17 @@ def encode_texts(docs: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in texts.pieces(whole, 5000):
-                ids: dict[str | None, int] = {None: 0}
-                parts = [np.array([0])]
+                end = np.array([first_rare + END])
+                parts, rare = [end], []
                 for raw in texts.utf8(batch.column(0)):
-                    words = words_of(raw)
-                    parts += [np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words)), np.array([0])]
-                line, known = np.concatenate(parts), list(ids)[1:]
-                codes = np.append(first_rare + END, lexicon.codes(known)).astype(np.int32)
-                rare = np.flatnonzero(codes > first_rare + END)
-                keys = np.zeros(len(codes), np.int64)
-                keys[rare] = lexicon.keys([known[i - 1] for i in rare.tolist()])
-                others = keys[line]
-                yield pa.RecordBatch.from_arrays([pa.array([codes[line].tobytes()], pa.binary()),
-                                                  pa.array([others[others > 0].tobytes()], pa.binary())], ["codes", "others"])
+                    words = raw.lower().split()
+                    at = lexicon.places(words)
+                    parts += [at, end]
+                    rare += [words[i] for i in np.flatnonzero(at < 0).tolist()]
+                codes = np.concatenate(parts)
+                codes[codes < 0] = first_rare + np.array(lexicon.ending_symbols(rare), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+                                                  pa.array([rare_keys(rare).tobytes()], pa.binary())], ["codes", "others"])
 
     return docs.select(text).mapInArrow(make, "codes binary, others binary")
 
@@ -179,10 +173,6 @@ def square(cells: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def words_of(raw: bytes) -> list[str]:
-    return [w.decode(errors="replace") for w in raw.lower().split()]
-
-
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8) -> np.ndarray:
     """A class per symbol: each in turn moves to the class that makes the bigrams likeliest, until none moves.
 
@@ -254,28 +244,69 @@ def fit_model(joint: np.ndarray, types: np.ndarray) -> ClassModel:
     return ClassModel(np.log10(transition), tokens, types)
 
 
-def gather(cells: DataFrame) -> DataFrame:
-    """Each key with ``beside``, the classes met, and their ``times``."""
-    return (cells.repartition("key").groupBy("key", "k").agg(F.sum("n").alias("n"))  # one shuffle serves both groupings
-            .groupBy("key").agg(F.collect_list(F.struct("k", "n")).alias("_b"))
-            .select("key", F.col("_b.k").alias("beside"), F.col("_b.n").alias("times")))
+def pack_counts(counts: np.ndarray) -> pa.RecordBatch:
+    """(block, places, n): what is not zero in a table of ``2 * CLASSES`` columns, ``CODES`` of its rows in a record."""
+    size = CODES * 2 * CLASSES
+    records = []
+    for block in range(-(-len(counts) // size)):
+        part = counts[block * size:(block + 1) * size]
+        at = np.flatnonzero(part)
+        if len(at):
+            records.append((block, at.astype(np.uint16).tobytes(), part[at].tobytes()))
+    columns = zip(*records) if records else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
+                                      ["block", "places", "n"])
+
+
+def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, beside, times): the sums of packed tables, a row for each of their rows that is not empty."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, places, n in zip(*batch.columns):
+            total = sums.setdefault(block.as_py(), np.zeros(CODES * 2 * CLASSES, np.int64))
+            total[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(n.as_buffer(), np.int32)
+    for block, total in sums.items():
+        at = np.flatnonzero(total)
+        key, starts = np.unique(at // (2 * CLASSES), return_index=True)
+        offsets = pa.array(np.append(starts, len(at)), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block * CODES + key), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (at % (2 * CLASSES), total[at]))],
+            ["key", "beside", "times"])
 
 
 def neighbour_classes(encoded: DataFrame, label: np.ndarray) -> DataFrame:
     """For each code the classes after it and, from ``CLASSES`` on, before it."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(label) * 2 * CLASSES, np.int32)
+        counts, one = np.zeros(len(label) * 2 * CLASSES, np.int32), np.int32(1)  # numpy adds fast only within one type
         for line, _ in lines(batches):
             c, place = label[line], line * 2 * CLASSES
-            np.add.at(counts, place[:-1] + c[1:], 1)
-            np.add.at(counts, place[1:] + CLASSES + c[:-1], 1)
-        yield from nonzero_cells(counts, 2 * CLASSES)
+            np.add.at(counts, place[:-1] + c[1:], one)
+            np.add.at(counts, place[1:] + CLASSES + c[:-1], one)
+        yield pack_counts(counts)
 
-    return gather(encoded.mapInArrow(make, "key long, k long, n long"))
+    return (encoded.mapInArrow(make, "block long, places binary, n binary").repartition("block")
+            .mapInArrow(add_counts, "key long, beside array<long>, times array<long>"))
+
+
+def class_pairs(beside: DataFrame, label: np.ndarray) -> np.ndarray:
+    """How often each class comes before each other, from the classes after every code."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joint = np.zeros(CLASSES * 2 * CLASSES, np.int64)
+        for batch in batches:
+            key, near, times = batch.columns
+            own = np.repeat(label[key.to_numpy()], near.value_lengths().to_numpy())
+            np.add.at(joint, own * 2 * CLASSES + near.flatten().to_numpy(), times.flatten().to_numpy())
+        yield from nonzero_cells(joint, 2 * CLASSES)
+
+    return square(beside.select("key", "beside", "times").mapInArrow(make, "key long, k long, n long")
+                  .filter(F.col("k") < CLASSES), CLASSES)
 
 
 def classes_before(encoded: DataFrame, label: np.ndarray, frequent: int) -> DataFrame:
-    """For each other word the classes before it, from ``CLASSES`` on; the words and ends that tasks know are summed by class."""
+    """For each other word the classes before it, from ``CLASSES`` on; the words and ends that tasks know are summed by class.
+
+    A class may be listed several times, each with a part of its count.
+    """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(CLASSES * 2 * CLASSES, np.int64)
         for line, others in lines(batches):
@@ -286,7 +317,8 @@ def classes_before(encoded: DataFrame, label: np.ndarray, frequent: int) -> Data
             yield cell_rows(keys[pair // CLASSES], CLASSES + pair % CLASSES, n)
         yield from nonzero_cells(known, 2 * CLASSES)
 
-    return gather(encoded.mapInArrow(make, "key long, k long, n long"))
+    return (encoded.mapInArrow(make, "key long, k long, n long").groupBy("key").agg(F.collect_list(F.struct("k", "n")).alias("_b"))
+            .select("key", F.col("_b.k").alias("beside"), F.col("_b.n").alias("times")))
 
 
 def likelihood(joint: np.ndarray) -> float:
@@ -299,10 +331,7 @@ def learn_classes(encoded: DataFrame, label: np.ndarray, end: int) -> tuple[np.n
     best = beside = None
     for sweep in range(SWEEPS + 1):
         beside = materialize(neighbour_classes(encoded, label), "classes", beside)
-        own = texts.map_batches(beside, lambda batch, label=label: {"c": label[batch.column("key").to_numpy()]}, "c long",
-                                ["beside", "times"], 20_000)
-        joint = square(own.select(F.col("c").alias("key"), F.explode(F.arrays_zip("beside", "times")).alias("_b"))
-                       .select("key", F.col("_b.beside").alias("k"), F.col("_b.times").alias("n")).filter(F.col("k") < CLASSES), CLASSES)
+        joint = class_pairs(beside, label)
         if best and likelihood(joint) <= best[0]:
             break
         best = likelihood(joint), label, fit_model(joint, np.zeros(CLASSES))
@@ -320,10 +349,10 @@ def likeliest_class(model: ClassModel) -> Callable[[pa.RecordBatch], dict[str, o
 
     def move(batch: pa.RecordBatch) -> dict[str, object]:
         beside, times = batch.column("beside"), batch.column("times")
-        counts = np.zeros((batch.num_rows, 2 * CLASSES))
         row = np.repeat(np.arange(batch.num_rows), beside.value_lengths().to_numpy())
-        counts[row, beside.flatten().to_numpy()] = times.flatten().to_numpy()
-        gain = counts @ weights
+        counts = np.bincount(row * 2 * CLASSES + beside.flatten().to_numpy(), times.flatten().to_numpy(),
+                             batch.num_rows * 2 * CLASSES)
+        gain = counts.reshape(-1, 2 * CLASSES) @ weights
         gain[:, END] = -np.inf
         return {"c": gain.argmax(1)}
 
@@ -374,25 +403,28 @@ def score_texts(df: DataFrame, train: DataFrame, text: str = "text", keep: tuple
     def frequent_part(batch: pa.RecordBatch) -> dict[str, object]:
         rows = []
         for raw in texts.utf8(batch.column(text)):
-            words = words_of(raw)
-            at, symbol = lexicon.ids(words)
+            words = raw.lower().split()
+            at = lexicon.places(words)
             spots = np.flatnonzero(at < 0)
-            others: dict[str, int] = {}
+            others: dict[bytes, int] = {}
             which = [others.setdefault(words[i], len(others)) for i in spots.tolist()]
-            guess = np.zeros(len(others), np.uint8)
-            guess[which] = label[frequent + symbol[spots]]
+            guess = label[frequent + np.array(lexicon.ending_symbols(list(others)), np.int64)].astype(np.uint8)
             seen = at[at >= 0]
             rows.append((len(seen) + (ends > 0), base_log[seen].sum() + end_log, own_log[seen].sum(), own_class[at].tobytes(),
-                         spots.astype(np.int32), np.array(which, np.int32), guess.tobytes(), list(others)))
+                         spots.astype(np.int32), np.array(which, np.int32), guess.tobytes(), [w.decode(errors="replace") for w in others]))
         return dict(zip(("_known", "_base", "_own", "_path", "_spots", "_which", "_guess", "_words"), map(list, zip(*rows))))
 
     part = materialize(texts.map_batches(
         df.select(*dict.fromkeys([*kept, text])).withColumn("_row", F.monotonically_increasing_id()), frequent_part,
         "_known long, _base double, _own double, _path binary, _spots array<int>, _which array<int>, _guess binary, "
         "_words array<string>", [*kept, "_row"]), "scores")
-    keyed = texts.map_batches(vocabulary, lambda batch: {"key": lexicon.keys(batch.column("word").to_pylist())}, "key long",
-                              ["word", "n"], 50_000)
-    rare = keyed.filter(F.col("key") >= RARE_KEY).join(classes, "key").select("word", "n", "c")
+
+    def keyed(batch: pa.RecordBatch) -> dict[str, object]:
+        words = texts.utf8(batch.column("word"))
+        return {"key": np.where(lexicon.places(words) < 0, rare_keys(words), 0)}
+
+    rare = (texts.map_batches(vocabulary, keyed, "key long", ["word", "n"], 50_000).filter(F.col("key") >= RARE_KEY)
+            .join(classes, "key").select("word", "n", "c"))
     more = (part.select("_row", F.posexplode("_words").alias("_i", "word")).join(rare, "word")
             .groupBy("_row").agg(F.collect_list(F.struct("_i", "n", "c")).alias("_m"))
             .select("_row", *(F.col(f"_m.{c}").alias(f"_m{c}") for c in ("_i", "n", "c"))))

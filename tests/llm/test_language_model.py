@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+
 from lodestar.llm import language_model as lm
 
 
@@ -47,3 +49,23 @@ def test_rare_words_get_classes_from_their_own_neighbours(spark, monkeypatch):
 def test_no_rows(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(df, df).count() == 0
+
+
+def test_neighbours_are_counted_in_few_records(spark):
+    rng = np.random.default_rng(3)
+    label = rng.integers(0, lm.CLASSES, 300)
+    texts = [rng.integers(0, 300, 5000).astype(np.int32) for _ in range(6)]
+    want = np.zeros((300, 2 * lm.CLASSES), np.int64)
+    for line in texts:
+        np.add.at(want, (line[:-1], label[line[1:]]), 1)
+        np.add.at(want, (line[1:], lm.CLASSES + label[line[:-1]]), 1)
+    assert lm.pack_counts(want.astype(np.int32).ravel()).num_rows == math.ceil(300 / lm.CODES)
+    encoded = spark.createDataFrame([(x.tobytes(), b"") for x in texts], "codes binary, others binary").repartition(3)
+    beside = lm.neighbour_classes(encoded, label).cache()
+    got = np.zeros_like(want)
+    for r in beside.collect():
+        got[r["key"], r["beside"]] = r["times"]
+    assert (got == want).all()
+    pairs = np.zeros((lm.CLASSES, lm.CLASSES))
+    np.add.at(pairs, label, want[:, :lm.CLASSES])
+    assert (lm.class_pairs(beside, label) == pairs).all()
