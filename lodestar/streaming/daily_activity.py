@@ -23,14 +23,16 @@ from lodestar.plans.activity import DAILY_COLUMNS, compute_daily
 from lodestar.sources.files import overwrite_partitions
 from lodestar.sources.tables import GH_EVENTS
 
-STAGE_SCHEMA = T.StructType(GH_EVENTS.fields + [T.StructField("date", T.DateType()),
-                                                T.StructField("batch_id", T.LongType())])
+STAGED = ["event_id", "type", "repo", "created_at"]  # what a day's rows are computed from
+STAGE_SCHEMA = T.StructType([GH_EVENTS[c] for c in STAGED] + [T.StructField("date", T.DateType()),
+                                                              T.StructField("batch_id", T.LongType())])
 
 
 def _process(spark: SparkSession, stage_dir: str, table_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("date", F.to_date("created_at")).withColumn("batch_id", F.lit(batch_id))
-        (staged.hint("rebalance", F.col("date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged = batch.select(*STAGED).withColumn("date", F.to_date("created_at")).withColumn("batch_id", F.lit(batch_id))
+        # landed files hold few days each, so writing them where they are read makes few files and shuffles nothing
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(stage_dir))
         # the touched days are bounded by the calendar span of one batch
         days = [r[0] for r in staged.select("date").distinct().collect()]

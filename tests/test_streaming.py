@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from lodestar.sources.tables import GH_EVENTS
+from lodestar.streaming.daily_activity import read_daily_table, run_incremental_daily_activity
 from lodestar.streaming.new_repositories import read_new_repositories, update_new_repositories
 
 
@@ -23,3 +24,13 @@ def test_feed_does_not_depend_on_batches(spark, tmp_path):
             update_new_repositories(spark, f"{root}/landing", f"{root}/feed", f"{root}/checkpoint", files_per_batch=1)
         got = {r.repo_id: (r.first_day, r.event_id, r.repo_name) for r in read_new_repositories(spark, f"{root}/feed").collect()}
         assert got == want
+
+
+def test_only_what_days_need_is_staged(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    events = [(n, "WatchEvent", (n, "a"), (n % 3, "x"), day + dt.timedelta(hours=n), day) for n in range(60)]
+    spark.createDataFrame(events + events[:9], GH_EVENTS).write.parquet(f"{tmp_path}/landing")
+    run_incremental_daily_activity(spark, *(f"{tmp_path}/{x}" for x in ("landing", "stage", "daily", "checkpoint")))
+    assert set(spark.read.parquet(f"{tmp_path}/stage").columns) == {"event_id", "type", "repo", "created_at", "date", "batch_id"}
+    got = {(r["date"].day, r["repo_id"]): r["stars"] for r in read_daily_table(spark, f"{tmp_path}/daily").collect()}
+    assert got == {(d, r): sum(n // 24 == d - 1 and n % 3 == r for n in range(60)) for d in (1, 2, 3) for r in range(3)}
