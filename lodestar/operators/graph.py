@@ -32,7 +32,10 @@ def cooccurrence_edges(df: DataFrame, node: str, item: str, min_count: int = 7,
     share ``min_count`` items must share one outside each node's
     ``min_count - 1`` most frequent items. Candidate pairs are therefore only
     generated from those rarer prefix items, so a very popular item never
-    produces a quadratic pair blow-up; candidates are then verified exactly.
+    produces a quadratic pair blow-up. Of the two nodes, take the one whose
+    frequent items begin earlier in that order: an item both share is either in
+    both prefixes or among that node's frequent items. A candidate is therefore
+    counted with ``min_count - 1`` lookups, however many items its nodes have.
     Nodes with fewer than ``min_count`` items are dropped first.
     """
     pairs = df.select(F.col(node).alias("n"), F.col(item).alias("i")).distinct()
@@ -46,17 +49,20 @@ def cooccurrence_edges(df: DataFrame, node: str, item: str, min_count: int = 7,
     local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("n", "_s").orderBy(*order)))
              .filter(F.col("_r") < min_count).select("n", "i", "f"))
     frequent = (local.withColumn("_r", F.row_number().over(Window.partitionBy("n").orderBy(*order)))
-                .filter(F.col("_r") < min_count).select("n", "i"))
-    prefix = p.select("n", "i").join(frequent, ["n", "i"], "left_anti")
+                .filter(F.col("_r") < min_count))
+    # where a node's frequent items begin; without any (min_count 1) all its items are prefix
+    begin = frequent.filter(F.col("_r") == min_count - 1).select("n", F.struct("f", "i").alias("begin"))
+    prefix = (p.join(begin, "n", "left").filter(F.col("begin").isNull() | (F.struct("f", "i") < F.col("begin")))
+              .select("n", "i", "begin"))
     a, b = prefix.alias("a"), prefix.alias("b")
     cands = (a.join(b, F.col("a.i") == F.col("b.i"))
-             .filter(F.col("a.n") < F.col("b.n"))
-             .select(F.col("a.n").alias("x"), F.col("b.n").alias("y")).distinct())
-    left = cands.join(pairs.withColumnRenamed("n", "x"), "x")
-    shared = left.join(pairs.withColumnRenamed("n", "y"), ["y", "i"])
-    return (shared.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
+             .filter(F.struct("a.begin", "a.n") < F.struct("b.begin", "b.n"))
+             .groupBy(F.col("a.n").alias("x"), F.col("b.n").alias("y")).agg(F.count(F.lit(1)).alias("rare")))
+    looked_up = (cands.join(frequent.select(F.col("n").alias("x"), "i"), "x", "left")
+                 .join(pairs.select(F.col("n").alias("y"), "i", F.lit(1).alias("hit")), ["y", "i"], "left"))
+    return (looked_up.groupBy("x", "y").agg((F.max("rare") + F.count("hit")).alias("shared"))
             .filter(F.col("shared") >= min_count)
-            .select(F.col("x").alias(src), F.col("y").alias(dst), "shared"))
+            .select(F.least("x", "y").alias(src), F.greatest("x", "y").alias(dst), "shared"))
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

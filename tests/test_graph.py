@@ -1,5 +1,6 @@
 """Graph jobs against DuckDB where SQL can state them, else a direct sequential computation."""
 
+import random
 from collections import deque
 
 import pytest
@@ -170,6 +171,51 @@ def test_prefix_filter_keeps_every_qualifying_pair(spark):
     assert got == want and got
 
 
+def _shared_counts(rows, least):
+    """(smaller node, larger node, shared items) by comparing every two nodes; nulls link nothing."""
+    by = {}
+    for n, i in rows:
+        if n is not None and i is not None:
+            by.setdefault(n, set()).add(i)
+    return {(a, b, len(by[a] & by[b])) for a in by for b in by if a < b and len(by[a] & by[b]) >= least}
+
+
+@pytest.mark.parametrize("least", [1, 2, 3, 7])
+def test_cooccurrence_with_nulls_and_repeated_rows(spark, least):
+    rng = random.Random(least)
+    rows = [(n, min(int(rng.expovariate(0.08)), 60)) for n in range(40) for _ in range(rng.choice((3, 9, 40)))]
+    rows += rows[:200] + [(None, i) for i in range(20)] + [(n, None) for n in range(20)] + [(None, None)]
+    got = [tuple(r) for r in G.cooccurrence_edges(spark.createDataFrame(rows, "n long, i long"), "n", "i", least).collect()]
+    assert len(got) == len(set(got)) and set(got) == _shared_counts(rows, least) and got
+    assert G.cooccurrence_edges(spark.createDataFrame([], "n long, i long"), "n", "i", least).count() == 0
+
+
+def _largest_join(df):
+    """Most rows that one join of the executed plan has put out."""
+    df.collect()
+    plans, most = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind.endswith("JoinExec"):
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+        plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return most
+
+
+def test_cooccurrence_does_not_compare_whole_item_lists(spark):
+    # 30 nodes with 400 items each; every two nodes share one rare item and nothing else
+    rows = [(n, 1000 * n + k) for n in range(1, 31) for k in range(371)]
+    rows += [(n, -100 * min(n, m) - max(n, m)) for n in range(1, 31) for m in range(1, 31) if n != m]
+    edges = G.cooccurrence_edges(spark.createDataFrame(rows, "n long, i long"), "n", "i", 7)
+    assert _largest_join(edges) <= len(rows)
+    assert edges.count() == 0
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 700)]
     star = [(1000, k) for k in range(1001, 1400)]
