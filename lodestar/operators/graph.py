@@ -29,35 +29,39 @@ def cooccurrence_edges(df: DataFrame, node: str, item: str, min_count: int = 7,
     """Pairs of nodes sharing at least ``min_count`` distinct items, with the shared count.
 
     Exact prefix filtering: items are ordered rarest first, and two nodes that
-    share ``min_count`` items must share one outside each node's
-    ``min_count - 1`` most frequent items. Candidate pairs are therefore only
+    share ``min_count`` items must share two outside each node's
+    ``min_count - 2`` most frequent items. Candidate pairs are therefore only
     generated from those rarer prefix items, so a very popular item never
-    produces a quadratic pair blow-up. Of the two nodes, take the one whose
-    frequent items begin earlier in that order: an item both share is either in
-    both prefixes or among that node's frequent items. A candidate is therefore
-    counted with ``min_count - 1`` lookups, however many items its nodes have.
+    produces a quadratic pair blow-up, and one chance item in common makes no
+    candidate. Of the two nodes, take the one whose frequent items begin earlier
+    in that order: an item both share is either in both prefixes or among that
+    node's frequent items. A candidate is therefore counted with
+    ``min_count - 2`` lookups, however many items its nodes have.
     Nodes with fewer than ``min_count`` items are dropped first.
     """
+    rare = min(2, min_count)
+    top = min_count - rare
     pairs = df.select(F.col(node).alias("n"), F.col(item).alias("i")).distinct()
     freq = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("f"))
     deg = pairs.groupBy("n").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= min_count)
     p = pairs.join(deg.select("n"), "n").join(freq, "i")
-    # each node's (min_count - 1) most frequent items, found per (node, salt) first so that a very active
-    # node is spread over SALTS tasks, then per node over at most (min_count - 1) * SALTS candidates
+    # each node's ``top`` most frequent items, found per (node, salt) first so that a very active
+    # node is spread over SALTS tasks, then per node over at most top * SALTS candidates
     order = [F.col("f").desc(), F.col("i").desc()]
     salted = p.withColumn("_s", F.pmod(F.xxhash64("i"), F.lit(SALTS)))
     local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("n", "_s").orderBy(*order)))
-             .filter(F.col("_r") < min_count).select("n", "i", "f"))
+             .filter(F.col("_r") <= top).select("n", "i", "f"))
     frequent = (local.withColumn("_r", F.row_number().over(Window.partitionBy("n").orderBy(*order)))
-                .filter(F.col("_r") < min_count))
-    # where a node's frequent items begin; without any (min_count 1) all its items are prefix
-    begin = frequent.filter(F.col("_r") == min_count - 1).select("n", F.struct("f", "i").alias("begin"))
+                .filter(F.col("_r") <= top))
+    # where a node's frequent items begin; without any (min_count 1 or 2) all its items are prefix
+    begin = frequent.filter(F.col("_r") == top).select("n", F.struct("f", "i").alias("begin"))
     prefix = (p.join(begin, "n", "left").filter(F.col("begin").isNull() | (F.struct("f", "i") < F.col("begin")))
               .select("n", "i", "begin"))
     a, b = prefix.alias("a"), prefix.alias("b")
     cands = (a.join(b, F.col("a.i") == F.col("b.i"))
              .filter(F.struct("a.begin", "a.n") < F.struct("b.begin", "b.n"))
-             .groupBy(F.col("a.n").alias("x"), F.col("b.n").alias("y")).agg(F.count(F.lit(1)).alias("rare")))
+             .groupBy(F.col("a.n").alias("x"), F.col("b.n").alias("y")).agg(F.count(F.lit(1)).alias("rare"))
+             .filter(F.col("rare") >= rare))
     looked_up = (cands.join(frequent.select(F.col("n").alias("x"), "i"), "x", "left")
                  .join(pairs.select(F.col("n").alias("y"), "i", F.lit(1).alias("hit")), ["y", "i"], "left"))
     return (looked_up.groupBy("x", "y").agg((F.max("rare") + F.count("hit")).alias("shared"))

@@ -216,6 +216,13 @@ def test_cooccurrence_does_not_compare_whole_item_lists(spark):
     assert edges.count() == 0
 
 
+def test_cooccurrence_looks_up_no_pair_with_one_rare_item_in_common(spark):
+    rows = [(n, 100 * min(n, m) + max(n, m)) for n in range(30) for m in range(30) if n != m]
+    edges = G.cooccurrence_edges(spark.createDataFrame(rows, "n long, i long"), "n", "i", 7)
+    assert _largest_join(edges) <= len(rows)
+    assert edges.count() == 0
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 700)]
     star = [(1000, k) for k in range(1001, 1400)]
