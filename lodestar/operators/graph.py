@@ -41,7 +41,9 @@ def cooccurrence_edges(df: DataFrame, node: str, item: str, min_count: int = 7,
     """
     rare = min(2, min_count)
     top = min_count - rare
-    pairs = df.select(F.col(node).alias("n"), F.col(item).alias("i")).distinct()
+    # nulls link nothing; dropped here, every use below has the same filters, and Spark reads ``df`` once for all
+    pairs = (df.select(F.col(node).alias("n"), F.col(item).alias("i"))
+             .filter(F.col("n").isNotNull() & F.col("i").isNotNull()).distinct())
     freq = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("f"))
     deg = pairs.groupBy("n").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= min_count)
     p = pairs.join(deg.select("n"), "n").join(freq, "i")

@@ -190,21 +190,24 @@ def test_cooccurrence_with_nulls_and_repeated_rows(spark, least):
     assert G.cooccurrence_edges(spark.createDataFrame([], "n long, i long"), "n", "i", least).count() == 0
 
 
-def _largest_join(df):
-    """Most rows that one join of the executed plan has put out."""
+def _executed(df):
+    """(kind, node) of every step that Spark has run for ``df``; reused exchanges end a branch."""
     df.collect()
-    plans, most = [df._jdf.queryExecution().executedPlan()], 0
+    plans = [df._jdf.queryExecution().executedPlan()]
     while plans:
         plan = plans.pop()
         kind = plan.getClass().getSimpleName()
+        yield kind, plan
         if kind == "AdaptiveSparkPlanExec":
             plans.append(plan.executedPlan())
         elif kind.endswith("QueryStageExec"):
             plans.append(plan.plan())
-        elif kind.endswith("JoinExec"):
-            most = max(most, plan.metrics().apply("numOutputRows").value())
         plans += [plan.children().apply(k) for k in range(plan.children().size())]
-    return most
+
+
+def _largest_join(df):
+    """Most rows that one join of the executed plan has put out."""
+    return max(plan.metrics().apply("numOutputRows").value() for kind, plan in _executed(df) if kind.endswith("JoinExec"))
 
 
 def test_cooccurrence_does_not_compare_whole_item_lists(spark):
@@ -223,6 +226,10 @@ def test_cooccurrence_looks_up_no_pair_with_one_rare_item_in_common(spark):
     assert edges.count() == 0
 
 
+def test_coreview_edges_read_the_reviews_once(spark, sf001):
+    assert [kind for kind, _ in _executed(graph.coreview_edges(spark, sf001))].count("FileSourceScanExec") == 1
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 700)]
     star = [(1000, k) for k in range(1001, 1400)]
